@@ -93,3 +93,8 @@ def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """Signed hours from ``earlier`` to ``later`` as a double, to the microsecond."""
     micros = F.timestamp_diff("MICROSECOND", col(earlier), col(later))
     return micros.cast("double") / F.lit(3600.0 * 1e6)
+
+
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, free of time zones."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(c))

@@ -8,7 +8,7 @@ reading of the rules, not the implementation.
 
 from __future__ import annotations
 
-from churnlake.schema import ADDON_COLUMNS, RAW_COLUMNS, TRIMMED_COLUMNS
+from churnlake.schema import ADDON_COLUMNS, RAW_COLUMNS, SUBSCRIBER_COLUMNS, TRIMMED_COLUMNS
 
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 
@@ -283,3 +283,42 @@ SUBSCRIBERS_BY_SOURCE = """
 SELECT f.source_system, CAST(date_trunc('month', r.snapshot_at) AS DATE) AS month, count(*) AS rows,
        count(DISTINCT r.file_id) AS files, count(DISTINCT trim(r.customerID, ' ')) AS subscribers
 FROM subscriber_rows r LEFT JOIN landing_files f ON r.file_id = f.file_id GROUP BY 1, 2"""
+
+LANDING_FILE_STATUS = """
+WITH ids AS (SELECT file_id FROM landing_files UNION SELECT file_id FROM extract_lines),
+r AS (SELECT file_id, count(*) AS n FROM subscriber_rows GROUP BY 1),
+l AS (SELECT file_id, count_if(line_no > 1) AS n FROM extract_lines GROUP BY 1)
+SELECT ids.file_id, f.source_system, f.file_id IS NOT NULL AS listed, coalesce(r.n, 0) AS raw_rows,
+       coalesce(l.n, 0) AS data_lines,
+       CASE WHEN coalesce(r.n, 0) > 0 THEN 'loaded' WHEN l.file_id IS NOT NULL THEN 'pending' ELSE 'missing' END AS status
+FROM ids LEFT JOIN landing_files f USING (file_id) LEFT JOIN r USING (file_id) LEFT JOIN l USING (file_id)"""
+
+DUPLICATE_FILE_DETECTION = """
+WITH ranked AS (
+  SELECT *, first_value(file_id) OVER w AS original_file_id, first_value(received_at) OVER w AS orig_received
+  FROM landing_files WINDOW w AS (PARTITION BY checksum ORDER BY received_at, file_id))
+SELECT file_id, original_file_id, checksum,
+       date_diff('microsecond', orig_received, received_at) / 3600e6 AS delay_hours
+FROM ranked WHERE file_id <> original_file_id"""
+
+LATE_FILE_REPORT = """
+SELECT source_system, count(*) AS files,
+       count_if(date_diff('microsecond', snapshot_at, received_at) / 3600e6 > 48) AS late_files,
+       max(date_diff('microsecond', snapshot_at, received_at) / 3600e6) AS max_delay_hours,
+       count_if(EXISTS (SELECT 1 FROM landing_files g WHERE g.source_system = f.source_system
+                        AND g.received_at < f.received_at AND g.snapshot_at > f.snapshot_at)) AS out_of_order
+FROM landing_files f GROUP BY 1"""
+
+_EXPECTED_LIST = "[" + ", ".join("'" + c + "'" for c in SUBSCRIBER_COLUMNS) + "]"
+
+HEADER_SCHEMA_DRIFT = f"""
+WITH h AS (
+  SELECT file_id, list_transform(string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', ''), ','),
+                                 lambda x: replace(x, '"', '')) AS names
+  FROM extract_lines WHERE line_no = 1),
+e AS (SELECT {_EXPECTED_LIST} AS expected)
+SELECT h.file_id, f.source_system, array_to_string(names, ',') AS header,
+       array_to_string(list_filter(expected, lambda x: NOT list_contains(names, x)), ',') AS missing,
+       array_to_string(list_filter(names, lambda x: NOT list_contains(expected, x)), ',') AS extra,
+       list_filter(names, lambda x: list_contains(expected, x)) <> list_filter(expected, lambda x: list_contains(names, x)) AS reordered
+FROM h CROSS JOIN e LEFT JOIN landing_files f ON f.file_id = h.file_id"""
