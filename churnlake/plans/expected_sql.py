@@ -322,3 +322,20 @@ SELECT h.file_id, f.source_system, array_to_string(names, ',') AS header,
        array_to_string(list_filter(names, lambda x: NOT list_contains(expected, x)), ',') AS extra,
        list_filter(names, lambda x: list_contains(expected, x)) <> list_filter(expected, lambda x: list_contains(names, x)) AS reordered
 FROM h CROSS JOIN e LEFT JOIN landing_files f ON f.file_id = h.file_id"""
+
+# Gold under the drop policy keeps exactly the silver rows whose four keys are all present.
+GOLD_STAR_DROP_POLICY = FACT_VALIDATED
+
+REPUBLISH_SCHEMA_CHANGE = "WITH " + SILVER_CTE + "\nSELECT *, CAST(NULL AS VARCHAR) AS review_note FROM silver"
+
+GOLD_KEY_METADATA = """
+SELECT * FROM (VALUES
+  ('dim_customer', 'primary_key', 'customerID'),
+  ('dim_contract', 'primary_key', 'Contract'),
+  ('dim_services', 'primary_key', 'InternetService'),
+  ('dim_payment', 'primary_key', 'PaymentMethod'),
+  ('fact_churn', 'fk_customer', 'dim_customer.customerID'),
+  ('fact_churn', 'fk_contract', 'dim_contract.Contract'),
+  ('fact_churn', 'fk_services', 'dim_services.InternetService'),
+  ('fact_churn', 'fk_payment', 'dim_payment.PaymentMethod')
+) AS t(table_name, property, value)"""
