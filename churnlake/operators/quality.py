@@ -270,3 +270,24 @@ def table_gate(df: DataFrame, not_null: Sequence[str]) -> tuple[int, int, bool]:
     rows, nk = int(row["rows"]), int(row["nk"])
     return rows, nk, rows > 0 and nk == 0
 
+
+
+def approx_hot_ids(raw: DataFrame, share: float = 0.01, max_tracked: int = 16384) -> DataFrame:
+    """Ids holding more than ``share`` of all rows, found in one pass.
+
+    A frequent-items sketch (``approx_top_k``) is built per partition and
+    merged, beside the exact row count, in a single aggregate. With
+    ``max_tracked`` counters an estimate errs by at most about
+    3.5 / max_tracked of all rows, far inside half of ``share``, so ids are
+    reported when their estimate reaches three quarters of ``share``: every
+    id above ``share`` is reported, none below half of it.
+    """
+    k = int(2 / share)
+    agg = raw.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(customerID, {k}, {int(max_tracked)})").alias("top"),
+    )
+    items = agg.select("n", F.explode("top").alias("t"))
+    return items.where(F.col("t.count") >= F.col("n") * F.lit(0.75 * share)).select(
+        F.col("t.item").alias("customerID"), F.col("t.count").cast("bigint").alias("approx_rows")
+    )

@@ -227,3 +227,7 @@ def approx_distinct_subscribers(spark: SparkSession, data_dir: str) -> DataFrame
     return rows.groupBy("source_system", month_start("snapshot_at").alias("month")).agg(
         F.approx_count_distinct(trim_spaces("customerID"), 0.01).alias("approx_subscribers")
     )
+
+
+def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_hot_ids(subscriber_rows(spark, data_dir), 0.01)

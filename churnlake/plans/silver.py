@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlake.operators.cleaning import silver_rows
+from churnlake.functions.text import epoch_micros
+from churnlake.operators.cleaning import clean_rows, latest_per, silver_rows
 from churnlake.operators.quality import GateFailed, table_gate
 from churnlake.plans.publish import ensure_database, register, stage, with_comments
 from churnlake.schema import RAW_SCHEMA, REQUIRED_COLUMNS
@@ -81,3 +82,44 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_work_dir(spark, "silver_clean")
     publish_silver(spark, subscriber_rows(spark, data_dir), warehouse)
     return spark.table(f"{SILVER_DB}.{SILVER_TABLE}")
+
+
+def merge_into_silver(spark: SparkSession, new_raw: DataFrame, warehouse: str) -> SilverResult:
+    """Merge newly loaded raw rows into the published silver table.
+
+    New rows are cleaned by the silver row rules and unioned with the stored
+    silver; one survivor per customerID is kept under the silver order, so a
+    late row with an older snapshot never displaces a newer one, unseen ids
+    are inserted, and nothing is deleted. Merging the same rows again yields
+    the same table. The merged version is staged and gated before the
+    catalog moves to it; the old version stays readable meanwhile.
+    """
+    current = spark.table(f"{SILVER_DB}.{SILVER_TABLE}").select(*SILVER_SCHEMA.fieldNames())
+    merged = latest_per(current.unionByName(clean_rows(new_raw)), ["customerID"])
+    path = stage(merged, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", SILVER_SCHEMA)
+    rows, nulls, passed = table_gate(spark.read.parquet(path), REQUIRED_COLUMNS)
+    if not passed:
+        raise GateFailed(f"silver gate failed after merge: rows={rows}, nulls={nulls}", [("silver", SILVER_TABLE, rows, nulls, False)])
+    register(spark, SILVER_DB, SILVER_TABLE, path, SILVER_SCHEMA)
+    return SilverResult(-1, rows, path)
+
+
+def median_load_time(raw: DataFrame) -> F.Column:
+    """The approximate median loaded_at of raw rows, as a literal timestamp."""
+    micros = raw.agg(F.percentile_approx(epoch_micros("loaded_at"), 0.5, 10000).alias("m")).first()["m"]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.lit(int(micros)), epoch)
+
+
+def upsert_from_cutoff(spark: SparkSession, raw: DataFrame, cutoff: F.Column, warehouse: str) -> DataFrame:
+    """Silver built from rows loaded by ``cutoff``, then merged with the rows loaded after."""
+    publish_silver(spark, raw.where(F.col("loaded_at") <= cutoff), warehouse)
+    merge_into_silver(spark, raw.where(F.col("loaded_at") > cutoff), warehouse)
+    return spark.table(f"{SILVER_DB}.{SILVER_TABLE}")
+
+
+def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver kept current by merging the later half of the loads into the earlier half's silver."""
+    raw = subscriber_rows(spark, data_dir)
+    warehouse = new_work_dir(spark, "silver_upsert")
+    return upsert_from_cutoff(spark, raw, median_load_time(raw), warehouse)
