@@ -339,3 +339,31 @@ SELECT * FROM (VALUES
   ('fact_churn', 'fk_services', 'dim_services.InternetService'),
   ('fact_churn', 'fk_payment', 'dim_payment.PaymentMethod')
 ) AS t(table_name, property, value)"""
+
+_PLAN = ", ".join(["Contract", "PaperlessBilling", "PaymentMethod", "InternetService"] + ADDON_COLUMNS)
+
+# One survivor per (customerID, snapshot_at) of the cleaned rows.
+SNAPSHOTS_CTE = CLEANED_CTE + f""",
+snap AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerID, snapshot_at ORDER BY {_SILVER_ORDER}) AS rn FROM cleaned
+  ) WHERE rn = 1
+)"""
+
+SUBSCRIBER_HISTORY = "WITH " + SNAPSHOTS_CTE + f""",
+p AS (
+  SELECT *, lag(struct_pack({_PLAN})) OVER (PARTITION BY customerID ORDER BY snapshot_at) AS prev FROM snap),
+s AS (
+  SELECT * FROM p WHERE prev IS NULL OR """ + " OR ".join(
+    f"prev.{c} IS DISTINCT FROM {c}" for c in ["Contract", "PaperlessBilling", "PaymentMethod", "InternetService"] + ADDON_COLUMNS
+) + f""")
+SELECT customerID, CAST(row_number() OVER w AS INTEGER) AS version, snapshot_at AS valid_from,
+       lead(snapshot_at) OVER w AS valid_to, lead(snapshot_at) OVER w IS NULL AS is_current, {_PLAN}
+FROM s WINDOW w AS (PARTITION BY customerID ORDER BY snapshot_at)"""
+
+CONTRACT_MIGRATION = "WITH " + SNAPSHOTS_CTE + """,
+p AS (
+  SELECT customerID, Contract, lag(Contract) OVER w AS prev_c, row_number() OVER w AS rn
+  FROM snap WINDOW w AS (PARTITION BY customerID ORDER BY snapshot_at))
+SELECT prev_c AS from_contract, Contract AS to_contract, count(*) AS transitions, count(DISTINCT customerID) AS subscribers
+FROM p WHERE rn > 1 AND prev_c IS DISTINCT FROM Contract GROUP BY 1, 2"""

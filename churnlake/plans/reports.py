@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import month_start, trim_spaces
-from churnlake.operators import analytics, quality, star
+from churnlake.operators import analytics, history, quality, star
 from churnlake.operators.cleaning import clean_rows, latest_per
 from churnlake.plans.silver import silver_frame
 from churnlake.sources.tables import landing_files, subscriber_rows
@@ -231,3 +231,13 @@ def approx_distinct_subscribers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_hot_ids(subscriber_rows(spark, data_dir), 0.01)
+
+
+def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every subscriber's plan with validity periods."""
+    return history.plan_versions(history.per_snapshot(subscriber_rows(spark, data_dir)))
+
+
+def contract_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between contract types from one snapshot to the next."""
+    return history.contract_moves(history.per_snapshot(subscriber_rows(spark, data_dir)))
