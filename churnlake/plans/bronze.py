@@ -127,12 +127,15 @@ def ingest_extracts(
     lines: DataFrame,
     files: DataFrame,
     stage_root: str | None = None,
+    require_accepted: bool = True,
 ) -> LoadResult:
     """Load every awaiting extract file into the raw table, exactly once per file.
 
     Raises ``GateFailed`` before writing anything when files await loading
     but none of their lines is accepted, and after writing when the table
-    is empty. With nothing awaiting, the table is left as it is.
+    is empty. With nothing awaiting, the table is left as it is. A stream
+    passes ``require_accepted=False``: a file whose lines are all rejected
+    is then quarantined and recorded instead of stopping the stream.
     """
     root = raw_root(warehouse)
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -153,7 +156,7 @@ def ingest_extracts(
     )
     totals = counts.agg(F.sum("accepted").alias("a"), F.sum("rejected").alias("r")).first()
     accepted, rejected = int(totals["a"] or 0), int(totals["r"] or 0)
-    if accepted == 0:
+    if accepted == 0 and require_accepted:
         raise GateFailed(
             f"no line of the {n_todo} awaiting files was accepted; nothing loaded",
             [("raw", RAW_TABLE, 0, rejected, False)],
@@ -182,7 +185,7 @@ def ingest_extracts(
         .write.mode("append").parquet(f"{root}/_loads")
     )
     table_rows, _, passed = table_gate(raw_table(spark, warehouse), [])
-    if not passed:
+    if not passed and require_accepted:
         raise GateFailed("raw table is empty after loading", [("raw", RAW_TABLE, table_rows, 0, False)])
     log.info("loaded %d files: %d rows accepted, %d lines rejected", n_todo, accepted, rejected)
     return LoadResult(load_id, n_todo, accepted, rejected, table_rows)

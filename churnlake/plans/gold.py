@@ -18,6 +18,7 @@ broadcasts when under its size threshold.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from churnlake.plans.publish import ensure_database, register, stage, table_prop
 from churnlake.plans.silver import SILVER_SCHEMA, publish_silver
 from churnlake.schema import ADDON_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
 from churnlake.session import new_work_dir
+from churnlake.sources.jdbc import export_tables
 from churnlake.sources.tables import subscriber_rows
 
 GOLD_DB = "gold"
@@ -232,3 +234,23 @@ def gold_tuple_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_work_dir(spark, "gold_tuple_export")
     silver = _silver_table(spark, data_dir, warehouse)
     return export_tuple_gold(spark, silver, f"{warehouse}/serving")
+
+
+SERVING_TABLES = list(DIM_KEYS) + [FACT_TABLE]
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def gold_serving_export(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Export tuple-grain gold by path, then copy the five tables into a SQL database.
+
+    Without a URL the target is an in-memory Derby database inside the
+    Spark JVM, which no other process can see; pass a server's JDBC URL and
+    driver properties to serve the tables.
+    """
+    warehouse = new_work_dir(spark, "serving")
+    root = f"{warehouse}/serving"
+    export_tuple_gold(spark, _silver_table(spark, data_dir, warehouse), root)
+    if url is None:
+        url = f"jdbc:derby:memory:churnlake_{uuid.uuid4().hex[:12]};create=true"
+        properties = {"driver": DERBY_DRIVER}
+    return export_tables(spark, root, SERVING_TABLES, url, properties or {})

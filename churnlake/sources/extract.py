@@ -20,6 +20,8 @@ casts. A line is classified as one of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,19 +60,19 @@ def unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
-def header_table(lines: DataFrame) -> DataFrame:
+def header_table(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row per file with a header: its cleaned text, field count and column positions.
 
     ``_p_<column>`` is the 1-based position of each extract column in the
     file's header, 0 when the header lacks it.
     """
     head = lines.where(F.col("line_no") == 1).select(
-        "file_id", clean_line(F.col("line"), F.col("line_no")).alias("_header")
+        *keys, clean_line(F.col("line"), F.col("line_no")).alias("_header")
     )
     names = F.transform(split_fields(F.col("_header")), lambda f: F.coalesce(unquote(f), F.lit("")))
     head = head.withColumn("_names", names)
     return head.select(
-        "file_id",
+        *keys,
         "_header",
         F.size("_names").alias("_header_n"),
         *[F.array_position(F.col("_names"), c).cast("int").alias(f"_p_{c}") for c in EXTRACT_COLUMNS],
@@ -83,15 +85,21 @@ def _broadcast_if_few(headers: DataFrame, max_files: int) -> DataFrame:
     return F.broadcast(headers) if few else headers
 
 
-def classify_lines(lines: DataFrame, max_broadcast_files: int = HEADER_BROADCAST_MAX_FILES) -> DataFrame:
+def classify_lines(
+    lines: DataFrame,
+    max_broadcast_files: int = HEADER_BROADCAST_MAX_FILES,
+    keys: Sequence[str] = ("file_id",),
+) -> DataFrame:
     """Every line with its class, reason and parsed, typed subscriber values.
 
-    Output columns: file_id, line_no, line, status, reason, then the 22
-    extract columns typed as in the raw table (null unless accepted).
+    ``keys`` name the columns that identify a file. Output columns: the
+    keys, line_no, line, status, reason, then the 22 extract columns typed
+    as in the raw table (null unless accepted).
     """
-    headers = _broadcast_if_few(header_table(lines), max_broadcast_files)
-    body = lines.select("file_id", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
-    joined = body.join(headers, "file_id", "left")
+    keys = list(keys)
+    headers = _broadcast_if_few(header_table(lines, keys), max_broadcast_files)
+    body = lines.select(*keys, "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
+    joined = body.join(headers, keys, "left")
     fields = split_fields(F.col("_text"))
     joined = joined.withColumn("_fields", fields)
     raw_values = {
@@ -131,7 +139,7 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = HEADER_BROADCAST
     joined = joined.withColumn("status", status)
     accepted = F.col("status") == "accepted"
     return joined.select(
-        "file_id",
+        *keys,
         F.col("line_no").cast("int").alias("line_no"),
         "line",
         "status",
@@ -140,14 +148,14 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = HEADER_BROADCAST
     )
 
 
-def accepted_rows(classified: DataFrame) -> DataFrame:
-    """Typed rows of accepted lines: file_id, line_no, the 21 columns, region_code."""
-    return classified.where(F.col("status") == "accepted").select("file_id", "line_no", *EXTRACT_COLUMNS)
+def accepted_rows(classified: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Typed rows of accepted lines: the file keys, line_no, the 21 columns, region_code."""
+    return classified.where(F.col("status") == "accepted").select(*keys, "line_no", *EXTRACT_COLUMNS)
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """Rejected lines with their stored text and reason."""
-    return classified.where(F.col("status") == "rejected").select("file_id", "line_no", "line", "reason")
+    return classified.where(F.col("status") == "rejected").select(*keys, "line_no", "line", "reason")
 
 
 def extract_csv_scan(lines: DataFrame) -> DataFrame:
