@@ -24,4 +24,20 @@ def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
         frames.append(df.withColumn("source_folder", F.lit(folder.rstrip("/").rsplit("/", 1)[-1])))
     if not frames:
         raise FileNotFoundError(f"no system folders under {root}")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return union_as_text_on_conflict(frames)
+
+
+def union_as_text_on_conflict(frames: list[DataFrame]) -> DataFrame:
+    """Union by name; a column inferred with different types in different frames becomes text.
+
+    Without this, union coercion would cast one system's text values to
+    another system's numeric type and fail on values such as a repeated
+    header.
+    """
+    types: dict[str, set] = {}
+    for df in frames:
+        for name, dtype in df.dtypes:
+            types.setdefault(name, set()).add(dtype)
+    mixed = {name for name, ts in types.items() if len(ts) > 1}
+    aligned = [df.withColumns({c: F.col(c).cast("string") for c in df.columns if c in mixed}) for df in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)

@@ -53,11 +53,21 @@ def split_fields(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_SPLIT), 1)
 
 
-def unquote(field: Column) -> Column:
-    """A field's value: quotes removed and doubled quotes undone; empty is null."""
-    inner = F.regexp_replace(F.substr(field, F.lit(2), F.length(field) - F.lit(2)), '""', '"')
-    value = F.when(field.rlike(_QUOTED), inner).otherwise(field)
-    return F.when(value != "", value)
+def unquote_all(fields: Column) -> Column:
+    """Field values of a split record: quotes removed, doubled quotes undone, empty as null.
+
+    A field that starts with a quote and survived the split is a closed
+    quoted field unless the record is rejected for an unclosed quote, so
+    stripping the outer quotes needs no second regular expression.
+    """
+    stripped = F.transform(
+        fields,
+        lambda f: F.when(
+            f.startswith('"') & (F.length(f) >= 2),
+            F.regexp_replace(F.substr(f, F.lit(2), F.length(f) - F.lit(2)), '""', '"'),
+        ).otherwise(f),
+    )
+    return F.transform(stripped, lambda v: F.when(v != "", v))
 
 
 def header_table(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -69,7 +79,7 @@ def header_table(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFr
     head = lines.where(F.col("line_no") == 1).select(
         *keys, clean_line(F.col("line"), F.col("line_no")).alias("_header")
     )
-    names = F.transform(split_fields(F.col("_header")), lambda f: F.coalesce(unquote(f), F.lit("")))
+    names = F.transform(unquote_all(split_fields(F.col("_header"))), lambda v: F.coalesce(v, F.lit("")))
     head = head.withColumn("_names", names)
     return head.select(
         *keys,
@@ -100,12 +110,14 @@ def classify_lines(
     headers = _broadcast_if_few(header_table(lines, keys), max_broadcast_files)
     body = lines.select(*keys, "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
     joined = body.join(headers, keys, "left")
-    fields = split_fields(F.col("_text"))
-    joined = joined.withColumn("_fields", fields)
-    raw_values = {
-        c: F.when(F.col(f"_p_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_p_{c}"))) for c in EXTRACT_COLUMNS
-    }
-    joined = joined.withColumns({f"_r_{c}": unquote(v) for c, v in raw_values.items()})
+    joined = joined.withColumn("_fields", split_fields(F.col("_text")))
+    joined = joined.withColumn("_values", unquote_all(F.col("_fields")))
+    joined = joined.withColumns(
+        {
+            f"_r_{c}": F.when(F.col(f"_p_{c}") > 0, F.try_element_at(F.col("_values"), F.col(f"_p_{c}")))
+            for c in EXTRACT_COLUMNS
+        }
+    )
     typed = {}
     for c in EXTRACT_COLUMNS:
         v = F.col(f"_r_{c}")
