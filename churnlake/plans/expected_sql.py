@@ -367,3 +367,22 @@ p AS (
   FROM snap WINDOW w AS (PARTITION BY customerID ORDER BY snapshot_at))
 SELECT prev_c AS from_contract, Contract AS to_contract, count(*) AS transitions, count(DISTINCT customerID) AS subscribers
 FROM p WHERE rn > 1 AND prev_c IS DISTINCT FROM Contract GROUP BY 1, 2"""
+
+
+def _listing() -> str:
+    from churnlake.plans.gold import GOLD_SCHEMAS
+    from churnlake.plans.silver import SILVER_SCHEMA
+    from churnlake.schema import BRONZE_SCHEMA
+
+    tables = [("bronze", "subscriber_rows", BRONZE_SCHEMA), ("silver", "subscribers", SILVER_SCHEMA)]
+    tables += [("gold", name, schema) for name, schema in GOLD_SCHEMAS.items()]
+    rows = [
+        f"('{db}', '{table}', {pos}, '{f.name}', '{f.dataType.simpleString()}')"
+        for db, table, schema in tables
+        for pos, f in enumerate(schema.fields, start=1)
+    ]
+    return "SELECT * FROM (VALUES " + ", ".join(rows) + ") AS t(database, table_name, position, column_name, data_type)"
+
+
+# The catalog after a refresh: the declared columns of the seven layer tables, in order.
+PUBLISHED_LISTING = _listing()

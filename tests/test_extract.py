@@ -78,3 +78,18 @@ def test_quarantine_law(spark, sf001):
     q = landing.malformed_line_quarantine(spark, sf001)
     assert q.columns == ["file_id", "line_no", "line", "reason"]
     assert q.count() == counts.get("rejected", 0)
+
+
+def test_file_row_reconciliation_matches_brute_force(spark, odd):
+    con = duck(odd)
+    rows = con.execute("SELECT file_id, line_no, line FROM extract_lines").fetchall()
+    parsed = parse_all(rows)
+    loaded = dict(con.execute("SELECT file_id, count(*) FROM subscriber_rows GROUP BY 1").fetchall())
+    expected = []
+    for fid, declared in con.execute("SELECT file_id, declared_rows FROM landing_files").fetchall():
+        acc = sum(1 for p in parsed.get(fid, []) if p[1] == "accepted")
+        rej = sum(1 for p in parsed.get(fid, []) if p[1] == "rejected")
+        ld = loaded.get(fid, 0)
+        expected.append((fid, declared, ld, acc, rej, None if declared is None else declared == ld + acc))
+    got = [tuple(r) for r in landing.file_row_reconciliation(spark, odd).collect()]
+    assert normalise(got) == normalise(expected)

@@ -142,3 +142,27 @@ def test_republish_shows_new_column(spark, sf001):
 def test_sql_preview(spark, sf001):
     rows = medallion.sql_over_layers(spark, sf001, 5).collect()
     assert len(rows) == 5 and len({r["customerID"] for r in rows}) == 5
+
+
+def test_serving_export_round_trip(spark, sf001, scratch):
+    from churnlake.sources.jdbc import export_tables
+
+    silver.publish_silver(spark, subscriber_rows(spark, sf001), scratch)
+    root = os.path.join(scratch, "serving")
+    gold.export_tuple_gold(spark, spark.table("silver.subscribers"), root)
+    os.rename(os.path.join(root, "dim_payment"), os.path.join(root, "dim_payment_single"))
+    url = "jdbc:derby:memory:churnlake_roundtrip;create=true"
+    props = {"driver": gold.DERBY_DRIVER}
+    report = {r["table_name"]: r["rows"] for r in export_tables(spark, root, gold.SERVING_TABLES + ["absent"], url, props).collect()}
+    assert set(report) == set(gold.SERVING_TABLES)
+    for name in gold.SERVING_TABLES:
+        path = os.path.join(root, name if name != "dim_payment" else "dim_payment_single")
+        stored = [tuple(r) for r in spark.read.parquet(path).collect()]
+        served = [tuple(r) for r in spark.read.format("jdbc").options(url=url, dbtable=name, **props).load().collect()]
+        assert normalise(served) == normalise(stored) and report[name] == len(stored)
+
+
+def test_published_listing_matches_declared_schemas(spark, sf001):
+    listing = medallion.published_listing(spark, sf001)
+    assert_same(listing, sf001, X.PUBLISHED_LISTING)
+    assert listing.count() == 25 + 25 + 8 + 2 + 7 + 1 + 7
