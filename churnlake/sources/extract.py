@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.text import parse_integer_strict, parse_number_strict
 from churnlake.schema import SUBSCRIBER_COLUMNS, subscriber_type
+from churnlake.sources.tables import spread
 
 # Columns an extract line can fill: the 21 subscriber attributes and crm_c's region.
 EXTRACT_COLUMNS = SUBSCRIBER_COLUMNS + ["region_code"]
@@ -108,7 +109,7 @@ def classify_lines(
     """
     keys = list(keys)
     headers = _broadcast_if_few(header_table(lines, keys), max_broadcast_files)
-    body = lines.select(*keys, "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
+    body = spread(lines).select(*keys, "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
     joined = body.join(headers, keys, "left")
     joined = joined.withColumn("_fields", split_fields(F.col("_text")))
     joined = joined.withColumn("_values", unquote_all(F.col("_fields")))
