@@ -52,14 +52,22 @@ def pipeline() -> Pipeline:
             + [f"_b_{c}" for c in FLAG_FEATURES],
             outputCol="features",
         ),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, standardization=True),
     ]
     return Pipeline(stages=stages)
 
 
-def train(silver: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Fit on labelled, not held-out subscribers; return (model, train rows, test rows)."""
-    labelled = features(silver).where(F.col("label").isNotNull())
+def labelled_features(silver: DataFrame) -> DataFrame:
+    """Feature rows of subscribers whose churn label is yes or no."""
+    return features(silver).where(F.col("label").isNotNull())
+
+
+def train(labelled: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit on labelled, not held-out subscribers; return (model, train rows, test rows).
+
+    Fitting passes over the training rows once per iteration, so callers
+    persist ``labelled`` for the duration (see ``plans.model``).
+    """
     test = labelled.where(held_out(F.col("customerID")))
     train_rows = labelled.where(~held_out(F.col("customerID")))
     return pipeline().fit(train_rows), train_rows, test

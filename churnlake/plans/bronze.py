@@ -16,8 +16,11 @@ Loading is per file and exactly once:
   once. The registry then records every file handled, including files
   whose lines were all rejected.
 
-Quarantine and registry live in folders beginning with ``_`` inside the
-table's folder, which Spark's readers of the table skip.
+Rows loaded before the warehouse existed stay where they are: the published
+raw table is a view over that folder and the warehouse's own loads, so no
+run copies the existing raw history. Quarantine and registry live in
+folders beginning with ``_`` inside the loads folder, which Spark's readers
+skip.
 """
 
 from __future__ import annotations
@@ -31,11 +34,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.operators.quality import GateFailed, table_gate
-from churnlake.plans.publish import ensure_database, register
+from churnlake.plans.publish import ensure_database, qualified, quote_ident
 from churnlake.schema import BRONZE_SCHEMA, RAW_COLUMNS
 from churnlake.session import new_work_dir
 from churnlake.sources import extract
-from churnlake.sources.tables import extract_lines, landing_files, subscriber_rows
+from churnlake.sources.files import filesystem
+from churnlake.sources.tables import extract_lines, landing_files, subscriber_rows, table_path
 
 log = logging.getLogger(__name__)
 
@@ -77,9 +81,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The stored raw rows (by path, so a fresh session sees them too)."""
-    return _read_or_empty(spark, raw_root(warehouse), BRONZE_SCHEMA)
+def as_bronze(rows: DataFrame) -> DataFrame:
+    """Raw rows in the bronze layout (region_code null when the source had none)."""
+    return rows.select(*RAW_COLUMNS).withColumn("region_code", F.lit(None).cast("string")).to(BRONZE_SCHEMA)
+
+
+def raw_table(spark: SparkSession, warehouse: str, base: DataFrame | None = None) -> DataFrame:
+    """The raw rows: those loaded earlier (``base``, read where they are stored) and the loads kept here.
+
+    Rows loaded before this warehouse existed are never copied; new loads
+    are appended to the warehouse's own folder, read by path so a fresh
+    session sees them too.
+    """
+    loads = _read_or_empty(spark, raw_root(warehouse), BRONZE_SCHEMA)
+    return loads if base is None else as_bronze(base).unionByName(loads)
 
 
 def load_registry(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -102,22 +117,10 @@ def _append_whole_files(rows: DataFrame, path: str) -> None:
     )
 
 
-def adopt_raw_rows(spark: SparkSession, warehouse: str, existing: DataFrame) -> None:
-    """Bring rows loaded elsewhere into the raw table, file by file, once.
-
-    Files already present are skipped, so adopting again, or after a stop,
-    copies each file's rows exactly once.
-    """
-    present = raw_table(spark, warehouse).select("file_id").distinct()
-    todo = existing.select(*RAW_COLUMNS).join(present, "file_id", "left_anti")
-    rows = todo.withColumn("region_code", F.lit(None).cast("string")).to(BRONZE_SCHEMA)
-    _append_whole_files(rows, raw_root(warehouse))
-
-
-def files_to_load(spark: SparkSession, warehouse: str, lines: DataFrame) -> DataFrame:
+def files_to_load(spark: SparkSession, warehouse: str, lines: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """file_ids with lines that are neither in the raw table nor in the registry."""
     with_lines = lines.select("file_id").distinct()
-    done = raw_table(spark, warehouse).select("file_id").unionByName(load_registry(spark, warehouse).select("file_id"))
+    done = raw_table(spark, warehouse, base).select("file_id").unionByName(load_registry(spark, warehouse).select("file_id"))
     return with_lines.join(done.distinct(), "file_id", "left_anti")
 
 
@@ -126,6 +129,7 @@ def ingest_extracts(
     warehouse: str,
     lines: DataFrame,
     files: DataFrame,
+    base: DataFrame | None = None,
     stage_root: str | None = None,
     require_accepted: bool = True,
 ) -> LoadResult:
@@ -139,10 +143,10 @@ def ingest_extracts(
     """
     root = raw_root(warehouse)
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    todo = files_to_load(spark, warehouse, lines)
+    todo = files_to_load(spark, warehouse, lines, base)
     n_todo = todo.count()
     if n_todo == 0:
-        rows, _, _ = table_gate(raw_table(spark, warehouse), [])
+        rows, _, _ = table_gate(raw_table(spark, warehouse, base), [])
         return LoadResult(load_id, 0, 0, 0, rows)
     wanted = F.broadcast(todo) if n_todo <= FILES_BROADCAST_MAX else todo
     awaiting = lines.join(wanted, "file_id", "left_semi")
@@ -184,24 +188,40 @@ def ingest_extracts(
         .select("file_id", "load_id", "accepted", "rejected", "loaded_at")
         .write.mode("append").parquet(f"{root}/_loads")
     )
-    table_rows, _, passed = table_gate(raw_table(spark, warehouse), [])
+    table_rows, _, passed = table_gate(raw_table(spark, warehouse, base), [])
     if not passed and require_accepted:
         raise GateFailed("raw table is empty after loading", [("raw", RAW_TABLE, table_rows, 0, False)])
     log.info("loaded %d files: %d rows accepted, %d lines rejected", n_todo, accepted, rejected)
     return LoadResult(load_id, n_todo, accepted, rejected, table_rows)
 
 
-def publish_raw(spark: SparkSession, warehouse: str) -> None:
-    """Register bronze.subscriber_rows over the raw table's folder."""
+def publish_raw(spark: SparkSession, warehouse: str, base_path: str | None = None) -> None:
+    """Publish bronze.subscriber_rows: earlier raw rows where they lie, plus this warehouse's loads.
+
+    The catalog entry is a view over both folders, so readers by name see
+    every raw row while nothing is copied.
+    """
     ensure_database(spark, BRONZE_DB, f"{warehouse}/{BRONZE_DB}")
-    register(spark, BRONZE_DB, RAW_TABLE, raw_root(warehouse), BRONZE_SCHEMA)
+    loads = raw_root(warehouse)
+    if not any(not name.startswith(("_", ".")) for name in _names(spark, loads)):
+        spark.createDataFrame([], BRONZE_SCHEMA).write.mode("append").parquet(loads)
+    parts = [f"SELECT * FROM parquet.{quote_ident(loads)}"]
+    if base_path:
+        cols = ", ".join(quote_ident(c) for c in RAW_COLUMNS)
+        parts.insert(0, f"SELECT {cols}, CAST(NULL AS STRING) AS region_code FROM parquet.{quote_ident(base_path)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(BRONZE_DB, RAW_TABLE)} AS " + " UNION ALL ".join(parts))
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = filesystem(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def load_raw(spark: SparkSession, data_dir: str, warehouse: str) -> LoadResult:
-    """Adopt a folder's raw rows, then load its awaiting extract files."""
-    adopt_raw_rows(spark, warehouse, subscriber_rows(spark, data_dir))
-    result = ingest_extracts(spark, warehouse, extract_lines(spark, data_dir), landing_files(spark, data_dir))
-    publish_raw(spark, warehouse)
+    """Load a folder's awaiting extract files next to its earlier raw rows, and publish."""
+    base = subscriber_rows(spark, data_dir)
+    result = ingest_extracts(spark, warehouse, extract_lines(spark, data_dir), landing_files(spark, data_dir), base)
+    publish_raw(spark, warehouse, table_path(data_dir, "subscriber_rows"))
     return result
 
 

@@ -15,7 +15,7 @@ from churnlake.operators.quality import GateFailed
 from churnlake.plans import bronze, gold, silver
 from churnlake.plans.publish import qualified, register, stage
 from churnlake.session import new_work_dir
-from churnlake.sources.tables import extract_lines, landing_files, subscriber_rows
+from churnlake.sources.tables import extract_lines, landing_files, subscriber_rows, table_path
 
 REPORT_SCHEMA = "stage string, table_name string, rows bigint, passed boolean"
 LISTING_SCHEMA = "database string, table_name string, position int, column_name string, data_type string"
@@ -33,15 +33,15 @@ def refresh(spark: SparkSession, data_dir: str, warehouse: str, policy: str = "f
     report: list[tuple] = []
     raw_name = f"{bronze.BRONZE_DB}.{bronze.RAW_TABLE}"
     try:
-        bronze.adopt_raw_rows(spark, warehouse, subscriber_rows(spark, data_dir))
         loaded = bronze.ingest_extracts(
-            spark, warehouse, extract_lines(spark, data_dir), landing_files(spark, data_dir)
+            spark, warehouse, extract_lines(spark, data_dir), landing_files(spark, data_dir),
+            subscriber_rows(spark, data_dir),
         )
     except GateFailed as failure:
         rows = failure.report[0][2] if failure.report else 0
         report.append(("raw", raw_name, int(rows), False))
         return report
-    bronze.publish_raw(spark, warehouse)
+    bronze.publish_raw(spark, warehouse, table_path(data_dir, "subscriber_rows"))
     report.append(("raw", raw_name, loaded.table_rows, True))
 
     try:

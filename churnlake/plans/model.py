@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import PipelineModel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.operators import churn_model
@@ -27,10 +28,15 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 
 def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the churn model on current subscribers, save it, report held-out quality."""
-    silver = silver_frame(spark, data_dir)
-    model, train_rows, test = churn_model.train(silver)
-    model.write().overwrite().save(model_path(spark, data_dir))
-    return churn_model.quality_report(model, train_rows, test)
+    labelled = churn_model.labelled_features(silver_frame(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, train_rows, test = churn_model.train(labelled)
+        model.write().overwrite().save(model_path(spark, data_dir))
+        report = churn_model.quality_report(model, train_rows, test)
+        report.collect()
+    finally:
+        labelled.unpersist()
+    return report
 
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
