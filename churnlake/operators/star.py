@@ -140,5 +140,26 @@ def fact_with_dimensions(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     )
 
 
+def widen_silver(silver: DataFrame, contract_dim: DataFrame, services_dim: DataFrame) -> DataFrame:
+    """Validated silver rows with the contract and services dimension values.
+
+    For dimensions built from the same silver: customer attributes are the
+    row's own (the customer dimension is a projection of silver), payment
+    has no attributes, and only the two small aggregated dimensions are
+    joined, on exact key equality.
+    """
+    valid = silver.where(
+        F.col("customerID").isNotNull() & F.col("Contract").isNotNull()
+        & F.col("InternetService").isNotNull() & F.col("PaymentMethod").isNotNull()
+    )
+    own = valid.select(*DIM_CUSTOMER_COLUMNS, "Contract", "InternetService", "PaymentMethod", "tenure", "MonthlyCharges", "TotalCharges")
+    out = own.join(contract_dim, "Contract").join(services_dim, "InternetService")
+    return out.select(
+        *DIM_CUSTOMER_COLUMNS,
+        "Contract", "PaperlessBilling", "InternetService", *ADDON_COLUMNS,
+        "PaymentMethod", "tenure", "MonthlyCharges", "TotalCharges",
+    )
+
+
 def without_null_key(dim: DataFrame, key: str) -> DataFrame:
     return dim.where(F.col(key).isNotNull())

@@ -14,6 +14,7 @@ from churnlake.functions.text import month_start, trim_spaces
 from churnlake.operators import analytics, history, quality, star
 from churnlake.operators.cleaning import clean_rows, latest_per
 from churnlake.plans.silver import silver_frame
+from churnlake.session import checkpoint_root
 from churnlake.sources.tables import landing_files, subscriber_rows
 
 
@@ -109,32 +110,34 @@ def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_projection(silver_frame(spark, data_dir))
 
 
-def _self_sourced_dims(silver: DataFrame) -> dict:
-    dims = star.key_dimensions(silver)
-    dims["customer"] = None
-    return dims
+# Every key-grain dimension built from a silver frame holds, as keys, exactly
+# the values its column takes in that frame. Checked against dimensions of the
+# same silver, a fact key therefore matches precisely when it is not null, and
+# validation needs neither the dimensions nor a second evaluation of silver.
+SELF_SOURCED = {name: None for name in star.FACT_KEYS}
 
 
 def fact_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows whose four keys match their dimensions.
-
-    The customer dimension is a projection of the same silver rows, so its
-    check is a null test; the three small dimensions are semi-joined.
-    """
+    """Fact rows whose four keys match the dimensions of the same silver."""
     silver = silver_frame(spark, data_dir)
-    return star.fact_validated(star.fact_projection(silver), _self_sourced_dims(silver))
+    return star.fact_validated(star.fact_projection(silver), SELF_SOURCED)
 
 
 def fk_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_frame(spark, data_dir)
-    return star.fk_reconciliation(star.fact_projection(silver), _self_sourced_dims(silver))
+    return star.fk_reconciliation(star.fact_projection(silver), SELF_SOURCED)
 
 
 def fact_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = silver_frame(spark, data_dir)
-    dims = star.key_dimensions(silver)
-    fact = star.fact_validated(star.fact_projection(silver), _self_sourced_dims(silver))
-    return star.fact_with_dimensions(fact, dims)
+    """Validated fact rows widened with their dimension attributes.
+
+    Silver feeds both the rows and the two aggregated dimensions, so it is
+    checkpointed once to the shared checkpoint folder rather than computed
+    from the raw rows twice.
+    """
+    checkpoint_root(spark)
+    silver = silver_frame(spark, data_dir).checkpoint(eager=True)
+    return star.widen_silver(silver, star.dim_contract(silver), star.dim_services(silver))
 
 
 # ----------------------------------------------------------------- raw audits
