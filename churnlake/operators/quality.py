@@ -156,22 +156,21 @@ def bronze_hot_keys(raw: DataFrame, k: int = 10) -> DataFrame:
     """The k ids with most rows (null left out) and their share of all rows.
 
     Counting is a partial aggregate; the top k is taken per partition and
-    merged, and the table total is a scalar subquery.
+    merged, ranked inside one array of at most k entries, and the table
+    total is a scalar subquery.
     """
     total = raw.select(F.count(F.lit(1))).scalar()
     counts = raw.where(F.col("customerID").isNotNull()).groupBy("customerID").agg(F.count(F.lit(1)).alias("rows"))
     top = counts.orderBy(F.col("rows").desc(), F.col("customerID").asc()).limit(k)
-    ranked = top.select(
-        F.row_number().over(_single_order()).alias("rank"),
-        "customerID", "rows", (F.col("rows").cast("double") / total).alias("share"),
+    entries = F.struct((-F.col("rows")).alias("neg_rows"), "customerID", "rows")
+    ordered = top.agg(F.array_sort(F.collect_list(entries)).alias("top"))
+    ranked = ordered.select(F.posexplode("top").alias("pos", "t"))
+    return ranked.select(
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("t.customerID").alias("customerID"),
+        F.col("t.rows").alias("rows"),
+        (F.col("t.rows").cast("double") / total).alias("share"),
     )
-    return ranked.select(F.col("rank").cast("int"), "customerID", "rows", "share")
-
-
-def _single_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("rows").desc(), F.col("customerID").asc())
 
 
 def repeated_row_audit(raw: DataFrame) -> DataFrame:

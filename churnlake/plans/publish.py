@@ -109,3 +109,8 @@ def table_location(spark: SparkSession, db: str, table: str) -> str:
 
 def table_exists(spark: SparkSession, db: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{db}.{table}")
+
+
+def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the folder at ``path`` with the frame's rows, in any file format Spark writes."""
+    df.write.mode("overwrite").format(fmt).save(path)

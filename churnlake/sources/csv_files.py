@@ -41,3 +41,9 @@ def union_as_text_on_conflict(frames: list[DataFrame]) -> DataFrame:
     mixed = {name for name, ts in types.items() if len(ts) > 1}
     aligned = [df.withColumns({c: F.col(c).cast("string") for c in df.columns if c in mixed}) for df in frames]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A headered CSV file or folder: declared types when given, else inferred from the values."""
+    reader = spark.read.option("header", True)
+    return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)

@@ -50,3 +50,14 @@ def test_version_change_back_counts(spark):
     ]
     moves = {(r["from_contract"], r["to_contract"]): r["transitions"] for r in history.contract_moves(df).collect()}
     assert moves == {("One year", "Two year"): 1, ("Two year", "One year"): 1}
+
+
+def test_published_history_updates_incrementally(spark, sf001, scratch):
+    from churnlake.plans.history import publish_history
+
+    raw = subscriber_rows(spark, sf001)
+    cut = raw.agg(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), 0.5)).first()[0]
+    is_old = F.unix_micros(F.col("loaded_at").cast("timestamp")) <= cut
+    publish_history(spark, scratch, raw.where(is_old))
+    updated = publish_history(spark, scratch, raw, raw.where(~is_old))
+    assert_same(updated, sf001, X.SUBSCRIBER_HISTORY)

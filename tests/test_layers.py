@@ -166,3 +166,20 @@ def test_published_listing_matches_declared_schemas(spark, sf001):
     listing = medallion.published_listing(spark, sf001)
     assert_same(listing, sf001, X.PUBLISHED_LISTING)
     assert listing.count() == 25 + 25 + 8 + 2 + 7 + 1 + 7
+
+
+def test_each_source_file_lands_in_one_output_file(spark, sf001, scratch):
+    """A stop during the job commit can only leave whole source files behind."""
+    from pyspark.sql import functions as F
+
+    wh = os.path.join(scratch, "wh")
+    bronze.load_raw(spark, sf001, wh)
+    per_file = (
+        spark.read.parquet(bronze.raw_root(wh))
+        .select("file_id", F.input_file_name().alias("f"))
+        .distinct()
+        .groupBy("file_id")
+        .count()
+    )
+    assert per_file.count() > 0
+    assert per_file.where(F.col("count") != 1).count() == 0
