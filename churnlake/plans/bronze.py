@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.operators.quality import GateFailed, table_gate
+from churnlake.operators.quality import GateFailed
 from churnlake.plans.publish import ensure_database, qualified, quote_ident
 from churnlake.schema import BRONZE_SCHEMA, RAW_COLUMNS
 from churnlake.session import new_work_dir
@@ -59,7 +59,6 @@ class LoadResult:
     files: int
     accepted: int
     rejected: int
-    table_rows: int
 
 
 def raw_root(warehouse: str) -> str:
@@ -117,11 +116,29 @@ def _append_whole_files(rows: DataFrame, path: str) -> None:
     )
 
 
+# Up to this many candidate files are checked by a pushed-down id filter.
+LISTED_CANDIDATES_MAX = 10_000
+
+
 def files_to_load(spark: SparkSession, warehouse: str, lines: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """file_ids with lines that are neither in the raw table nor in the registry."""
+    """file_ids with lines that are neither in the raw table nor in the registry.
+
+    A small candidate set (a micro-batch, a daily delivery) is checked with
+    an ``isin`` filter that reaches the Parquet scans; since every source
+    file is stored whole in one output file, row-group statistics skip
+    nearly all of the raw table. A large candidate set is anti-joined.
+    """
     with_lines = lines.select("file_id").distinct()
-    done = raw_table(spark, warehouse, base).select("file_id").unionByName(load_registry(spark, warehouse).select("file_id"))
-    return with_lines.join(done.distinct(), "file_id", "left_anti")
+    candidates = [r[0] for r in with_lines.limit(LISTED_CANDIDATES_MAX + 1).collect()]
+    stored = raw_table(spark, warehouse, base).select("file_id")
+    registered = load_registry(spark, warehouse).select("file_id")
+    if len(candidates) <= LISTED_CANDIDATES_MAX:
+        if not candidates:
+            return spark.createDataFrame([], "file_id bigint")
+        listed = F.col("file_id").isin(candidates)
+        done = stored.where(listed).unionByName(registered.where(listed)).distinct()
+        return spark.createDataFrame([(c,) for c in candidates], "file_id bigint").join(done, "file_id", "left_anti")
+    return with_lines.join(stored.unionByName(registered).distinct(), "file_id", "left_anti")
 
 
 def ingest_extracts(
@@ -146,8 +163,7 @@ def ingest_extracts(
     todo = files_to_load(spark, warehouse, lines, base)
     n_todo = todo.count()
     if n_todo == 0:
-        rows, _, _ = table_gate(raw_table(spark, warehouse, base), [])
-        return LoadResult(load_id, 0, 0, 0, rows)
+        return LoadResult(load_id, 0, 0, 0)
     wanted = F.broadcast(todo) if n_todo <= FILES_BROADCAST_MAX else todo
     awaiting = lines.join(wanted, "file_id", "left_semi")
     staged_path = f"{stage_root or root + '/_staging'}/{load_id}"
@@ -188,11 +204,10 @@ def ingest_extracts(
         .select("file_id", "load_id", "accepted", "rejected", "loaded_at")
         .write.mode("append").parquet(f"{root}/_loads")
     )
-    table_rows, _, passed = table_gate(raw_table(spark, warehouse, base), [])
-    if not passed and require_accepted:
-        raise GateFailed("raw table is empty after loading", [("raw", RAW_TABLE, table_rows, 0, False)])
+    if require_accepted and raw_table(spark, warehouse, base).isEmpty():
+        raise GateFailed("raw table is empty after loading", [("raw", RAW_TABLE, 0, 0, False)])
     log.info("loaded %d files: %d rows accepted, %d lines rejected", n_todo, accepted, rejected)
-    return LoadResult(load_id, n_todo, accepted, rejected, table_rows)
+    return LoadResult(load_id, n_todo, accepted, rejected)
 
 
 def publish_raw(spark: SparkSession, warehouse: str, base_path: str | None = None) -> None:

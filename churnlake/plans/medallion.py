@@ -33,7 +33,7 @@ def refresh(spark: SparkSession, data_dir: str, warehouse: str, policy: str = "f
     report: list[tuple] = []
     raw_name = f"{bronze.BRONZE_DB}.{bronze.RAW_TABLE}"
     try:
-        loaded = bronze.ingest_extracts(
+        bronze.ingest_extracts(
             spark, warehouse, extract_lines(spark, data_dir), landing_files(spark, data_dir),
             subscriber_rows(spark, data_dir),
         )
@@ -42,7 +42,10 @@ def refresh(spark: SparkSession, data_dir: str, warehouse: str, policy: str = "f
         report.append(("raw", raw_name, int(rows), False))
         return report
     bronze.publish_raw(spark, warehouse, table_path(data_dir, "subscriber_rows"))
-    report.append(("raw", raw_name, loaded.table_rows, True))
+    raw_rows = spark.table(raw_name).count()
+    report.append(("raw", raw_name, raw_rows, raw_rows > 0))
+    if raw_rows == 0:
+        return report
 
     try:
         result = silver.publish_silver(spark, spark.table(raw_name), warehouse)
