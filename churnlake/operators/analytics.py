@@ -118,3 +118,23 @@ def charge_consistency_audit(silver: DataFrame, tolerance: float = 0.1) -> DataF
         "customerID", "tenure", "MonthlyCharges", "TotalCharges", "expected",
         (F.col("TotalCharges") / F.col("expected")).alias("ratio"),
     )
+
+
+# Bands of days between a subscriber's latest snapshot and the newest snapshot in silver.
+STATE_AGE_BANDS = [("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181-365", 181, 365), ("366+", 366, None)]
+
+
+def state_age(silver: DataFrame) -> DataFrame:
+    """Current subscribers by how stale their state is, with churn per band.
+
+    The age is the number of days from the subscriber's surviving snapshot
+    to the newest snapshot in silver (a scalar subquery), so a subscriber
+    missing from recent extracts shows up in an old band.
+    """
+    newest = silver.select(F.max("snapshot_at")).scalar()
+    days = F.datediff(F.to_date(newest), F.to_date("snapshot_at"))
+    band = None
+    for label, lo, hi in STATE_AGE_BANDS:
+        cond = days >= lo if hi is None else days.between(lo, hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return churn_rates(silver, [band.alias("age_band")])

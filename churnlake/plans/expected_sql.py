@@ -386,3 +386,13 @@ def _listing() -> str:
 
 # The catalog after a refresh: the declared columns of the seven layer tables, in order.
 PUBLISHED_LISTING = _listing()
+
+SILVER_STATE_AGE = _churn_rates(
+    "CASE WHEN d BETWEEN 0 AND 30 THEN '0-30' WHEN d BETWEEN 31 AND 90 THEN '31-90' "
+    "WHEN d BETWEEN 91 AND 180 THEN '91-180' WHEN d BETWEEN 181 AND 365 THEN '181-365' WHEN d >= 366 THEN '366+' END",
+    "age_band",
+).replace(
+    "FROM silver GROUP BY 1",
+    "FROM (SELECT *, date_diff('day', CAST(snapshot_at AS DATE), (SELECT CAST(max(snapshot_at) AS DATE) FROM silver)) AS d "
+    "FROM silver) GROUP BY 1",
+)

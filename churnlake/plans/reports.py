@@ -244,3 +244,8 @@ def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between contract types from one snapshot to the next."""
     return history.contract_moves(history.per_snapshot(subscriber_rows(spark, data_dir)))
+
+
+def silver_state_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current subscribers by days between their snapshot and the newest snapshot."""
+    return analytics.state_age(silver_frame(spark, data_dir))

@@ -42,6 +42,7 @@ CASES = [
     ("quality_gate_report", R.quality_gate_report, X.QUALITY_GATE_REPORT),
     ("snapshot_churn_trend", R.snapshot_churn_trend, X.SNAPSHOT_CHURN_TREND),
     ("subscribers_by_source", R.subscribers_by_source, X.SUBSCRIBERS_BY_SOURCE),
+    ("silver_state_age", R.silver_state_age, X.SILVER_STATE_AGE),
 ]
 
 
