@@ -99,14 +99,6 @@ def table_properties(spark: SparkSession, db: str, table: str) -> dict[str, str]
     return {r["key"]: r["value"] for r in rows}
 
 
-def table_location(spark: SparkSession, db: str, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, table)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    raise KeyError(f"{db}.{table} has no location")
-
-
 def table_exists(spark: SparkSession, db: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{db}.{table}")
 

@@ -117,7 +117,7 @@ def merge_batch(
     cleaned = clean_rows(batch)
     merged = latest_per(current.unionByName(cleaned), ["customerID"])
     state.write_version(merged, silver_root, batch_id)
-    if dashboard_root is None:
+    if dashboard_root is None or state.is_committed(spark, dashboard_root, batch_id):
         return
     touched = cleaned.select("customerID").distinct()
     new_silver = state.read_version(spark, silver_root, batch_id, SILVER_SCHEMA)
