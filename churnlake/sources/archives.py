@@ -57,11 +57,9 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for index, info in enumerate(zf.infolist()):
                         if info.is_dir():
                             continue
-                        text = zf.read(info).decode("utf-8")
-                        pieces = text.split("\n")
-                        if pieces and pieces[-1] == "":
-                            pieces.pop()
-                        for no, line in enumerate(pieces, start=1):
+                        for no, raw in enumerate(zf.open(info), start=1):
+                            line = raw.decode("utf-8")
+                            line = line[:-1] if line.endswith("\n") else line
                             for k, v in (("archive_name", archive), ("member", index), ("file_name", info.filename),
                                          ("line_no", no), ("line", line), ("error", None)):
                                 out[k].append(v)
@@ -95,6 +93,7 @@ def read_zip_extracts(spark: SparkSession, archive_glob: str) -> tuple[DataFrame
     """
     lines = member_lines(spark, archive_glob)
     bad = lines.where(F.col("error").isNotNull()).select("archive_name", "error")
-    good = lines.where(F.col("error").isNull()).drop("error")
+    # An archive that fails part-way is skipped whole, including lines read before the failure.
+    good = lines.where(F.col("error").isNull()).drop("error").join(bad.select("archive_name"), "archive_name", "left_anti")
     rows = extract.accepted_rows(extract.classify_lines(good, keys=KEYS), KEYS)
     return rows.select("archive_name", "file_name", "line_no", *extract.EXTRACT_COLUMNS), bad

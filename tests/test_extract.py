@@ -93,3 +93,20 @@ def test_file_row_reconciliation_matches_brute_force(spark, odd):
         expected.append((fid, declared, ld, acc, rej, None if declared is None else declared == ld + acc))
     got = [tuple(r) for r in landing.file_row_reconciliation(spark, odd).collect()]
     assert normalise(got) == normalise(expected)
+
+
+def test_zip_archives_bad_ones_skipped(spark, scratch):
+    import zipfile
+
+    from churnlake.sources.archives import read_zip_extracts
+
+    # Made-up archives: one valid with a repeated member name, one that is not a zip at all.
+    with zipfile.ZipFile(f"{scratch}/good.zip", "w") as z:
+        z.writestr("crm_a/a.csv", "customerID,tenure,MonthlyCharges\r\n1,2,3.5\r\n2,x,1\n")
+        z.writestr("crm_a/a.csv", "customerID,tenure\n9,9\n")
+    with open(f"{scratch}/bad.zip", "wb") as f:
+        f.write(b"PK\x03\x04 not really a zip")
+    rows, bad = read_zip_extracts(spark, f"{scratch}/*.zip")
+    got = sorted((r["file_name"], r["line_no"], r["customerID"], r["tenure"]) for r in rows.collect())
+    assert got == [("crm_a/a.csv", 2, "1", 2), ("crm_a/a.csv", 2, "9", 9)]
+    assert [r["archive_name"] for r in bad.collect()] == ["bad.zip"]
