@@ -13,7 +13,9 @@
 
 Every stream keeps its progress in a checkpoint folder, and every table it
 maintains is versioned per batch (see ``state``), so a stopped job restarts
-from its checkpoint without reapplying or losing a batch.
+from its checkpoint without reapplying or losing a batch. Versions a run
+wrote are pruned to the newest two as it goes, so state does not grow with
+the number of batches.
 """
 
 from __future__ import annotations
@@ -118,6 +120,7 @@ def merge_batch(
     merged = latest_per(current.unionByName(cleaned), ["customerID"])
     state.write_version(merged, silver_root, batch_id)
     if dashboard_root is None or state.is_committed(spark, dashboard_root, batch_id):
+        state.prune(spark, silver_root)
         return
     touched = cleaned.select("customerID").distinct()
     new_silver = state.read_version(spark, silver_root, batch_id, SILVER_SCHEMA)
@@ -127,6 +130,8 @@ def merge_batch(
         spark, dashboard_root, state.latest_before(spark, dashboard_root, batch_id), DASHBOARD_SCHEMA
     )
     state.write_version(apply_dashboard_delta(prior_dash, old_rows, new_rows), dashboard_root, batch_id)
+    state.prune(spark, silver_root)
+    state.prune(spark, dashboard_root)
 
 
 def raw_stream(spark: SparkSession, raw_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -172,13 +177,18 @@ def start_snapshot_counts(
     counts = snapshot_day_counts(raw_stream(spark, raw_dir, files_per_batch))
     return (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda b, i: state.write_version(b, result_root, i))
+        .foreachBatch(lambda b, i: _write_and_prune(b, result_root, i))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _write_and_prune(batch: DataFrame, root: str, batch_id: int) -> None:
+    state.write_version(batch, root, batch_id)
+    state.prune(batch.sparkSession, root)
+
+
 def start_windowed_counts(
     spark: SparkSession,
     raw_dir: str,

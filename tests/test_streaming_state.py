@@ -57,3 +57,14 @@ def test_committed_versions_only(spark, scratch):
     assert state.committed_batches(spark, root) == [0, 3]
     assert state.latest_before(spark, root, 3) == 0
     assert state.latest_before(spark, root) == 3
+
+
+def test_prune_keeps_newest_and_foreign_versions(spark, scratch):
+    root = os.path.join(scratch, "p")
+    df = spark.createDataFrame([(1,)], "x int")
+    os.makedirs(state.version_path(root, 0))
+    open(os.path.join(state.version_path(root, 0), "_SUCCESS"), "w").close()  # written by an earlier run
+    for b in (1, 2, 3, 4):
+        state.write_version(df, root, b)
+        state.prune(spark, root)
+    assert state.committed_batches(spark, root) == [0, 3, 4]
