@@ -110,3 +110,40 @@ def test_zip_archives_bad_ones_skipped(spark, scratch):
     got = sorted((r["file_name"], r["line_no"], r["customerID"], r["tenure"]) for r in rows.collect())
     assert got == [("crm_a/a.csv", 2, "1", 2), ("crm_a/a.csv", 2, "9", 9)]
     assert [r["archive_name"] for r in bad.collect()] == ["bad.zip"]
+
+
+def test_random_records_round_trip(spark):
+    """Records written by Python's csv module (quotes, doubled quotes, commas) parse back exactly."""
+    import csv
+    import io
+    import random
+
+    rng = random.Random(7)
+    names = ["customerID", "gender", "Contract", "PaymentMethod", "Churn"]
+    alphabet = ['a', 'B', ' ', ',', '"', '""', 'x y', '\t', 'é', '0']
+
+    def value():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+
+    def fmt(fields):
+        buf = io.StringIO()
+        csv.writer(buf, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
+        return buf.getvalue()
+
+    rows, expected = [(1, 1, ",".join(names))], {}
+    for no in range(2, 602):
+        fields = [value() for _ in names]
+        rows.append((1, no, fmt(fields)))
+        expected[no] = [f if f != "" else None for f in fields]
+    parsed = classify_lines(spark.createDataFrame(rows, "file_id long, line_no int, line string")).collect()
+    seen = 0
+    for r in parsed:
+        if r["line_no"] == 1:
+            continue
+        line = rows[r["line_no"] - 1][2]
+        if line == "" or line == rows[0][2]:
+            continue
+        assert r["status"] == "accepted", (line, r["reason"])
+        assert [r[c] for c in names] == expected[r["line_no"]], line
+        seen += 1
+    assert seen > 500
