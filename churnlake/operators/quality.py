@@ -71,8 +71,8 @@ def audit_negative_charges(silver: DataFrame) -> DataFrame:
 
 
 def _classes_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """The fixed list of class labels, with their report order."""
-    return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "class string, _pos int")
+    """The fixed list of class labels, so that empty classes still get a row."""
+    return spark.createDataFrame([(n,) for n in names], "class string")
 
 
 def _classified_report(df: DataFrame, cls: Column, value: Column, names: Sequence[str]) -> DataFrame:
