@@ -396,3 +396,32 @@ SILVER_STATE_AGE = _churn_rates(
     "FROM (SELECT *, date_diff('day', CAST(snapshot_at AS DATE), (SELECT CAST(max(snapshot_at) AS DATE) FROM silver)) AS d "
     "FROM silver) GROUP BY 1",
 )
+
+# Gates of gold under the fail policy, in order, stopping after the first that fails.
+GOLD_STAR = "WITH " + SILVER_CTE + """,
+g AS (
+  SELECT 1 AS ord, 'dim_customer' AS gate, 'dim_customer' AS table_name, count(*) AS rows,
+         count_if(customerID IS NULL) AS null_keys FROM silver
+  UNION ALL SELECT 2, 'dim_contract', 'dim_contract', count(DISTINCT Contract) + max(CASE WHEN Contract IS NULL THEN 1 ELSE 0 END), 0 FROM silver
+  UNION ALL SELECT 3, 'dim_services', 'dim_services', count(DISTINCT InternetService) + max(CASE WHEN InternetService IS NULL THEN 1 ELSE 0 END), 0 FROM silver
+  UNION ALL SELECT 4, 'dim_payment', 'dim_payment', count(DISTINCT PaymentMethod) + max(CASE WHEN PaymentMethod IS NULL THEN 1 ELSE 0 END), 0 FROM silver
+  UNION ALL SELECT 5, 'fact_prejoin', 'fact_churn', count(*),
+         count_if(customerID IS NULL OR Contract IS NULL OR InternetService IS NULL OR PaymentMethod IS NULL) FROM silver
+  UNION ALL SELECT 6, 'fact', 'fact_churn', count(*), 0 FROM silver
+         WHERE customerID IS NOT NULL AND Contract IS NOT NULL AND InternetService IS NOT NULL AND PaymentMethod IS NOT NULL
+),
+p AS (SELECT *, coalesce(rows, 0) > 0 AND null_keys = 0 AS passed FROM g),
+first_fail AS (SELECT coalesce(min(ord), 99) AS f FROM p WHERE NOT passed)
+SELECT gate, table_name, CAST(coalesce(rows, 0) AS BIGINT) AS rows, CAST(null_keys AS BIGINT) AS null_keys, passed
+FROM p, first_fail WHERE ord <= f"""
+
+GOLD_TUPLE_EXPORT = "WITH " + SILVER_CTE + f"""
+SELECT 'dim_customer' AS table_name, count(*) AS rows,
+       'customerid,gender,seniorcitizen,issenior,partner,dependents,phoneservice,multiplelines' AS columns FROM silver
+UNION ALL SELECT 'dim_contract', (SELECT count(*) FROM (SELECT DISTINCT Contract, PaperlessBilling FROM silver)),
+       'contract,paperlessbilling'
+UNION ALL SELECT 'dim_services', (SELECT count(*) FROM (SELECT DISTINCT InternetService, {_ADDONS} FROM silver)),
+       'internetservice,onlinesecurity,onlinebackup,deviceprotection,techsupport,streamingtv,streamingmovies'
+UNION ALL SELECT 'dim_payment', (SELECT count(*) FROM (SELECT DISTINCT PaymentMethod FROM silver)), 'paymentmethod'
+UNION ALL SELECT 'fact_churn', (SELECT count(*) FROM silver),
+       'customerid,contract,internetservice,paymentmethod,tenure,monthlycharges,totalcharges'"""

@@ -183,3 +183,13 @@ def test_each_source_file_lands_in_one_output_file(spark, sf001, scratch):
     )
     assert per_file.count() > 0
     assert per_file.where(F.col("count") != 1).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_gold_star_gates_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(gold.gold_star(spark, data_dir), data_dir, X.GOLD_STAR)
+
+
+def test_tuple_export_report_matches_sql(spark, sf001):
+    assert_same(gold.gold_tuple_export(spark, sf001), sf001, X.GOLD_TUPLE_EXPORT)
