@@ -425,3 +425,6 @@ UNION ALL SELECT 'dim_services', (SELECT count(*) FROM (SELECT DISTINCT Internet
 UNION ALL SELECT 'dim_payment', (SELECT count(*) FROM (SELECT DISTINCT PaymentMethod FROM silver)), 'paymentmethod'
 UNION ALL SELECT 'fact_churn', (SELECT count(*) FROM silver),
        'customerid,contract,internetservice,paymentmethod,tenure,monthlycharges,totalcharges'"""
+
+# Rows loaded per database table equal the rows of the exported directories.
+GOLD_SERVING_EXPORT = "SELECT table_name, rows FROM (" + GOLD_TUPLE_EXPORT + ")"

@@ -193,3 +193,7 @@ def test_gold_star_gates_match_sql(spark, request, folder):
 
 def test_tuple_export_report_matches_sql(spark, sf001):
     assert_same(gold.gold_tuple_export(spark, sf001), sf001, X.GOLD_TUPLE_EXPORT)
+
+
+def test_serving_export_report_matches_sql(spark, sf001):
+    assert_same(gold.gold_serving_export(spark, sf001), sf001, X.GOLD_SERVING_EXPORT)
