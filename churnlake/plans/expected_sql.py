@@ -428,3 +428,73 @@ UNION ALL SELECT 'fact_churn', (SELECT count(*) FROM silver),
 
 # Rows loaded per database table equal the rows of the exported directories.
 GOLD_SERVING_EXPORT = "SELECT table_name, rows FROM (" + GOLD_TUPLE_EXPORT + ")"
+
+EXTRACT_COLUMNS = SUBSCRIBER_COLUMNS + ["region_code"]
+_Q = '"(?:[^"]|"")*"'
+
+
+def _unquoted(f: str) -> str:
+    return (
+        f"CASE WHEN {f} IS NULL THEN NULL WHEN starts_with({f}, '\"') AND length({f}) >= 2 "
+        f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END"
+    )
+
+
+def _value(c: str) -> str:
+    raw = f"CASE WHEN list_position(names, '{c}') > 0 THEN fields[list_position(names, '{c}')] END"
+    return f"nullif({_unquoted(raw)}, '')"
+
+
+# Every extract line classified and parsed: header, empty, header_copy, accepted or rejected with a reason.
+PARSED_LINES_CTE = f"""
+cleaned_lines AS (
+  SELECT file_id, line_no, line,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '')
+              ELSE regexp_replace(line, '\\r$', '') END AS text
+  FROM extract_lines),
+headers AS (
+  SELECT file_id, text AS header,
+         list_transform(regexp_extract_all(text || ',', '({_Q}|[^,]*),', 1),
+                        lambda f: coalesce(nullif({_unquoted('f')}, ''), '')) AS names
+  FROM cleaned_lines WHERE line_no = 1),
+split AS (
+  SELECT l.file_id, l.line_no, l.line, l.text, h.header, h.names,
+         regexp_extract_all(l.text || ',', '({_Q}|[^,]*),', 1) AS fields
+  FROM cleaned_lines l LEFT JOIN headers h ON l.file_id = h.file_id),
+vals AS (
+  SELECT *, {", ".join(f"{_value(c)} AS v_{c}" for c in EXTRACT_COLUMNS)},
+         len(list_filter(fields, lambda f: starts_with(f, '"') AND NOT regexp_full_match(f, '{_Q}'))) > 0 AS bad_quote
+  FROM split),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(v_SeniorCitizen, '-?[0-9]+') THEN TRY_CAST(v_SeniorCitizen AS INTEGER) END AS t_SeniorCitizen,
+    CASE WHEN regexp_full_match(v_tenure, '-?[0-9]+') THEN TRY_CAST(v_tenure AS INTEGER) END AS t_tenure,
+    CASE WHEN regexp_full_match(v_MonthlyCharges, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(v_MonthlyCharges AS DOUBLE)
+         WHEN lower(v_MonthlyCharges) = 'nan' THEN CAST('NaN' AS DOUBLE) END AS t_MonthlyCharges
+  FROM vals),
+classified AS (
+  SELECT *,
+    CASE WHEN bad_quote THEN 'unclosed_quote'
+         WHEN header IS NULL OR len(fields) <> len(names) THEN 'field_count'
+         WHEN (v_SeniorCitizen IS NOT NULL AND t_SeniorCitizen IS NULL) OR (v_tenure IS NOT NULL AND t_tenure IS NULL)
+              OR (v_MonthlyCharges IS NOT NULL AND t_MonthlyCharges IS NULL) THEN 'bad_number' END AS why,
+    CASE WHEN line_no = 1 THEN 'header' WHEN text = '' THEN 'empty' WHEN text = header THEN 'header_copy' END AS kind
+  FROM typed),
+parsed AS (
+  SELECT *, coalesce(kind, CASE WHEN why IS NULL THEN 'accepted' ELSE 'rejected' END) AS status FROM classified)"""
+
+TYPED_OUTPUT = ", ".join(
+    f"t_{c} AS {c}" if c in ("SeniorCitizen", "tenure", "MonthlyCharges") else f"v_{c} AS {c}" for c in EXTRACT_COLUMNS
+)
+
+EXTRACT_CSV_SCAN = "WITH " + PARSED_LINES_CTE + f"\nSELECT file_id, line_no, {TYPED_OUTPUT} FROM parsed WHERE status = 'accepted'"
+
+MALFORMED_LINE_QUARANTINE = "WITH " + PARSED_LINES_CTE + "\nSELECT file_id, line_no, line, why AS reason FROM parsed WHERE status = 'rejected'"
+
+FILE_ROW_RECONCILIATION = "WITH " + PARSED_LINES_CTE + """,
+loaded AS (SELECT file_id, count(*) AS n FROM subscriber_rows GROUP BY 1),
+counts AS (SELECT file_id, count_if(status = 'accepted') AS a, count_if(status = 'rejected') AS r FROM parsed GROUP BY 1)
+SELECT f.file_id, f.declared_rows, coalesce(loaded.n, 0) AS loaded_rows, coalesce(counts.a, 0) AS accepted_lines,
+       coalesce(counts.r, 0) AS rejected_lines,
+       f.declared_rows = coalesce(loaded.n, 0) + coalesce(counts.a, 0) AS matched
+FROM landing_files f LEFT JOIN loaded USING (file_id) LEFT JOIN counts USING (file_id)"""

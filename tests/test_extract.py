@@ -147,3 +147,14 @@ def test_random_records_round_trip(spark):
         assert [r[c] for c in names] == expected[r["line_no"]], line
         seen += 1
     assert seen > 500
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_parser_matches_sql(spark, request, folder):
+    from churnlake.plans import expected_sql as X
+    from helpers import assert_same
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same(landing.extract_csv_scan(spark, data_dir), data_dir, X.EXTRACT_CSV_SCAN)
+    assert_same(landing.malformed_line_quarantine(spark, data_dir), data_dir, X.MALFORMED_LINE_QUARANTINE)
+    assert_same(landing.file_row_reconciliation(spark, data_dir), data_dir, X.FILE_ROW_RECONCILIATION)
