@@ -33,6 +33,11 @@ _SILVER_ORDER = "snapshot_at DESC NULLS LAST, loaded_at DESC NULLS LAST, " + ",
     f"{c} ASC NULLS LAST" for c in RAW_COLUMNS + ["IsSenior"]
 )
 
+def cleaned_cte(source: str = "subscriber_rows") -> str:
+    """Rows of ``source`` after the silver row rules, duplicates kept."""
+    return CLEANED_CTE.replace("FROM subscriber_rows),", f"FROM {source}),", 1)
+
+
 # Rows after the silver row rules (trim, parse, drop incomplete, drop negative tenure), duplicates kept.
 CLEANED_CTE = f"""
 parsed AS (SELECT {_parsed_select()} FROM subscriber_rows),
@@ -498,3 +503,30 @@ SELECT f.file_id, f.declared_rows, coalesce(loaded.n, 0) AS loaded_rows, coalesc
        coalesce(counts.r, 0) AS rejected_lines,
        f.declared_rows = coalesce(loaded.n, 0) + coalesce(counts.a, 0) AS matched
 FROM landing_files f LEFT JOIN loaded USING (file_id) LEFT JOIN counts USING (file_id)"""
+
+
+# The raw table after loading awaiting files: new rows carry a load time later than every earlier load.
+_RAW_COLS = ", ".join(RAW_COLUMNS)
+BRONZE_CTE = PARSED_LINES_CTE.replace("\nparsed AS (", "\nparsed_lines AS (") + f""",
+pending AS (SELECT DISTINCT file_id FROM extract_lines WHERE file_id NOT IN (SELECT DISTINCT file_id FROM subscriber_rows)),
+new_rows AS (
+  SELECT {", ".join(SUBSCRIBER_COLUMNS)}, p.file_id, f.snapshot_at, TIMESTAMP '9999-12-31 00:00:00' AS loaded_at
+  FROM (SELECT file_id, line_no, {TYPED_OUTPUT} FROM parsed_lines WHERE status = 'accepted') p
+  LEFT JOIN landing_files f ON f.file_id = p.file_id
+  WHERE p.file_id IN (SELECT file_id FROM pending)),
+bronze AS (SELECT {_RAW_COLS} FROM subscriber_rows UNION ALL SELECT {_RAW_COLS} FROM new_rows)"""
+
+# A full refresh under the fail policy: raw, silver, then gold gates up to the first failure.
+MEDALLION_REFRESH = "WITH " + BRONZE_CTE + "," + cleaned_cte("bronze") + f""",
+silver AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY {_SILVER_ORDER}) AS rn FROM cleaned
+  ) WHERE rn = 1),
+g AS (""" + GOLD_STAR.split("g AS (", 1)[1].split("SELECT gate, table_name", 1)[0] + """
+SELECT stage, table_name, rows, passed FROM (
+  SELECT 1 AS ord, 'raw' AS stage, 'bronze.subscriber_rows' AS table_name, (SELECT count(*) FROM bronze) AS rows,
+         (SELECT count(*) FROM bronze) > 0 AS passed
+  UNION ALL SELECT 2, 'silver', 'silver.subscribers', (SELECT count(*) FROM silver), (SELECT count(*) FROM silver) > 0
+  UNION ALL SELECT 2 + ord, 'gold', 'gold.' || table_name, CAST(coalesce(rows, 0) AS BIGINT), passed
+  FROM p, first_fail WHERE ord <= f AND (gate <> 'fact_prejoin' OR NOT passed)
+) ORDER BY ord"""

@@ -197,3 +197,9 @@ def test_tuple_export_report_matches_sql(spark, sf001):
 
 def test_serving_export_report_matches_sql(spark, sf001):
     assert_same(gold.gold_serving_export(spark, sf001), sf001, X.GOLD_SERVING_EXPORT)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_medallion_report_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(medallion.medallion_refresh(spark, data_dir), data_dir, X.MEDALLION_REFRESH)
