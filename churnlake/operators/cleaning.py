@@ -45,11 +45,8 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     IsSenior (true only when SeniorCitizen is 1). Columns come out in the
     silver order; columns outside the subscriber model are not carried.
     """
-    cleaned = raw.select(*RAW_COLUMNS).withColumns(
-        {
-            **{c: trim_spaces(c) for c in TRIMMED_COLUMNS},
-            "TotalCharges": parse_decimal("TotalCharges"),
-        }
+    cleaned = trim_columns(raw.select(*RAW_COLUMNS), TRIMMED_COLUMNS).withColumn(
+        "TotalCharges", parse_decimal("TotalCharges")
     )
     cleaned = drop_missing(cleaned, REQUIRED_COLUMNS).where(F.col("tenure") >= 0)
     return cleaned.withColumn("IsSenior", F.col("SeniorCitizen").eqNullSafe(1))

@@ -68,16 +68,6 @@ def fact_projection(silver: DataFrame) -> DataFrame:
     return silver.select(*FACT_COLUMNS)
 
 
-def key_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    """The four key-grain dimensions, by name."""
-    return {
-        "customer": dim_customer(silver),
-        "contract": dim_contract(silver),
-        "services": dim_services(silver),
-        "payment": dim_payment(silver),
-    }
-
-
 def fk_semi_join(fact: DataFrame, dim: DataFrame | None, key: str) -> DataFrame:
     """Fact rows whose key equals some key of the dimension; null never matches.
 

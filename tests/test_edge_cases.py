@@ -104,3 +104,19 @@ def test_silver_is_idempotent(spark, sf001):
     once = cleaning.silver_rows(raw)
     twice = cleaning.silver_rows(once.drop("IsSenior").withColumn("TotalCharges", F.col("TotalCharges").cast("string")))
     assert normalise([tuple(r) for r in once.collect()]) == normalise([tuple(r) for r in twice.collect()])
+
+
+def test_csv_read_and_overwrite_round_trip(spark, scratch):
+    from churnlake.plans.publish import overwrite
+    from churnlake.sources.csv_files import read_csv
+
+    # Made-up rows written as CSV, read back with inference and with a declared schema.
+    df = spark.createDataFrame([("0001-AAAAA", 3, 20.5), ("0002-BBBBB", 0, 19.0)], "customerID string, tenure int, MonthlyCharges double")
+    df.write.mode("overwrite").option("header", True).csv(f"{scratch}/csv")
+    inferred = read_csv(spark, f"{scratch}/csv")
+    assert dict(inferred.dtypes) == {"customerID": "string", "tenure": "int", "MonthlyCharges": "double"}
+    declared = read_csv(spark, f"{scratch}/csv", "customerID string, tenure string, MonthlyCharges string")
+    assert sorted(r["tenure"] for r in declared.collect()) == ["0", "3"]
+    overwrite(inferred, f"{scratch}/pq")
+    overwrite(inferred.limit(1), f"{scratch}/pq")
+    assert spark.read.parquet(f"{scratch}/pq").count() == 1
