@@ -161,13 +161,18 @@ def ingest_extracts(
     root = raw_root(warehouse)
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     todo = files_to_load(spark, warehouse, lines, base)
-    n_todo = todo.count()
-    if n_todo == 0:
+    listed = [r[0] for r in todo.limit(LISTED_CANDIDATES_MAX + 1).collect()]
+    if not listed:
         return LoadResult(load_id, 0, 0, 0)
-    wanted = F.broadcast(todo) if n_todo <= FILES_BROADCAST_MAX else todo
-    awaiting = lines.join(wanted, "file_id", "left_semi")
+    if len(listed) <= LISTED_CANDIDATES_MAX:
+        # A bounded id list: filter the line scan directly and evaluate the set once.
+        n_todo = len(listed)
+        awaiting = lines.where(F.col("file_id").isin(listed))
+    else:
+        n_todo = todo.count()
+        awaiting = lines.join(F.broadcast(todo) if n_todo <= FILES_BROADCAST_MAX else todo, "file_id", "left_semi")
     staged_path = f"{stage_root or root + '/_staging'}/{load_id}"
-    extract.classify_lines(awaiting).write.mode("errorifexists").parquet(staged_path)
+    extract.classify_lines(awaiting, files_at_most=n_todo).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     counts = staged.groupBy("file_id").agg(

@@ -100,15 +100,22 @@ def classify_lines(
     lines: DataFrame,
     max_broadcast_files: int = HEADER_BROADCAST_MAX_FILES,
     keys: Sequence[str] = ("file_id",),
+    files_at_most: int | None = None,
 ) -> DataFrame:
     """Every line with its class, reason and parsed, typed subscriber values.
 
     ``keys`` name the columns that identify a file. Output columns: the
     keys, line_no, line, status, reason, then the 22 extract columns typed
-    as in the raw table (null unless accepted).
+    as in the raw table (null unless accepted). A caller that knows an upper
+    bound on the number of files (``files_at_most``) spares the counting job
+    that otherwise decides whether headers are broadcast.
     """
     keys = list(keys)
-    headers = _broadcast_if_few(header_table(lines, keys), max_broadcast_files)
+    headers = header_table(lines, keys)
+    if files_at_most is not None and files_at_most <= max_broadcast_files:
+        headers = F.broadcast(headers)
+    else:
+        headers = _broadcast_if_few(headers, max_broadcast_files)
     body = spread(lines).select(*keys, "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
     joined = body.join(headers, keys, "left")
     joined = joined.withColumn("_fields", split_fields(F.col("_text")))
