@@ -6,15 +6,15 @@ Loading is per file and exactly once:
   and no entry in the load registry. A rerun, or a restart after a crash,
   recomputes this set from what is stored, so it never loads a file twice.
 * Every line of those files is parsed once and the result staged; the
-  counts, the quarantine and the append all read the staged copy.
-* Accepted rows are appended repartitioned by file_id, so all rows of one
-  source file are written by one task into one output file. The commit
-  protocol publishes output files whole, so a job that stops part-way
-  leaves each source file entirely present or entirely absent.
-* Rejected lines go to a quarantine with their reason; a retry writes the
-  same rows again, and the quarantine reader keeps each (file_id, line_no)
-  once. The registry then records every file handled, including files
-  whose lines were all rejected.
+  counts, the quarantine and the rows all read the staged copy.
+* Accepted rows are written, in parallel and in any layout, into a folder
+  of their own, ``load_id=<id>``. Rejected lines go to a quarantine with
+  their reason.
+* The registry, written last, records every file of the load (including
+  files whose lines were all rejected) and is the commit: the raw table
+  reads only load folders whose load_id the registry holds. A job stopped
+  before that point leaves an invisible folder, and the rerun loads those
+  files again; the quarantine reader keeps each (file_id, line_no) once.
 
 Rows loaded before the warehouse existed stay where they are: the published
 raw table is a view over that folder and the warehouse's own loads, so no
@@ -32,6 +32,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlake.operators.quality import GateFailed
 from churnlake.plans.publish import ensure_database, qualified, quote_ident
@@ -47,6 +48,8 @@ BRONZE_DB = "bronze"
 RAW_TABLE = "subscriber_rows"
 
 REGISTRY_SCHEMA = "file_id bigint, load_id string, accepted bigint, rejected bigint, loaded_at timestamp_ntz"
+# Load folders are named load_id=<id>, so reading the loads root yields that partition column.
+LOADS_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
 QUARANTINE_SCHEMA = "file_id bigint, line_no int, line string, reason string, load_id string, quarantined_at timestamp_ntz"
 
 # At most this many files to load are broadcast to the line scan; beyond, a shuffle join.
@@ -92,7 +95,9 @@ def raw_table(spark: SparkSession, warehouse: str, base: DataFrame | None = None
     are appended to the warehouse's own folder, read by path so a fresh
     session sees them too.
     """
-    loads = _read_or_empty(spark, raw_root(warehouse), BRONZE_SCHEMA)
+    committed = load_registry(spark, warehouse).select("load_id").distinct()
+    loads = _read_or_empty(spark, raw_root(warehouse), LOADS_SCHEMA)
+    loads = loads.join(committed, "load_id", "left_semi").select(*BRONZE_SCHEMA.fieldNames())
     return loads if base is None else as_bronze(base).unionByName(loads)
 
 
@@ -106,14 +111,8 @@ def quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     return q.select("file_id", "line_no", "line", "reason").dropDuplicates(["file_id", "line_no"])
 
 
-def _append_whole_files(rows: DataFrame, path: str) -> None:
-    """Append rows so that every file_id is written by a single task into one file."""
-    (
-        rows.repartition("file_id")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .parquet(path)
-    )
+def load_path(warehouse: str, load_id: str) -> str:
+    return f"{raw_root(warehouse)}/load_id={load_id}"
 
 
 # Up to this many candidate files are checked by a pushed-down id filter.
@@ -124,9 +123,9 @@ def files_to_load(spark: SparkSession, warehouse: str, lines: DataFrame, base: D
     """file_ids with lines that are neither in the raw table nor in the registry.
 
     A small candidate set (a micro-batch, a daily delivery) is checked with
-    an ``isin`` filter that reaches the Parquet scans; since every source
-    file is stored whole in one output file, row-group statistics skip
-    nearly all of the raw table. A large candidate set is anti-joined.
+    an ``isin`` filter that reaches the Parquet scans, where row-group
+    statistics on file_id skip most of the raw table. A large candidate set
+    is anti-joined.
     """
     with_lines = lines.select("file_id").distinct()
     candidates = [r[0] for r in with_lines.limit(LISTED_CANDIDATES_MAX + 1).collect()]
@@ -202,7 +201,7 @@ def ingest_extracts(
         .select(*BRONZE_SCHEMA.fieldNames())
         .to(BRONZE_SCHEMA)
     )
-    _append_whole_files(new_rows, root)
+    new_rows.write.mode("overwrite").parquet(load_path(warehouse, load_id))
     (
         counts.withColumn("load_id", F.lit(load_id))
         .withColumn("loaded_at", stamp)
@@ -218,14 +217,19 @@ def ingest_extracts(
 def publish_raw(spark: SparkSession, warehouse: str, base_path: str | None = None) -> None:
     """Publish bronze.subscriber_rows: earlier raw rows where they lie, plus this warehouse's loads.
 
-    The catalog entry is a view over both folders, so readers by name see
-    every raw row while nothing is copied.
+    The catalog entry is a view over both folders, limited to committed
+    loads, so readers by name see every raw row while nothing is copied.
     """
     ensure_database(spark, BRONZE_DB, f"{warehouse}/{BRONZE_DB}")
     loads = raw_root(warehouse)
     if not any(not name.startswith(("_", ".")) for name in _names(spark, loads)):
-        spark.createDataFrame([], BRONZE_SCHEMA).write.mode("append").parquet(loads)
-    parts = [f"SELECT * FROM parquet.{quote_ident(loads)}"]
+        # A placeholder load that no registry entry names gives the folder a schema.
+        spark.createDataFrame([], BRONZE_SCHEMA).write.mode("overwrite").parquet(load_path(warehouse, "none"))
+    if "_loads" not in _names(spark, loads):
+        spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("append").parquet(f"{loads}/_loads")
+    committed = f"SELECT load_id FROM parquet.{quote_ident(loads + '/_loads')}"
+    columns = ", ".join(quote_ident(c) for c in BRONZE_SCHEMA.fieldNames())
+    parts = [f"SELECT {columns} FROM parquet.{quote_ident(loads)} WHERE load_id IN ({committed})"]
     if base_path:
         cols = ", ".join(quote_ident(c) for c in RAW_COLUMNS)
         parts.insert(0, f"SELECT {cols}, CAST(NULL AS STRING) AS region_code FROM parquet.{quote_ident(base_path)}")

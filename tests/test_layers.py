@@ -53,17 +53,20 @@ def test_bronze_loads_each_file_once(spark, sf001, scratch):
 
 
 def test_bronze_restart_after_lost_registry(spark, sf001, scratch):
-    """A stop after the rows were appended but before the registry write loses nothing and repeats nothing."""
+    """A stop after the rows were written but before the registry commit loses nothing and repeats nothing."""
     wh = os.path.join(scratch, "wh")
-    bronze.load_raw(spark, sf001, wh)
+    first = bronze.load_raw(spark, sf001, wh)
     n = bronze.raw_table(spark, wh).count()
     registry = bronze.raw_root(wh) + "/_loads"
     for f in os.listdir(registry):
         os.remove(os.path.join(registry, f))
     os.rmdir(registry)
+    assert bronze.raw_table(spark, wh).count() == 0  # the uncommitted load is invisible
     again = bronze.ingest_extracts(spark, wh, extract_lines(spark, sf001), landing_files(spark, sf001))
-    assert again.files == 0
+    assert again.files == first.files
     assert bronze.raw_table(spark, wh).count() == n
+    third = bronze.ingest_extracts(spark, wh, extract_lines(spark, sf001), landing_files(spark, sf001))
+    assert third.files == 0 and bronze.raw_table(spark, wh).count() == n
 
 
 def test_bronze_fails_when_nothing_accepted(spark, scratch):
@@ -168,23 +171,6 @@ def test_published_listing_matches_declared_schemas(spark, sf001):
     assert listing.count() == 25 + 25 + 8 + 2 + 7 + 1 + 7
 
 
-def test_each_source_file_lands_in_one_output_file(spark, sf001, scratch):
-    """A stop during the job commit can only leave whole source files behind."""
-    from pyspark.sql import functions as F
-
-    wh = os.path.join(scratch, "wh")
-    bronze.load_raw(spark, sf001, wh)
-    per_file = (
-        spark.read.parquet(bronze.raw_root(wh))
-        .select("file_id", F.input_file_name().alias("f"))
-        .distinct()
-        .groupBy("file_id")
-        .count()
-    )
-    assert per_file.count() > 0
-    assert per_file.where(F.col("count") != 1).count() == 0
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_gold_star_gates_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
