@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.text import missing, parse_decimal, trim_spaces
+from churnlake.functions.text import epoch_micros, missing, parse_decimal, trim_spaces
 from churnlake.schema import RAW_COLUMNS, REQUIRED_COLUMNS, TRIMMED_COLUMNS
 
 SILVER_COLUMNS = RAW_COLUMNS + ["IsSenior"]
@@ -84,3 +84,26 @@ def silver_rows(raw: DataFrame) -> DataFrame:
 def latest_per(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One survivor per key group of already cleaned rows (silver order)."""
     return keep_first(cleaned, keys, survivor_order(SILVER_COLUMNS))
+
+
+def survivor_key(columns: Sequence[str]) -> Column:
+    """A struct whose minimum over a key's rows is that key's survivor.
+
+    It orders like ``survivor_order``: present snapshot before null, latest
+    snapshot first (negated time), the same for the load time, then every
+    column ascending with nulls last (a null flag before each value). Its
+    ``k<i>.v`` fields carry the row, so ``min`` returns the whole survivor
+    and can be combined map-side and kept in streaming state.
+    """
+    return F.struct(
+        F.col("snapshot_at").isNull().alias("s0"),
+        (-epoch_micros("snapshot_at")).alias("s1"),
+        F.col("loaded_at").isNull().alias("l0"),
+        (-epoch_micros("loaded_at")).alias("l1"),
+        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}") for i, c in enumerate(columns)],
+    )
+
+
+def from_survivor_key(best: Column, columns: Sequence[str]) -> list[Column]:
+    """The row carried by a ``survivor_key`` struct, as named columns."""
+    return [best.getField(f"k{i}").getField("v").alias(c) for i, c in enumerate(columns)]

@@ -4,9 +4,11 @@
   stream (one row per file via the ``binaryFile`` source), splits each file
   into numbered lines and loads them with the batch loader, which skips any
   file already loaded; a replayed micro-batch therefore loads nothing twice.
-* ``start_silver_upsert`` reads raw rows as a stream and merges each batch
-  into silver, optionally keeping a churn dashboard per contract current by
-  withdrawing the old contribution of every subscriber whose state changed.
+* ``start_silver_state`` keeps silver in the stream's state store, touching
+  only the subscribers of each batch, and writes the changed ones per batch.
+* ``start_silver_upsert`` merges each batch into a versioned silver table,
+  optionally keeping a churn dashboard per contract current by withdrawing
+  the old contribution of every subscriber whose state changed.
 * ``start_snapshot_counts`` keeps running counts per snapshot day.
 * ``start_windowed_counts`` counts rows per snapshot day with an event-time
   watermark, dropping rows that arrive after their window was closed.
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.functions.text import churn_label, epoch_micros, trim_spaces
-from churnlake.operators.cleaning import clean_rows, latest_per
+from churnlake.operators.cleaning import SILVER_COLUMNS, clean_rows, from_survivor_key, latest_per, survivor_key
 from churnlake.plans import bronze
 from churnlake.plans.silver import SILVER_SCHEMA
 from churnlake.schema import RAW_SCHEMA
@@ -157,6 +159,41 @@ def start_silver_upsert(
     )
 
 
+def start_silver_state(
+    spark: SparkSession, raw_dir: str, checkpoint: str, changes_root: str, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Keep silver in the stream's state store: one survivor per subscriber.
+
+    A streaming aggregation takes, per customerID, the minimum of the
+    survivor key; partial aggregation combines rows map-side, so a heavy id
+    sends one row per partition, and each micro-batch touches only the
+    subscribers it holds. Subscribers whose state was updated are written
+    per batch as a change feed; the full silver is read from the state
+    (``silver_from_state``). At scale, a RocksDB state store provider keeps
+    the state off the heap.
+    """
+    cleaned = clean_rows(raw_stream(spark, raw_dir, files_per_batch))
+    best = cleaned.groupBy("customerID").agg(F.min(survivor_key(SILVER_COLUMNS)).alias("best"))
+    changed = best.select(*from_survivor_key(F.col("best"), SILVER_COLUMNS))
+    return (
+        changed.writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: state.write_version(b, changes_root, i))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def silver_from_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """Silver as held in the state of ``start_silver_state`` (latest, or as of ``batch_id``)."""
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    held = reader.load(checkpoint)
+    buffer = held.schema["value"].dataType.fields[0].name
+    return held.select(*from_survivor_key(F.col("value").getField(buffer), SILVER_COLUMNS)).to(SILVER_SCHEMA)
+
+
 def snapshot_day_counts(rows: DataFrame) -> DataFrame:
     """Rows, churn labels and null ids per calendar day of snapshot_at."""
     return rows.groupBy(F.to_date("snapshot_at").alias("snapshot_day")).agg(

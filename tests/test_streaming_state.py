@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlake.plans import expected_sql as X
@@ -68,3 +69,37 @@ def test_prune_keeps_newest_and_foreign_versions(spark, scratch):
         state.write_version(df, root, b)
         state.prune(spark, root)
     assert state.committed_batches(spark, root) == [0, 3, 4]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_survivor_key_minimum_equals_ranked_survivor(spark, request, folder):
+    from churnlake.operators.cleaning import SILVER_COLUMNS, clean_rows, from_survivor_key, survivor_key
+
+    data_dir = request.getfixturevalue(folder)
+    cleaned = clean_rows(subscriber_rows(spark, data_dir))
+    best = cleaned.groupBy("customerID").agg(F.min(survivor_key(SILVER_COLUMNS)).alias("b"))
+    assert_same(best.select(*from_survivor_key(F.col("b"), SILVER_COLUMNS)), data_dir, X.SILVER_CLEAN)
+
+
+def test_state_store_silver_and_change_feed(spark, sf001, scratch):
+    raw_dir = os.path.join(scratch, "raw")
+    (
+        subscriber_rows(spark, sf001).repartitionByRange(5, "loaded_at").sortWithinPartitions("loaded_at")
+        .write.parquet(raw_dir)
+    )
+    ckpt, changes = os.path.join(scratch, "ckpt"), os.path.join(scratch, "changes")
+    query = jobs.start_silver_state(spark, raw_dir, ckpt, changes, files_per_batch=2)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert_same(jobs.silver_from_state(spark, ckpt), sf001, X.SILVER_CLEAN)
+    # Replaying the change feed in batch order, last change per subscriber wins, gives silver too.
+    batches = state.committed_batches(spark, changes)
+    assert len(batches) >= 2
+    feed = None
+    for b in batches:
+        part = spark.read.parquet(state.version_path(changes, b)).withColumn("_b", F.lit(b))
+        feed = part if feed is None else feed.unionByName(part)
+    from pyspark.sql import Window
+
+    latest = feed.withColumn("_r", F.row_number().over(Window.partitionBy("customerID").orderBy(F.col("_b").desc())))
+    assert_same(latest.where("_r = 1").drop("_r", "_b"), sf001, X.SILVER_CLEAN)
