@@ -120,3 +120,12 @@ def test_csv_read_and_overwrite_round_trip(spark, scratch):
     overwrite(inferred, f"{scratch}/pq")
     overwrite(inferred.limit(1), f"{scratch}/pq")
     assert spark.read.parquet(f"{scratch}/pq").count() == 1
+
+
+def test_export_strips_column_names(spark):
+    from churnlake.sources.jdbc import strip_column_names
+
+    df = spark.createDataFrame([("One year", 1)], "` Contract ` string, `rows\t` int")
+    assert strip_column_names(df).columns == ["Contract", "rows"]
+    with pytest.raises(ValueError):
+        strip_column_names(spark.createDataFrame([(1, 2)], "`a ` int, ` a` int"))
