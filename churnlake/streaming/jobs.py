@@ -5,7 +5,9 @@
   into numbered lines and loads them with the batch loader, which skips any
   file already loaded; a replayed micro-batch therefore loads nothing twice.
 * ``start_silver_state`` keeps silver in the stream's state store, touching
-  only the subscribers of each batch, and writes the changed ones per batch.
+  only the subscribers of each batch, and writes the changed ones per batch;
+  ``start_dashboard_state`` keeps the churn dashboard per contract on top of
+  the same state, withdrawing each changed subscriber's old contribution.
 * ``start_silver_upsert`` merges each batch into a versioned silver table,
   optionally keeping a churn dashboard per contract current by withdrawing
   the old contribution of every subscriber whose state changed.
@@ -184,6 +186,46 @@ def start_silver_state(
     )
 
 
+def start_dashboard_state(
+    spark: SparkSession, raw_dir: str, checkpoint: str, dashboard_root: str, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Churn per contract kept current from the raw stream, subscribers counted under their current state.
+
+    Silver lives in the stream's state store (as in ``start_silver_state``).
+    Each micro-batch receives the new survivors of its subscribers; their
+    previous survivors are read from the state committed by the batch
+    before, their contributions are withdrawn and the new ones added to the
+    small dashboard table, versioned per batch.
+    """
+    cleaned = clean_rows(raw_stream(spark, raw_dir, files_per_batch))
+    best = cleaned.groupBy("customerID").agg(F.min(survivor_key(SILVER_COLUMNS)).alias("best"))
+    changed = best.select(*from_survivor_key(F.col("best"), SILVER_COLUMNS))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if state.is_committed(spark, dashboard_root, batch_id):
+            return
+        prior = state.read_version(
+            spark, dashboard_root, state.latest_before(spark, dashboard_root, batch_id), DASHBOARD_SCHEMA
+        )
+        new_rows = batch.select(*SILVER_COLUMNS)
+        if batch_id == 0:
+            old_rows = spark.createDataFrame([], SILVER_SCHEMA)
+        else:
+            old_rows = silver_from_state(spark, checkpoint, batch_id - 1).join(
+                new_rows.select("customerID"), "customerID", "left_semi"
+            )
+        state.write_version(apply_dashboard_delta(prior, old_rows, new_rows), dashboard_root, batch_id)
+        state.prune(spark, dashboard_root)
+
+    return (
+        changed.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def silver_from_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """Silver as held in the state of ``start_silver_state`` (latest, or as of ``batch_id``)."""
     reader = spark.read.format("statestore")
