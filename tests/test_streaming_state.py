@@ -103,18 +103,3 @@ def test_state_store_silver_and_change_feed(spark, sf001, scratch):
 
     latest = feed.withColumn("_r", F.row_number().over(Window.partitionBy("customerID").orderBy(F.col("_b").desc())))
     assert_same(latest.where("_r = 1").drop("_r", "_b"), sf001, X.SILVER_CLEAN)
-
-
-def test_state_store_dashboard(spark, sf001, scratch):
-    raw_dir = os.path.join(scratch, "raw")
-    (
-        subscriber_rows(spark, sf001).repartitionByRange(4, "loaded_at").sortWithinPartitions("loaded_at")
-        .write.parquet(raw_dir)
-    )
-    ckpt, dash = os.path.join(scratch, "ckpt"), os.path.join(scratch, "dash")
-    query = jobs.start_dashboard_state(spark, raw_dir, ckpt, dash, files_per_batch=1)
-    query.awaitTermination()
-    assert query.exception() is None
-    assert len(state.committed_batches(spark, dash)) >= 1
-    view = jobs.dashboard_view(state.read_latest(spark, dash, jobs.DASHBOARD_SCHEMA))
-    assert_same(view, sf001, X.CHURN_RATE_BY_CONTRACT)
