@@ -180,3 +180,9 @@ def rejected_lines(classified: DataFrame, keys: Sequence[str] = ("file_id",)) ->
 
 def extract_csv_scan(lines: DataFrame) -> DataFrame:
     return accepted_rows(classify_lines(lines))
+
+
+def scan_extracts(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed rows, rejected lines with reasons) from a single classification of the lines."""
+    classified = classify_lines(lines, keys=keys)
+    return accepted_rows(classified, keys), rejected_lines(classified, keys)

@@ -158,3 +158,12 @@ def test_parser_matches_sql(spark, request, folder):
     assert_same(landing.extract_csv_scan(spark, data_dir), data_dir, X.EXTRACT_CSV_SCAN)
     assert_same(landing.malformed_line_quarantine(spark, data_dir), data_dir, X.MALFORMED_LINE_QUARANTINE)
     assert_same(landing.file_row_reconciliation(spark, data_dir), data_dir, X.FILE_ROW_RECONCILIATION)
+
+
+def test_scan_returns_rows_and_rejects(spark, sf001):
+    from churnlake.sources.extract import scan_extracts
+
+    lines = spark.read.parquet(f"{sf001}/extract_lines.parquet")
+    rows, rejects = scan_extracts(lines)
+    assert rows.count() == landing.extract_csv_scan(spark, sf001).count()
+    assert rejects.columns == ["file_id", "line_no", "line", "reason"] and rejects.count() > 0
