@@ -39,7 +39,7 @@ from churnlake.plans.publish import ensure_database, qualified, quote_ident
 from churnlake.schema import BRONZE_SCHEMA, RAW_COLUMNS
 from churnlake.session import new_work_dir
 from churnlake.sources import extract
-from churnlake.sources.files import filesystem
+from churnlake.sources.files import filesystem, remove_own
 from churnlake.sources.tables import extract_lines, landing_files, subscriber_rows, table_path
 
 log = logging.getLogger(__name__)
@@ -181,6 +181,7 @@ def ingest_extracts(
     totals = counts.agg(F.sum("accepted").alias("a"), F.sum("rejected").alias("r")).first()
     accepted, rejected = int(totals["a"] or 0), int(totals["r"] or 0)
     if accepted == 0 and require_accepted:
+        remove_own(spark, staged_path)
         raise GateFailed(
             f"no line of the {n_todo} awaiting files was accepted; nothing loaded",
             [("raw", RAW_TABLE, 0, rejected, False)],
@@ -208,6 +209,7 @@ def ingest_extracts(
         .select("file_id", "load_id", "accepted", "rejected", "loaded_at")
         .write.mode("append").parquet(f"{root}/_loads")
     )
+    remove_own(spark, staged_path)
     if require_accepted and raw_table(spark, warehouse, base).isEmpty():
         raise GateFailed("raw table is empty after loading", [("raw", RAW_TABLE, 0, 0, False)])
     log.info("loaded %d files: %d rows accepted, %d lines rejected", n_todo, accepted, rejected)

@@ -31,6 +31,7 @@ from churnlake.plans.publish import ensure_database, register, stage, table_prop
 from churnlake.plans.silver import SILVER_SCHEMA, publish_silver
 from churnlake.schema import ADDON_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
 from churnlake.session import new_work_dir
+from churnlake.sources.files import remove_own
 from churnlake.sources.jdbc import export_tables
 from churnlake.sources.tables import subscriber_rows
 
@@ -123,7 +124,8 @@ def build_and_publish_gold(spark: SparkSession, silver: DataFrame, warehouse: st
 
     Gates run in order (the dimensions, then the fact before and after key
     validation under ``fail``) and stop at the first failure, in which case
-    no gold table is replaced. Returns the gates evaluated.
+    no gold table is replaced and the versions staged by this call are
+    removed. Returns the gates evaluated.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
@@ -132,19 +134,24 @@ def build_and_publish_gold(spark: SparkSession, silver: DataFrame, warehouse: st
     strict = policy == "fail"
     gates: list[Gate] = []
     staged: dict[str, str] = {}
+    def abandon() -> list[Gate]:
+        for path in staged.values():
+            remove_own(spark, path)
+        return gates
+
     for name, df in dimensions(silver, policy).items():
         path = stage(df, f"{root}/{name}", GOLD_SCHEMAS[name])
+        staged[name] = path
         tested = ["customerID"] if (strict and name == "dim_customer") else []
         gates.append(_gate(name, name, spark.read.parquet(path), tested, not strict))
         if not gates[-1].passed:
-            return gates
-        staged[name] = path
+            return abandon()
 
     fact = star.fact_projection(silver)
     if strict:
         gates.append(_gate("fact_prejoin", FACT_TABLE, fact, list(star.FACT_KEYS.values()), False))
         if not gates[-1].passed:
-            return gates
+            return abandon()
     if policy != "keep":
         dims = {
             "customer": None,
@@ -154,11 +161,11 @@ def build_and_publish_gold(spark: SparkSession, silver: DataFrame, warehouse: st
         }
         fact = star.fact_validated(fact, dims)
     fact_path = stage(fact, f"{root}/{FACT_TABLE}", GOLD_SCHEMAS[FACT_TABLE])
+    staged[FACT_TABLE] = fact_path
     tested = list(star.FACT_KEYS.values()) if strict else []
     gates.append(_gate("fact", FACT_TABLE, spark.read.parquet(fact_path), tested, not strict))
     if not gates[-1].passed:
-        return gates
-    staged[FACT_TABLE] = fact_path
+        return abandon()
 
     for name, path in staged.items():
         props = {"primary_key": DIM_KEYS[name]} if name in DIM_KEYS else dict(FACT_REFERENCES)

@@ -20,6 +20,7 @@ from churnlake.operators.quality import GateFailed, table_gate
 from churnlake.plans.publish import ensure_database, register, stage, with_comments
 from churnlake.schema import RAW_SCHEMA, REQUIRED_COLUMNS
 from churnlake.session import new_work_dir
+from churnlake.sources.files import remove_own
 from churnlake.sources.tables import subscriber_rows
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,7 @@ def publish_silver(spark: SparkSession, raw: DataFrame, warehouse: str) -> Silve
     rows, nulls, passed = table_gate(spark.read.parquet(path), REQUIRED_COLUMNS)
     log.info("silver: %d raw rows before cleaning, %d after", rows_before, rows)
     if not passed:
+        remove_own(spark, path)
         raise GateFailed(
             f"silver gate failed: rows={rows}, rows with a null required value={nulls}",
             [("silver", SILVER_TABLE, rows, nulls, False)],
@@ -99,6 +101,7 @@ def merge_into_silver(spark: SparkSession, new_raw: DataFrame, warehouse: str) -
     path = stage(merged, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", SILVER_SCHEMA)
     rows, nulls, passed = table_gate(spark.read.parquet(path), REQUIRED_COLUMNS)
     if not passed:
+        remove_own(spark, path)
         raise GateFailed(f"silver gate failed after merge: rows={rows}, nulls={nulls}", [("silver", SILVER_TABLE, rows, nulls, False)])
     register(spark, SILVER_DB, SILVER_TABLE, path, SILVER_SCHEMA)
     return SilverResult(-1, rows, path)

@@ -25,3 +25,10 @@ def subfolders(spark: SparkSession, root: str) -> list[str]:
         for s in fs.listStatus(p)
         if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))
     )
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself (staging, a version that failed its gate)."""
+    fs, p = filesystem(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -50,6 +50,8 @@ def test_bronze_loads_each_file_once(spark, sf001, scratch):
     assert again.files == 0 and spark.table("bronze.subscriber_rows").count() == first
     q = bronze.quarantine(spark, wh)
     assert q.count() == result.rejected
+    staging = os.path.join(bronze.raw_root(wh), "_staging")
+    assert not os.path.exists(staging) or not [d for d in os.listdir(staging) if not d.startswith(".")]
 
 
 def test_bronze_restart_after_lost_registry(spark, sf001, scratch):
