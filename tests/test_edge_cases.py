@@ -129,3 +129,13 @@ def test_export_strips_column_names(spark):
     assert strip_column_names(df).columns == ["Contract", "rows"]
     with pytest.raises(ValueError):
         strip_column_names(spark.createDataFrame([(1, 2)], "`a ` int, ` a` int"))
+
+
+def test_command_line_report_and_refresh(spark, sf0001, scratch, capsys):
+    from churnlake.__main__ import main
+
+    main(["report", "late_file_report", sf0001])
+    assert "max_delay_hours" in capsys.readouterr().out
+    main(["refresh", sf0001, f"{scratch}/wh", "--policy", "drop"])
+    lines = [ln for ln in capsys.readouterr().out.splitlines() if ln.startswith("{")]
+    assert len(lines) == 7 and all('"passed": true' in ln for ln in lines)
