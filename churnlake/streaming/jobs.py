@@ -22,6 +22,7 @@ the number of batches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,7 +83,12 @@ def start_extract_ingest(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        bronze.ingest_extracts(spark, warehouse, file_lines(batch), manifest, require_accepted=False)
+        # The loader reads the batch's lines several times; decode the files once per batch.
+        lines = file_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bronze.ingest_extracts(spark, warehouse, lines, manifest, require_accepted=False)
+        finally:
+            lines.unpersist()
 
     writer = source.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
