@@ -124,22 +124,25 @@ def merge_batch(
     """Merge one batch of raw rows into silver (and the dashboard), as version ``batch_id``."""
     prior = state.latest_before(spark, silver_root, batch_id)
     current = state.read_version(spark, silver_root, prior, SILVER_SCHEMA)
-    cleaned = clean_rows(batch)
-    merged = latest_per(current.unionByName(cleaned), ["customerID"])
-    state.write_version(merged, silver_root, batch_id)
-    if dashboard_root is None or state.is_committed(spark, dashboard_root, batch_id):
+    cleaned = clean_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = latest_per(current.unionByName(cleaned), ["customerID"])
+        state.write_version(merged, silver_root, batch_id)
+        if dashboard_root is None or state.is_committed(spark, dashboard_root, batch_id):
+            state.prune(spark, silver_root)
+            return
+        touched = cleaned.select("customerID").distinct()
+        new_silver = state.read_version(spark, silver_root, batch_id, SILVER_SCHEMA)
+        old_rows = current.join(touched, "customerID", "left_semi")
+        new_rows = new_silver.join(touched, "customerID", "left_semi")
+        prior_dash = state.read_version(
+            spark, dashboard_root, state.latest_before(spark, dashboard_root, batch_id), DASHBOARD_SCHEMA
+        )
+        state.write_version(apply_dashboard_delta(prior_dash, old_rows, new_rows), dashboard_root, batch_id)
         state.prune(spark, silver_root)
-        return
-    touched = cleaned.select("customerID").distinct()
-    new_silver = state.read_version(spark, silver_root, batch_id, SILVER_SCHEMA)
-    old_rows = current.join(touched, "customerID", "left_semi")
-    new_rows = new_silver.join(touched, "customerID", "left_semi")
-    prior_dash = state.read_version(
-        spark, dashboard_root, state.latest_before(spark, dashboard_root, batch_id), DASHBOARD_SCHEMA
-    )
-    state.write_version(apply_dashboard_delta(prior_dash, old_rows, new_rows), dashboard_root, batch_id)
-    state.prune(spark, silver_root)
-    state.prune(spark, dashboard_root)
+        state.prune(spark, dashboard_root)
+    finally:
+        cleaned.unpersist()
 
 
 def raw_stream(spark: SparkSession, raw_dir: str, files_per_batch: int = 1) -> DataFrame:
