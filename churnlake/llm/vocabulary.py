@@ -9,6 +9,7 @@ needn't be encoded again.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from itertools import compress
 
@@ -18,8 +19,12 @@ from tokenizers import Tokenizer
 #: A space after which the next character is white space, or nothing.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r" (?=\S)")
+#: Punctuation that is always a unit of its own after letters; an apostrophe may begin one with them.
+_TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Letters below this code point are letters to every version of Unicode in use.
+_OLD_LETTERS = "\u0500"
 #: Pieces remembered before the memory is emptied; only speed depends on it.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def pieces(text: str) -> list[str]:
@@ -27,19 +32,47 @@ def pieces(text: str) -> list[str]:
     return _CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
 
 
+def _byte_names() -> dict[int, str]:
+    """The characters by which byte-level BPE names bytes: visible ones themselves, others from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """Ids of whole texts, equal to those of the tokenizer without special tokens."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merge = self.tokenizer.model.tokenize
+        self.names = _byte_names()
         self.known: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
+
+    def _unit(self, text: str) -> bytes:
+        """Ids of a text that is a single unit to the tokenizer, which spares finding its units."""
+        named = text.encode().decode("latin-1").translate(self.names)
+        return array("I", [t.id for t in self.merge(named)]).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(dict.fromkeys(words))
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
+        others = []
+        for word in dict.fromkeys(words):
+            stem = word.rstrip(_TAIL)
+            if stem.isalpha() and max(stem) < _OLD_LETTERS:
+                tail = word[len(stem) :]
+                if tail not in self.tails:
+                    if len(self.tails) > REMEMBERED:
+                        self.tails = {"": b""}
+                    self.tails[tail] = self._unit(tail)
+                if stem not in self.known:
+                    self.known[stem] = self._unit(f" {stem}")
+                self.known[word] = self.known[stem] + self.tails[tail]
+            else:
+                others.append(word)
+        for start in range(0, len(others), 4096):
+            some = others[start : start + 4096]
             for word, found in zip(some, self.tokenizer.encode_batch_fast([f" {w}" for w in some], add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, np.uint32).tobytes()
 

@@ -49,7 +49,7 @@ def tokenizer():
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\r", " ", " ", "\x1c", "\x85", "᠎", "​", "a", "don't", "Ünï", "12", "!?", "'s", "日本", "😀", "<|endoftext|>", "\0"]), max_size=12).map("".join))
+@given(text=st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\r", " ", " ", "\x1c", "\x85", "᠎", "​", "a", "don't", "Ünï", "12", "!?", "'s", ".", "<|", "don", "ª", "²", "_", "Жук", "日本", "😀", "<|endoftext|>", "\0"]), max_size=12).map("".join))
 def test_word_encoding_equals_the_tokenizer(tokenizer, text):
     whole, words = tokenizer
     assert words.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids
