@@ -272,7 +272,7 @@ def table_gate(df: DataFrame, not_null: Sequence[str]) -> tuple[int, int, bool]:
 
 
 def approx_hot_ids(raw: DataFrame, share: float = 0.01, max_tracked: int = 16384) -> DataFrame:
-    """Ids holding more than ``share`` of all rows, found in one pass.
+    """Ids holding more than ``share`` of all rows, found in one pass; null is no id but its rows count.
 
     A frequent-items sketch (``approx_top_k``) is built per partition and
     merged, beside the exact row count, in a single aggregate. With
@@ -284,7 +284,7 @@ def approx_hot_ids(raw: DataFrame, share: float = 0.01, max_tracked: int = 16384
     k = int(2 / share)
     agg = raw.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(customerID, {k}, {int(max_tracked)})").alias("top"),
+        F.expr(f"approx_top_k(customerID, {k}, {int(max_tracked)}) FILTER (WHERE customerID IS NOT NULL)").alias("top"),
     )
     items = agg.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.col("n") * F.lit(0.75 * share)).select(

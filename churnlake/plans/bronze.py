@@ -52,9 +52,6 @@ REGISTRY_SCHEMA = "file_id bigint, load_id string, accepted bigint, rejected big
 LOADS_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
 QUARANTINE_SCHEMA = "file_id bigint, line_no int, line string, reason string, load_id string, quarantined_at timestamp_ntz"
 
-# At most this many files to load are broadcast to the line scan; beyond, a shuffle join.
-FILES_BROADCAST_MAX = 1_000_000
-
 
 @dataclass
 class LoadResult:
@@ -115,29 +112,11 @@ def load_path(warehouse: str, load_id: str) -> str:
     return f"{raw_root(warehouse)}/load_id={load_id}"
 
 
-# Up to this many candidate files are checked by a pushed-down id filter.
-LISTED_CANDIDATES_MAX = 10_000
-
-
 def files_to_load(spark: SparkSession, warehouse: str, lines: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """file_ids with lines that are neither in the raw table nor in the registry.
-
-    A small candidate set (a micro-batch, a daily delivery) is checked with
-    an ``isin`` filter that reaches the Parquet scans, where row-group
-    statistics on file_id skip most of the raw table. A large candidate set
-    is anti-joined.
-    """
-    with_lines = lines.select("file_id").distinct()
-    candidates = [r[0] for r in with_lines.limit(LISTED_CANDIDATES_MAX + 1).collect()]
+    """file_ids with lines that are neither in the raw table nor in the registry."""
     stored = raw_table(spark, warehouse, base).select("file_id")
-    registered = load_registry(spark, warehouse).select("file_id")
-    if len(candidates) <= LISTED_CANDIDATES_MAX:
-        if not candidates:
-            return spark.createDataFrame([], "file_id bigint")
-        listed = F.col("file_id").isin(candidates)
-        done = stored.where(listed).unionByName(registered.where(listed)).distinct()
-        return spark.createDataFrame([(c,) for c in candidates], "file_id bigint").join(done, "file_id", "left_anti")
-    return with_lines.join(stored.unionByName(registered).distinct(), "file_id", "left_anti")
+    done = stored.unionByName(load_registry(spark, warehouse).select("file_id"))
+    return lines.select("file_id").distinct().join(done, "file_id", "left_anti")
 
 
 def ingest_extracts(
@@ -159,20 +138,18 @@ def ingest_extracts(
     """
     root = raw_root(warehouse)
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    todo = files_to_load(spark, warehouse, lines, base)
-    listed = [r[0] for r in todo.limit(LISTED_CANDIDATES_MAX + 1).collect()]
-    if not listed:
+    stage = f"{stage_root or root + '/_staging'}/{load_id}"
+    files_to_load(spark, warehouse, lines, base).write.parquet(f"{stage}/files")
+    todo = spark.read.schema("file_id bigint").parquet(f"{stage}/files")
+    n_todo = todo.count()
+    if not n_todo:
+        remove_own(spark, stage)
         return LoadResult(load_id, 0, 0, 0)
-    if len(listed) <= LISTED_CANDIDATES_MAX:
-        # A bounded id list: filter the line scan directly and evaluate the set once.
-        n_todo = len(listed)
-        awaiting = lines.where(F.col("file_id").isin(listed))
-    else:
-        n_todo = todo.count()
-        awaiting = lines.join(F.broadcast(todo) if n_todo <= FILES_BROADCAST_MAX else todo, "file_id", "left_semi")
-    staged_path = f"{stage_root or root + '/_staging'}/{load_id}"
-    extract.classify_lines(awaiting, files_at_most=n_todo).write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    classified = extract.classify_lines(lines.join(todo, "file_id", "left_semi"))
+    # Only a rejected line is needed again as it was sent.
+    classified = classified.withColumn("line", F.when(F.col("status") == "rejected", F.col("line")))
+    classified.write.parquet(f"{stage}/lines")
+    staged = spark.read.parquet(f"{stage}/lines")
 
     counts = staged.groupBy("file_id").agg(
         F.count_if(F.col("status") == "accepted").alias("accepted"),
@@ -181,7 +158,7 @@ def ingest_extracts(
     totals = counts.agg(F.sum("accepted").alias("a"), F.sum("rejected").alias("r")).first()
     accepted, rejected = int(totals["a"] or 0), int(totals["r"] or 0)
     if accepted == 0 and require_accepted:
-        remove_own(spark, staged_path)
+        remove_own(spark, stage)
         raise GateFailed(
             f"no line of the {n_todo} awaiting files was accepted; nothing loaded",
             [("raw", RAW_TABLE, 0, rejected, False)],
@@ -209,7 +186,7 @@ def ingest_extracts(
         .select("file_id", "load_id", "accepted", "rejected", "loaded_at")
         .write.mode("append").parquet(f"{root}/_loads")
     )
-    remove_own(spark, staged_path)
+    remove_own(spark, stage)
     if require_accepted and raw_table(spark, warehouse, base).isEmpty():
         raise GateFailed("raw table is empty after loading", [("raw", RAW_TABLE, 0, 0, False)])
     log.info("loaded %d files: %d rows accepted, %d lines rejected", n_todo, accepted, rejected)

@@ -167,8 +167,13 @@ def build_and_publish_gold(spark: SparkSession, silver: DataFrame, warehouse: st
     if not gates[-1].passed:
         return abandon()
 
+    # Dimensions at tuple grain repeat their key, so they have no primary key to refer to.
+    unique = set(DIM_KEYS) - ({"dim_contract", "dim_services"} if policy == "keep" else set())
     for name, path in staged.items():
-        props = {"primary_key": DIM_KEYS[name]} if name in DIM_KEYS else dict(FACT_REFERENCES)
+        if name in DIM_KEYS:
+            props = {"primary_key": DIM_KEYS[name]} if name in unique else {}
+        else:
+            props = {k: v for k, v in FACT_REFERENCES.items() if v.split(".")[0] in unique}
         register(spark, GOLD_DB, name, path, GOLD_SCHEMAS[name], props)
     return gates
 

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.text import parse_integer_strict, parse_number_strict
 from churnlake.schema import SUBSCRIBER_COLUMNS, subscriber_type
-from churnlake.sources.tables import spread
 
 # Columns an extract line can fill: the 21 subscriber attributes and crm_c's region.
 EXTRACT_COLUMNS = SUBSCRIBER_COLUMNS + ["region_code"]
@@ -35,12 +34,10 @@ EXTRACT_COLUMNS = SUBSCRIBER_COLUMNS + ["region_code"]
 # One field after a comma: a quoted field that ends at a comma or the end of
 # the line, or else any run of non-commas (which keeps a malformed quoted
 # field recognisable by its leading quote).
-_FIELD = r'"(?:[^"]|"")*"(?=,|\z)|[^,]*'
+# The possessive repeats keep a field of any length from exhausting the stack.
+_FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)|[^,]*'
 _SPLIT = r",(" + _FIELD + ")"
-_QUOTED = r'^"(?:[^"]|"")*"\z'
-
-# Above this many files, headers are shuffle-joined to lines instead of broadcast.
-HEADER_BROADCAST_MAX_FILES = 100_000
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
@@ -90,33 +87,16 @@ def header_table(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFr
     )
 
 
-def _broadcast_if_few(headers: DataFrame, max_files: int) -> DataFrame:
-    """Broadcast the per-file header rows only when their number is checked small."""
-    few = headers.limit(max_files + 1).count() <= max_files
-    return F.broadcast(headers) if few else headers
-
-
-def classify_lines(
-    lines: DataFrame,
-    max_broadcast_files: int = HEADER_BROADCAST_MAX_FILES,
-    keys: Sequence[str] = ("file_id",),
-    files_at_most: int | None = None,
-) -> DataFrame:
+def classify_lines(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """Every line with its class, reason and parsed, typed subscriber values.
 
     ``keys`` name the columns that identify a file. Output columns: the
     keys, line_no, line, status, reason, then the 22 extract columns typed
-    as in the raw table (null unless accepted). A caller that knows an upper
-    bound on the number of files (``files_at_most``) spares the counting job
-    that otherwise decides whether headers are broadcast.
+    as in the raw table (null unless accepted).
     """
     keys = list(keys)
     headers = header_table(lines, keys)
-    if files_at_most is not None and files_at_most <= max_broadcast_files:
-        headers = F.broadcast(headers)
-    else:
-        headers = _broadcast_if_few(headers, max_broadcast_files)
-    body = spread(lines).select(*keys, "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
+    body = lines.select(*keys, "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
     joined = body.join(headers, keys, "left")
     joined = joined.withColumn("_fields", split_fields(F.col("_text")))
     joined = joined.withColumn("_values", unquote_all(F.col("_fields")))

@@ -30,15 +30,3 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "extract_lines")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over all task slots when its scan yields fewer partitions.
-
-    A small input stored as one Parquet row group is scanned by one task; for
-    CPU-heavy steps (parsing, sorting for survivor choice) a round-robin
-    repartition lets every core work. A large input already has far more
-    partitions than slots and is returned unchanged, with no shuffle added.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

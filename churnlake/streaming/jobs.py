@@ -22,6 +22,9 @@ the number of batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from urllib.parse import urlparse
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +38,6 @@ from churnlake.plans.silver import SILVER_SCHEMA
 from churnlake.schema import RAW_SCHEMA
 from churnlake.streaming import state
 
-FILE_ID_PATTERN = r"(\d+)\.csv$"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 DASHBOARD_SCHEMA = T.StructType(
@@ -48,20 +50,31 @@ DASHBOARD_SCHEMA = T.StructType(
 )
 
 
-def file_lines(files: DataFrame, file_id_pattern: str = FILE_ID_PATTERN) -> DataFrame:
-    """(file_id, line_no, line) of whole files read by the binaryFile source.
+def file_lines(files: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The keys, line_no and line of whole files read by the binaryFile source.
 
-    Each line ends with a line feed; the text after the last one (empty for
-    a complete file) is not a line.
+    A line feed ends a line; text after the last one is a line as well. Bytes
+    that aren't UTF-8 become replacement characters.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    parts = F.split(text, "\n", -1)
-    body = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    exploded = files.select(
-        F.regexp_extract(F.col("path"), file_id_pattern, 1).cast("bigint").alias("file_id"),
-        F.posexplode(body).alias("pos", "line"),
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    exploded = files.select(*keys, F.posexplode(F.split(F.regexp_replace(text, "\\n\\z", ""), "\n", -1)).alias("pos", "line"))
+    return exploded.select(*keys, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def identified(files: DataFrame, landing_dir: str, manifest: DataFrame) -> DataFrame:
+    """Landed files with their file_id: that of the manifest's entry for their path below the landing folder.
+
+    A file that no entry names must be called <file_id>.csv. Any other has no
+    identity under which it could be loaded once, so the job stops and takes
+    it up again when it is restarted, by when the manifest may name it.
+    """
+    name = F.substring_index("path", f"{urlparse(landing_dir).path.rstrip('/')}/", -1)
+    listed = manifest.select("file_name", F.col("file_id").alias("listed_id"))
+    own_number = F.regexp_extract("file_name", r"^(?:.*/)?([0-9]+)\.csv$", 1).try_cast("bigint")
+    unknown = F.raise_error(F.concat(F.lit("landed file is not in the manifest: "), F.col("file_name")))
+    return files.withColumn("file_name", name).join(listed, "file_name", "left").select(
+        F.coalesce("listed_id", own_number, unknown.cast("bigint")).alias("file_id"), "content"
     )
-    return exploded.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def start_extract_ingest(
@@ -69,24 +82,30 @@ def start_extract_ingest(
     landing_dir: str,
     warehouse: str,
     checkpoint: str,
-    manifest: DataFrame,
+    manifest: Callable[[], DataFrame],
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Load extract files into the raw table as they land, once per file."""
+    """Load extract files into the raw table as they land, once per file.
+
+    ``manifest`` is called for every batch, so that files listed after the
+    start are known by then.
+    """
     source = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_dir)
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # The loader reads the batch's lines several times; decode the files once per batch.
-        lines = file_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        files = manifest()
+        lines = file_lines(identified(batch, landing_dir, files)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bronze.ingest_extracts(spark, warehouse, lines, manifest, require_accepted=False)
+            bronze.ingest_extracts(spark, warehouse, lines, files, require_accepted=False)
         finally:
             lines.unpersist()
 

@@ -75,3 +75,11 @@ def test_model_quality_and_scores(spark, sf001):
     rows = scores.collect()
     assert len(rows) == n_silver
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
+
+
+def test_hot_ids_leave_null_out_but_count_its_rows(spark):
+    from churnlake.operators.quality import approx_hot_ids
+
+    ids = [None] * 200 + ["hot"] * 15 + ["warm"] * 5 + [f"id{i}" for i in range(780)]
+    got = approx_hot_ids(spark.createDataFrame([(i,) for i in ids], "customerID string")).collect()
+    assert [tuple(r) for r in got] == [("hot", 15)]

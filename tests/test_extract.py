@@ -167,3 +167,33 @@ def test_scan_returns_rows_and_rejects(spark, sf001):
     rows, rejects = scan_extracts(lines)
     assert rows.count() == landing.extract_csv_scan(spark, sf001).count()
     assert rejects.columns == ["file_id", "line_no", "line", "reason"] and rejects.count() > 0
+
+
+def test_quoted_fields_of_any_length(spark):
+    rows = [(1, 1, "customerID,Churn"), (1, 2, '"' + "x" * 1_000_000 + '",No'), (1, 3, '"' + '""' * 500_000 + '",Yes'), (1, 4, '"' + "y" * 1_000_000)]
+    got = classify_lines(spark.createDataFrame(rows, "file_id long, line_no int, line string")).orderBy("line_no").collect()
+    assert [(r["status"], r["reason"], r["Churn"]) for r in got[1:]] == [("accepted", None, "No"), ("accepted", None, "Yes"), ("rejected", "unclosed_quote", None)]
+    assert got[1]["customerID"] == "x" * 1_000_000 and got[2]["customerID"] == '"' * 500_000
+
+
+def test_damaged_and_same_named_archives(spark, scratch):
+    """The damage is made up for this test: one archive has bytes changed inside its member."""
+    import os
+    import random
+    import zipfile
+
+    from churnlake.sources.archives import read_zip_extracts
+
+    for folder in ("one", "two", "bad"):
+        os.makedirs(f"{scratch}/{folder}")
+        with zipfile.ZipFile(f"{scratch}/{folder}/day.zip", "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("a.csv", f"customerID,tenure\n{folder},1\n{folder},2".encode() + b"\n\xff,3")
+            if folder == "bad":
+                z.writestr("b.csv", random.Random(1).randbytes(5000).hex())
+    with open(f"{scratch}/bad/day.zip", "r+b") as f:
+        f.seek(1500)
+        f.write(b"\xff" * 200)
+    rows, bad = read_zip_extracts(spark, f"{scratch}/*/day.zip")
+    got = sorted((r["archive_name"], r["customerID"], r["tenure"]) for r in rows.collect())
+    assert got == sorted([("day.zip", name, n) for name in ("one", "two") for n in (1, 2)] + [("day.zip", "�", 3)] * 2)
+    assert [r["archive"].endswith("bad/day.zip") for r in bad.collect()] == [True]
