@@ -8,6 +8,7 @@ needn't be encoded again.
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from functools import lru_cache
@@ -15,6 +16,7 @@ from itertools import compress
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 #: A space after which the next character is white space, or nothing.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -44,14 +46,17 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.merge = self.tokenizer.model.tokenize
+        model = json.loads(tokenizer_json)["model"]
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        # Without its own cache, as words are remembered here.
+        self.merge = BPE(vocab=model["vocab"], merges=merges, ignore_merges=model.get("ignore_merges", False), cache_capacity=0).tokenize
         self.names = _byte_names()
         self.known: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {"": b""}
 
-    def _unit(self, text: str) -> bytes:
-        """Ids of a text that is a single unit to the tokenizer, which spares finding its units."""
-        named = text.encode().decode("latin-1").translate(self.names)
+    def _unit(self, text: str, before: str = "") -> bytes:
+        """Ids of visible text that is a single unit to the tokenizer, which spares finding its units."""
+        named = before + (text if text.isascii() else text.encode().decode("latin-1").translate(self.names))
         return array("I", [t.id for t in self.merge(named)]).tobytes()
 
     def _learn(self, words: list[str]) -> None:
@@ -60,14 +65,14 @@ class WordEncoder:
         others = []
         for word in dict.fromkeys(words):
             stem = word.rstrip(_TAIL)
-            if stem.isalpha() and max(stem) < _OLD_LETTERS:
+            if stem.isalpha() and (stem.isascii() or max(stem) < _OLD_LETTERS):
                 tail = word[len(stem) :]
                 if tail not in self.tails:
                     if len(self.tails) > REMEMBERED:
                         self.tails = {"": b""}
                     self.tails[tail] = self._unit(tail)
                 if stem not in self.known:
-                    self.known[stem] = self._unit(f" {stem}")
+                    self.known[stem] = self._unit(stem, self.names[32])
                 self.known[word] = self.known[stem] + self.tails[tail]
             else:
                 others.append(word)
