@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import churn_label, month_start, tenure_band
@@ -138,3 +138,21 @@ def state_age(silver: DataFrame) -> DataFrame:
         cond = days >= lo if hi is None else days.between(lo, hi)
         band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
     return churn_rates(silver, [band.alias("age_band")])
+
+
+def survival_curve(silver: DataFrame) -> DataFrame:
+    """Share of subscribers expected to stay beyond each month of tenure, per contract.
+
+    The product-limit estimate: a subscriber who has not left counts as at
+    risk up to their present tenure. The windows run over one row per
+    contract and tenure, not over subscribers.
+    """
+    label = churn_label("Churn")
+    months = silver.where(label.isNotNull()).groupBy("Contract", "tenure").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.count_if(label == 1).alias("churned")
+    )
+    ascending = Window.partitionBy("Contract").orderBy("tenure").rowsBetween(Window.unboundedPreceding, 0)
+    descending = Window.partitionBy("Contract").orderBy(F.desc("tenure")).rowsBetween(Window.unboundedPreceding, 0)
+    months = months.withColumn("at_risk", F.sum("subscribers").over(descending))
+    staying = F.product(1 - F.col("churned") / F.col("at_risk")).over(ascending)
+    return months.select("Contract", "tenure", "at_risk", "churned", staying.alias("survival"))

@@ -37,15 +37,16 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(~cond) if cond is not None else df
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
+def clean_rows(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Apply the silver row rules to raw subscriber rows; duplicates remain.
 
     Trims the id and the 15 category columns, parses TotalCharges to double,
     drops rows missing a required value, drops negative tenure and appends
     IsSenior (true only when SeniorCitizen is 1). Columns come out in the
-    silver order; columns outside the subscriber model are not carried.
+    silver order; of the columns outside the subscriber model, those named in
+    ``carried`` are kept unchanged, before IsSenior.
     """
-    cleaned = trim_columns(raw.select(*RAW_COLUMNS), TRIMMED_COLUMNS).withColumn(
+    cleaned = trim_columns(raw.select(*RAW_COLUMNS, *carried), TRIMMED_COLUMNS).withColumn(
         "TotalCharges", parse_decimal("TotalCharges")
     )
     cleaned = drop_missing(cleaned, REQUIRED_COLUMNS).where(F.col("tenure") >= 0)
@@ -75,15 +76,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def silver_rows(raw: DataFrame) -> DataFrame:
+def silver_rows(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The silver table: cleaned rows, one survivor per customerID."""
-    cleaned = clean_rows(raw)
-    return keep_first(cleaned, ["customerID"], survivor_order(SILVER_COLUMNS))
+    return latest_per(clean_rows(raw, carried), ["customerID"], carried)
 
 
-def latest_per(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One survivor per key group of already cleaned rows (silver order)."""
-    return keep_first(cleaned, keys, survivor_order(SILVER_COLUMNS))
+def latest_per(cleaned: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """One survivor per key group of already cleaned rows (silver order, then the carried columns)."""
+    return keep_first(cleaned, keys, survivor_order([*SILVER_COLUMNS, *carried]))
 
 
 def survivor_key(columns: Sequence[str]) -> Column:

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlake.functions.text import churn_label, epoch_micros
 from churnlake.operators.cleaning import clean_rows, latest_per
 from churnlake.schema import PLAN_COLUMNS
 
@@ -96,6 +97,37 @@ def plan_versions(snapshots: DataFrame, tracked: Sequence[str] = PLAN_COLUMNS) -
     )
 
 
+def churn_features(snapshots: DataFrame) -> DataFrame:
+    """What was known of every subscriber at every snapshot, with the churn label.
+
+    Each row looks only at the subscriber's earlier snapshots, so later
+    loads never change it. Counts run per (subscriber, day) bucket and carry
+    over from the buckets before.
+    """
+    columns = ["tenure", "Contract", "MonthlyCharges", "Churn"]
+    rows = with_previous(snapshots.select(KEY, ORDER, *columns), [ORDER, "Contract", "MonthlyCharges"])
+    rows = rows.withColumn("_moved", (F.col("_prev").isNotNull() & differs(["Contract"])).cast("long"))
+    across = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_n"), F.sum("_moved").alias("_m")).select(
+        KEY, BUCKET,
+        F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_snapshots_before"),
+        F.coalesce(F.sum("_m").over(across), F.lit(0)).alias("_moves_before"),
+    )
+    inside = Window.partitionBy(KEY, BUCKET).orderBy(ORDER)
+    rows = rows.withColumn("_rn", F.row_number().over(inside)).withColumn(
+        "_moves", F.sum("_moved").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    micros_a_day = 86_400_000_000
+    return rows.join(before, [KEY, BUCKET]).select(
+        KEY, ORDER, "tenure", "Contract", "MonthlyCharges",
+        (F.col("_snapshots_before") + F.col("_rn") - 1).alias("earlier_snapshots"),
+        ((epoch_micros(ORDER) - epoch_micros(f"_prev.{ORDER}")) / micros_a_day).alias("days_since_previous"),
+        (F.col("MonthlyCharges") - F.col("_prev.MonthlyCharges")).alias("charge_change"),
+        (F.col("_moves_before") + F.col("_moves")).alias("contract_changes"),
+        churn_label("Churn").alias("label"),
+    )
+
+
 def refresh_versions(history: DataFrame, all_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """Bring a history up to date after ``new_raw`` rows were loaded.
 

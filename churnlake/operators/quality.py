@@ -56,6 +56,35 @@ def group_count(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def content_drift(rows: DataFrame, baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each file's values in each column are from the baseline's.
+
+    The distance is half the summed difference of the values' shares: 0 for
+    equal shares, 1 when no value is shared, null without a baseline. Values
+    that only the baseline has add what is left of its shares, so they need
+    no join of their own. Values are trimmed; null counts as a value.
+    """
+
+    def counted(df: DataFrame, *keys: str) -> DataFrame:
+        values = df.select(*keys, *[trim_spaces(c).alias(c) for c in columns])
+        return values.unpivot(list(keys), list(columns), "column_name", "value").groupBy(*keys, "column_name", "value").count()
+
+    known = counted(baseline).withColumnRenamed("count", "_known")
+    sizes = known.groupBy("column_name").agg(F.sum("_known").alias("_size"))
+    totals = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    same_value = (F.col("f.column_name") == F.col("b.column_name")) & F.col("f.value").eqNullSafe(F.col("b.value"))
+    matched = (
+        counted(rows, "file_id").alias("f").join(known.alias("b"), same_value, "left")
+        .select("f.file_id", "f.column_name", "count", "_known")
+        .join(totals, "file_id").join(sizes, "column_name", "left")
+    )
+    share, base_share = F.col("count") / F.col("rows"), F.coalesce("_known", F.lit(0)) / F.col("_size")
+    distance = (F.sum(F.abs(share - base_share)) + 1 - F.sum(base_share)) / 2
+    return matched.groupBy("file_id", "column_name", "rows").agg(
+        F.count_if(F.col("_known").isNull()).alias("new_values"), distance.alias("distance")
+    )
+
+
 def audit_domain(df: DataFrame, column: str = "SeniorCitizen", allowed: Sequence = (0, 1)) -> DataFrame:
     """Frequency of each value with a flag for membership of the allowed set."""
     out = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))

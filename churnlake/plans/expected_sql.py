@@ -8,7 +8,7 @@ reading of the rules, not the implementation.
 
 from __future__ import annotations
 
-from churnlake.schema import ADDON_COLUMNS, RAW_COLUMNS, SUBSCRIBER_COLUMNS, TRIMMED_COLUMNS
+from churnlake.schema import ADDON_COLUMNS, CATEGORY_COLUMNS, RAW_COLUMNS, SUBSCRIBER_COLUMNS, TRIMMED_COLUMNS
 
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 
@@ -374,6 +374,31 @@ SELECT prev_c AS from_contract, Contract AS to_contract, count(*) AS transitions
 FROM p WHERE rn > 1 AND prev_c IS DISTINCT FROM Contract GROUP BY 1, 2"""
 
 
+CHURN_FEATURE_HISTORY = "WITH " + SNAPSHOTS_CTE + f""",
+stepped AS (
+  SELECT *, lag(snapshot_at) OVER w AS before_at, lag(MonthlyCharges) OVER w AS before_charge,
+         row_number() OVER w AS nth, lag(Contract) OVER w AS before_contract
+  FROM snap WINDOW w AS (PARTITION BY customerID ORDER BY snapshot_at)
+)
+SELECT customerID, snapshot_at, tenure, Contract, MonthlyCharges, nth - 1 AS earlier_snapshots,
+       (epoch_us(snapshot_at) - epoch_us(before_at)) / 86400000000.0 AS days_since_previous,
+       MonthlyCharges - before_charge AS charge_change,
+       CAST(sum(CASE WHEN nth > 1 AND Contract IS DISTINCT FROM before_contract THEN 1 ELSE 0 END)
+            OVER (PARTITION BY customerID ORDER BY snapshot_at) AS BIGINT) AS contract_changes,
+       {_LABEL} AS label
+FROM stepped"""
+
+CHURN_SURVIVAL_CURVE = "WITH " + SILVER_CTE + f""",
+labelled AS (SELECT Contract, tenure, {_LABEL} AS label FROM silver WHERE {_LABEL} IS NOT NULL),
+months AS (
+  SELECT m.Contract, m.tenure,
+         (SELECT count(*) FROM labelled l WHERE l.Contract IS NOT DISTINCT FROM m.Contract AND l.tenure >= m.tenure) AS at_risk,
+         (SELECT count(*) FROM labelled l WHERE l.Contract IS NOT DISTINCT FROM m.Contract AND l.tenure = m.tenure AND label = 1) AS churned
+  FROM (SELECT DISTINCT Contract, tenure FROM labelled) m
+)
+SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY Contract ORDER BY tenure) AS survival FROM months"""
+
+
 def _listing() -> str:
     from churnlake.plans.gold import GOLD_SCHEMAS
     from churnlake.plans.silver import SILVER_SCHEMA
@@ -530,3 +555,29 @@ SELECT stage, table_name, rows, passed FROM (
   UNION ALL SELECT 2 + ord, 'gold', 'gold.' || table_name, CAST(coalesce(rows, 0) AS BIGINT), passed
   FROM p, first_fail WHERE ord <= f AND (gate <> 'fact_prejoin' OR NOT passed)
 ) ORDER BY ord"""
+
+EXTRACT_CONTENT_DRIFT = "WITH " + PARSED_LINES_CTE + "," + f"""
+columns_of_files AS (
+  SELECT file_id, unnest([{", ".join("'" + c + "'" for c in CATEGORY_COLUMNS)}]) AS column_name,
+         unnest([{", ".join(f"trim({c}, ' ')" for c in CATEGORY_COLUMNS)}]) AS value
+  FROM (SELECT file_id, {TYPED_OUTPUT} FROM parsed WHERE status = 'accepted')
+),
+columns_of_baseline AS (
+  SELECT unnest([{", ".join("'" + c + "'" for c in CATEGORY_COLUMNS)}]) AS column_name,
+         unnest([{", ".join(f"trim({c}, ' ')" for c in CATEGORY_COLUMNS)}]) AS value
+  FROM subscriber_rows
+),
+in_file AS (SELECT file_id, column_name, value, count(*) AS n FROM columns_of_files GROUP BY ALL),
+in_baseline AS (SELECT column_name, value, count(*) AS n FROM columns_of_baseline GROUP BY ALL),
+files AS (SELECT file_id, column_name, sum(n) AS rows FROM in_file GROUP BY ALL),
+every_value AS (
+  SELECT file_id, column_name, value FROM in_file
+  UNION SELECT file_id, column_name, value FROM files JOIN in_baseline USING (column_name)
+)
+SELECT v.file_id, v.column_name, CAST(any_value(files.rows) AS BIGINT) AS rows, count(*) FILTER (b.n IS NULL) AS new_values,
+       sum(abs(coalesce(f.n, 0) / files.rows - coalesce(b.n, 0) / (SELECT nullif(count(*), 0) FROM subscriber_rows))) / 2 AS distance
+FROM every_value v
+JOIN files ON files.file_id = v.file_id AND files.column_name = v.column_name
+LEFT JOIN in_file f ON f.file_id = v.file_id AND f.column_name = v.column_name AND f.value IS NOT DISTINCT FROM v.value
+LEFT JOIN in_baseline b ON b.column_name = v.column_name AND b.value IS NOT DISTINCT FROM v.value
+GROUP BY 1, 2"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import epoch_micros, hours_between
-from churnlake.schema import SUBSCRIBER_COLUMNS
+from churnlake.operators.quality import content_drift
+from churnlake.schema import CATEGORY_COLUMNS, SUBSCRIBER_COLUMNS
 from churnlake.sources import extract
 from churnlake.sources.tables import extract_lines, landing_files, subscriber_rows
 
@@ -138,6 +139,11 @@ def extract_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_csv_scan(extract_lines(spark, data_dir))
 
 
+def extract_content_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category values of each awaiting file against those of all rows loaded so far."""
+    return content_drift(extract_csv_scan(spark, data_dir), subscriber_rows(spark, data_dir), CATEGORY_COLUMNS)
+
+
 def row_reconciliation(files: DataFrame, raw: DataFrame, classified: DataFrame) -> DataFrame:
     """Declared rows of each listed file against loaded rows and parsed lines."""
     loaded = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("loaded_rows"))

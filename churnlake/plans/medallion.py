@@ -115,3 +115,22 @@ def republish_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     if listed != expected:
         raise RuntimeError(f"catalog shows {listed}, expected {expected} for {qualified('silver', 'subscribers')}")
     return table
+
+
+def republish_format_change(spark: SparkSession, data_dir: str, fmt: str = "orc") -> DataFrame:
+    """Silver published as Parquet, then again under its name in another file format."""
+    warehouse = new_work_dir(spark, "silver_format")
+    silver.publish_silver(spark, subscriber_rows(spark, data_dir), warehouse)
+    name = f"{silver.SILVER_DB}.{silver.SILVER_TABLE}"
+    current = spark.table(name)
+    path = stage(current, f"{warehouse}/{silver.SILVER_DB}/{silver.SILVER_TABLE}", current.schema, fmt)
+    register(spark, silver.SILVER_DB, silver.SILVER_TABLE, path, current.schema, fmt=fmt)
+    return spark.table(name)
+
+
+def silver_carry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver over earlier and newly loaded raw rows that keeps each surviving row's region_code."""
+    warehouse = new_work_dir(spark, "silver_carry")
+    bronze.load_raw(spark, data_dir, warehouse)
+    silver.publish_silver(spark, spark.table(f"{bronze.BRONZE_DB}.{bronze.RAW_TABLE}"), warehouse, carried=["region_code"])
+    return spark.table(f"{silver.SILVER_DB}.{silver.SILVER_TABLE}")

@@ -35,11 +35,11 @@ def ensure_database(spark: SparkSession, db: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(db)} LOCATION {quote_literal(location)}")
 
 
-def stage(df: DataFrame, table_root: str, declared: T.StructType | None = None) -> str:
+def stage(df: DataFrame, table_root: str, declared: T.StructType | None = None, fmt: str = "parquet") -> str:
     """Write rows to a fresh version folder of a table and return its path."""
     path = f"{table_root.rstrip('/')}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     out = df.to(declared) if declared is not None else df
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
@@ -50,20 +50,33 @@ def register(
     path: str,
     schema: T.StructType | None = None,
     properties: Mapping[str, str] | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Point the catalog entry ``db.table`` at a staged folder.
 
-    The entry is replaced as a whole, so an added or retyped column shows in
-    the catalog at once; no stale schema survives a republish.
+    An entry that keeps its columns, format and properties only moves to the
+    new folder, in one catalog operation. Otherwise a new entry is completed
+    under a name of its own before it takes the old one's place, so no stale
+    schema survives a republish, and one that fails leaves the old table.
     """
     name = qualified(db, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     if schema is None:
-        schema = spark.read.parquet(path).schema
-    spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet", schema=schema)
-    if properties:
-        props = ", ".join(f"{quote_literal(k)}={quote_literal(v)}" for k, v in properties.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+        schema = spark.read.format(fmt).load(path).schema
+    properties = dict(properties or {})
+    if table_exists(spark, db, table) and (
+        spark.table(name).schema == schema
+        and table_format(spark, db, table) == fmt.lower()
+        and table_properties(spark, db, table) == properties
+    ):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_literal(path)}")
+    else:
+        complete = f"{table}_{uuid.uuid4().hex[:8]}"
+        spark.catalog.createTable(f"{db}.{complete}", path=path, source=fmt, schema=schema)
+        if properties:
+            props = ", ".join(f"{quote_literal(k)}={quote_literal(v)}" for k, v in properties.items())
+            spark.sql(f"ALTER TABLE {qualified(db, complete)} SET TBLPROPERTIES ({props})")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {qualified(db, complete)} RENAME TO {name}")
     spark.catalog.refreshTable(f"{db}.{table}")
 
 
@@ -99,6 +112,12 @@ def table_properties(spark: SparkSession, db: str, table: str) -> dict[str, str]
     return {r["key"]: r["value"] for r in rows}
 
 
+def table_format(spark: SparkSession, db: str, table: str) -> str:
+    """The file format of a published table, in lower case."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, table)}")
+    return described.where("col_name = 'Provider'").first()["data_type"].lower()
+
+
 def table_exists(spark: SparkSession, db: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{db}.{table}")
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from churnlake.functions.text import month_start, trim_spaces
 from churnlake.operators import analytics, history, quality, star
 from churnlake.operators.cleaning import clean_rows, latest_per
+from churnlake.plans.publish import stage
 from churnlake.plans.silver import silver_frame
-from churnlake.session import checkpoint_root
+from churnlake.schema import LINEAGE_COLUMNS
+from churnlake.session import new_work_dir
 from churnlake.sources.tables import landing_files, subscriber_rows
 
 
@@ -60,10 +62,12 @@ def audit_negative_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A few silver rows, the same ones on every run: the n smallest ids.
 
-    Taken as a top-n (each partition keeps its n smallest, then merged),
-    never by sorting or collecting the table.
+    The ids are taken first, as a top-n of distinct values, and only their
+    rows then compete for a place in silver.
     """
-    return silver_frame(spark, data_dir).orderBy(F.col("customerID").asc()).limit(n)
+    cleaned = clean_rows(subscriber_rows(spark, data_dir))
+    ids = cleaned.select("customerID").distinct().orderBy("customerID").limit(n)
+    return latest_per(cleaned.join(ids, "customerID", "left_semi"), ["customerID"])
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +135,15 @@ def fk_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated fact rows widened with their dimension attributes.
 
-    Silver feeds both the rows and the two aggregated dimensions, so it is
-    checkpointed once to the shared checkpoint folder rather than computed
-    from the raw rows twice.
+    Silver and the two aggregated dimensions are written once, which spares a
+    second cleaning and tells Spark how small the dimensions are: it then
+    joins them without moving silver's rows.
     """
-    checkpoint_root(spark)
-    silver = silver_frame(spark, data_dir).checkpoint(eager=True)
-    return star.widen_silver(silver, star.dim_contract(silver), star.dim_services(silver))
+    work = new_work_dir(spark, "wide_fact")
+    silver = spark.read.parquet(stage(silver_frame(spark, data_dir).drop(*LINEAGE_COLUMNS, "Churn"), f"{work}/silver"))
+    contract = spark.read.parquet(stage(star.dim_contract(silver), f"{work}/contract"))
+    services = spark.read.parquet(stage(star.dim_services(silver), f"{work}/services"))
+    return star.widen_silver(silver, contract, services)
 
 
 # ----------------------------------------------------------------- raw audits
@@ -236,14 +242,29 @@ def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_hot_ids(subscriber_rows(spark, data_dir), 0.01)
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per subscriber and snapshot, written once for the several looks that history takes at it."""
+    snapshots = history.per_snapshot(subscriber_rows(spark, data_dir))
+    return spark.read.parquet(stage(snapshots, new_work_dir(spark, "snapshots")))
+
+
 def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of every subscriber's plan with validity periods."""
-    return history.plan_versions(history.per_snapshot(subscriber_rows(spark, data_dir)))
+    return history.plan_versions(_snapshots(spark, data_dir))
+
+
+def churn_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn features of every subscriber at every snapshot, from what was known by then."""
+    return history.churn_features(_snapshots(spark, data_dir))
+
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.survival_curve(silver_frame(spark, data_dir))
 
 
 def contract_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between contract types from one snapshot to the next."""
-    return history.contract_moves(history.per_snapshot(subscriber_rows(spark, data_dir)))
+    return history.contract_moves(_snapshots(spark, data_dir))
 
 
 def silver_state_age(spark: SparkSession, data_dir: str) -> DataFrame:

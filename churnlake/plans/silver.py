@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlake.functions.text import epoch_micros
-from churnlake.operators.cleaning import clean_rows, latest_per, silver_rows
+from churnlake.operators.cleaning import SILVER_COLUMNS, clean_rows, latest_per, silver_rows
 from churnlake.operators.quality import GateFailed, table_gate
-from churnlake.plans.publish import ensure_database, register, stage, with_comments
+from churnlake.plans.publish import ensure_database, register, stage, table_format, with_comments
 from churnlake.schema import RAW_SCHEMA, REQUIRED_COLUMNS
 from churnlake.session import new_work_dir
 from churnlake.sources.files import remove_own
@@ -57,17 +58,27 @@ def silver_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rows(subscriber_rows(spark, data_dir))
 
 
-def publish_silver(spark: SparkSession, raw: DataFrame, warehouse: str) -> SilverResult:
+def silver_schema(raw: DataFrame, carried: Sequence[str]) -> T.StructType:
+    """The silver schema with further raw columns before IsSenior."""
+    *fields, is_senior = SILVER_SCHEMA.fields
+    return T.StructType([*fields, *[T.StructField(c, raw.schema[c].dataType) for c in carried], is_senior])
+
+
+def publish_silver(
+    spark: SparkSession, raw: DataFrame, warehouse: str, carried: Sequence[str] = (), fmt: str = "parquet"
+) -> SilverResult:
     """Clean raw rows, gate the written copy, then publish silver.subscribers.
 
     The gate (non-empty, no null required column) runs on the staged copy
     before the catalog entry moves, so a failing run leaves the previous
-    silver table in place. Raises ``GateFailed`` on failure.
+    silver table in place. Raises ``GateFailed`` on failure. ``carried``
+    names further raw columns to keep unchanged; ``fmt`` is the file format.
     """
+    schema = silver_schema(raw, carried)
     ensure_database(spark, SILVER_DB, f"{warehouse}/{SILVER_DB}")
     rows_before = raw.select(F.count(F.lit(1))).first()[0]
-    path = stage(silver_rows(raw), f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", SILVER_SCHEMA)
-    rows, nulls, passed = table_gate(spark.read.parquet(path), REQUIRED_COLUMNS)
+    path = stage(silver_rows(raw, carried), f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", schema, fmt)
+    rows, nulls, passed = table_gate(spark.read.schema(schema).format(fmt).load(path), REQUIRED_COLUMNS)
     log.info("silver: %d raw rows before cleaning, %d after", rows_before, rows)
     if not passed:
         remove_own(spark, path)
@@ -75,7 +86,7 @@ def publish_silver(spark: SparkSession, raw: DataFrame, warehouse: str) -> Silve
             f"silver gate failed: rows={rows}, rows with a null required value={nulls}",
             [("silver", SILVER_TABLE, rows, nulls, False)],
         )
-    register(spark, SILVER_DB, SILVER_TABLE, path, SILVER_SCHEMA)
+    register(spark, SILVER_DB, SILVER_TABLE, path, schema, fmt=fmt)
     return SilverResult(rows_before, rows, path)
 
 
@@ -89,21 +100,32 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_silver(spark: SparkSession, new_raw: DataFrame, warehouse: str) -> SilverResult:
     """Merge newly loaded raw rows into the published silver table.
 
-    New rows are cleaned by the silver row rules and unioned with the stored
-    silver; one survivor per customerID is kept under the silver order, so a
-    late row with an older snapshot never displaces a newer one, unseen ids
-    are inserted, and nothing is deleted. Merging the same rows again yields
-    the same table. The merged version is staged and gated before the
-    catalog moves to it; the old version stays readable meanwhile.
+    New rows are cleaned by the silver row rules, and of each subscriber's
+    stored and new rows the first under the silver order is kept, so a late
+    row with an older snapshot never displaces a newer one, unseen ids are
+    inserted, and nothing is deleted. Merging the same rows again yields the
+    same table. Only subscribers among the new rows are compared; all others
+    go from the stored table to the new version as they are. The merged
+    version is staged and gated before the catalog moves to it; the old
+    version stays readable meanwhile.
     """
-    current = spark.table(f"{SILVER_DB}.{SILVER_TABLE}").select(*SILVER_SCHEMA.fieldNames())
-    merged = latest_per(current.unionByName(clean_rows(new_raw)), ["customerID"])
-    path = stage(merged, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", SILVER_SCHEMA)
-    rows, nulls, passed = table_gate(spark.read.parquet(path), REQUIRED_COLUMNS)
+    current = spark.table(f"{SILVER_DB}.{SILVER_TABLE}")
+    carried = [c for c in current.columns if c not in SILVER_COLUMNS]
+    fmt = table_format(spark, SILVER_DB, SILVER_TABLE)
+    # Written first, so that Spark knows its size when it joins the stored table with it.
+    arrived = stage(latest_per(clean_rows(new_raw, carried), ["customerID"], carried), f"{warehouse}/{SILVER_DB}/_arrived")
+    fresh = spark.read.parquet(arrived)
+    ids = fresh.select("customerID")
+    contested = current.join(ids, "customerID", "left_semi").unionByName(fresh)
+    untouched = current.join(ids, "customerID", "left_anti")
+    merged = untouched.unionByName(latest_per(contested, ["customerID"], carried))
+    path = stage(merged, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", current.schema, fmt)
+    remove_own(spark, arrived)
+    rows, nulls, passed = table_gate(spark.read.schema(current.schema).format(fmt).load(path), REQUIRED_COLUMNS)
     if not passed:
         remove_own(spark, path)
         raise GateFailed(f"silver gate failed after merge: rows={rows}, nulls={nulls}", [("silver", SILVER_TABLE, rows, nulls, False)])
-    register(spark, SILVER_DB, SILVER_TABLE, path, SILVER_SCHEMA)
+    register(spark, SILVER_DB, SILVER_TABLE, path, current.schema, fmt=fmt)
     return SilverResult(-1, rows, path)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from churnlake.plans import expected_sql as X
+from churnlake.plans import landing
 from churnlake.plans import reports as R
 from helpers import assert_same
 
@@ -43,6 +44,9 @@ CASES = [
     ("snapshot_churn_trend", R.snapshot_churn_trend, X.SNAPSHOT_CHURN_TREND),
     ("subscribers_by_source", R.subscribers_by_source, X.SUBSCRIBERS_BY_SOURCE),
     ("silver_state_age", R.silver_state_age, X.SILVER_STATE_AGE),
+    ("churn_feature_history", R.churn_feature_history, X.CHURN_FEATURE_HISTORY),
+    ("churn_survival_curve", R.churn_survival_curve, X.CHURN_SURVIVAL_CURVE),
+    ("extract_content_drift", landing.extract_content_drift, X.EXTRACT_CONTENT_DRIFT),
 ]
 
 
