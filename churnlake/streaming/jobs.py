@@ -34,10 +34,13 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlake.functions.text import churn_label, epoch_micros, trim_spaces
 from churnlake.operators.cleaning import SILVER_COLUMNS, clean_rows, from_survivor_key, latest_per, survivor_key
 from churnlake.plans import bronze
-from churnlake.plans.silver import SILVER_SCHEMA
+from churnlake.plans.publish import ensure_database, qualified, quote_ident
+from churnlake.plans.silver import SILVER_DB, SILVER_SCHEMA
 from churnlake.schema import RAW_SCHEMA
 from churnlake.streaming import state
 
+LIVE_TABLE = "live_subscribers"
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 DASHBOARD_SCHEMA = T.StructType(
@@ -196,22 +199,38 @@ def start_silver_state(
     survivor key; partial aggregation combines rows map-side, so a heavy id
     sends one row per partition, and each micro-batch touches only the
     subscribers it holds. Subscribers whose state was updated are written
-    per batch as a change feed; the full silver is read from the state
-    (``silver_from_state``). At scale, a RocksDB state store provider keeps
-    the state off the heap.
+    per batch as a change feed, over which ``silver.live_subscribers`` is
+    published: readers by name see every subscriber's latest change, while a
+    batch writes only its own. At scale, a RocksDB state store provider
+    keeps the state off the heap.
     """
+    ensure_database(spark, SILVER_DB, changes_root.rstrip("/").rsplit("/", 1)[0])
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        state.write_version(batch, changes_root, batch_id)
+        publish_live_silver(spark, changes_root)
+
     cleaned = clean_rows(raw_stream(spark, raw_dir, files_per_batch))
     best = cleaned.groupBy("customerID").agg(F.min(survivor_key(SILVER_COLUMNS)).alias("best"))
     changed = best.select(*from_survivor_key(F.col("best"), SILVER_COLUMNS))
     return (
         changed.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: state.write_version(b, changes_root, i))
+        .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def publish_live_silver(spark: SparkSession, changes_root: str) -> None:
+    """Publish silver.live_subscribers: each subscriber as the newest batch that changed them left them."""
+    columns = ", ".join(quote_ident(c) for c in SILVER_COLUMNS)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(SILVER_DB, LIVE_TABLE)} AS SELECT latest.* FROM ("
+        f"SELECT max_by(struct({columns}), batch) AS latest FROM parquet.{quote_ident(changes_root)} GROUP BY customerID)"
+    )
+
+
 def silver_from_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """Silver as held in the state of ``start_silver_state`` (latest, or as of ``batch_id``)."""
     reader = spark.read.format("statestore")

@@ -92,6 +92,7 @@ def test_state_store_silver_and_change_feed(spark, sf001, scratch):
     query.awaitTermination()
     assert query.exception() is None
     assert_same(jobs.silver_from_state(spark, ckpt), sf001, X.SILVER_CLEAN)
+    assert_same(spark.table("silver.live_subscribers"), sf001, X.SILVER_CLEAN)
     # Replaying the change feed in batch order, last change per subscriber wins, gives silver too.
     batches = state.committed_batches(spark, changes)
     assert len(batches) >= 2
