@@ -3,13 +3,17 @@
 Repetitive text compresses far better than prose, and encoded or random text far
 worse. How well prose itself compresses depends on its length, so the accepted
 ratio of raw to zstandard-compressed bytes is a band per length. The whole text
-is held against the band of its length, and each fixed chunk of a longer text
-against the band for chunks, which finds a bad stretch that the whole hides.
+is held against the band of its length, and so is each fixed chunk of a longer
+text, which finds a bad stretch that the whole hides. Scripts whose letters take
+several bytes compress differently and have bands of their own.
+
+Text strewn with symbols compresses about like prose, so it is known by the
+symbols themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,27 +23,41 @@ from pyspark.sql import functions as F
 
 from churnlake.sources.tables import read_table
 
-#: (from so many UTF-8 bytes, least ratio, greatest ratio) for whole texts.
-BANDS = (
-    (0, 0.0, 2.10),
-    (512, 1.15, 2.20),
-    (1024, 1.25, 2.35),
-    (2048, 1.35, 2.45),
-    (4096, 1.40, 2.55),
-    (8192, 1.45, 2.62),
-    (16384, 1.50, 2.72),
-    (32768, 1.50, 2.85),
-    (131072, 1.50, 3.10),
-)
+#: (from so many UTF-8 bytes, least ratio, greatest ratio), by whether letters mostly take one byte.
+#: The greatest ratios lie about a tenth above licences, manuals and program messages in 30 languages.
+BANDS = {
+    True: (
+        (0, 0.0, 2.60),
+        (512, 1.15, 2.75),
+        (1024, 1.25, 2.90),
+        (2048, 1.35, 3.10),
+        (4096, 1.40, 3.30),
+        (8192, 1.45, 3.50),
+        (16384, 1.50, 3.60),
+    ),
+    False: (
+        (0, 0.0, 2.60),
+        (512, 1.15, 3.10),
+        (1024, 1.25, 3.70),
+        (2048, 1.35, 4.05),
+        (4096, 1.40, 4.30),
+        (8192, 1.45, 4.60),
+        (16384, 1.50, 5.00),
+        (32768, 1.50, 5.40),
+    ),
+}
+#: UTF-8 bytes per character from which letters count as taking several.
+WIDE = 1.5
 CHUNK_BYTES = 4096
-#: Least and greatest ratio of one chunk, and the share of chunks that may lie outside.
-CHUNK_BAND = (1.35, 2.55)
+#: The share of chunks that may lie outside the band.
 CHUNK_TOLERANCE = 0.25
 LEVEL = 3
 #: The plain rules: fewest words, and the greatest share of words in repeated 3-word windows.
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
+#: Greatest share of symbols among the characters of words; in prose they stay below 0.06.
+MAX_SYMBOL_SHARE = 0.1
 
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -47,6 +65,9 @@ RESULT = (
 )
 
 
+_CONTINUATION = bytes(range(0x80, 0xC0))
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside 3-word windows that occur at least twice in the text."""
     if len(words) < 4:
@@ -64,12 +85,16 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def _limits(n_bytes: int, bands: Sequence[tuple[int, float, float]]) -> tuple[float, float]:
-    return next((low, high) for start, low, high in reversed(bands) if n_bytes >= start)
+def in_band(raw: bytes, ratio: float) -> bool:
+    """Whether prose of the length and script of this UTF-8 text can have this ratio."""
+    characters = len(raw.translate(None, _CONTINUATION))
+    bands = BANDS[len(raw) < WIDE * characters]
+    low, high = next((low, high) for start, low, high in reversed(bands) if len(raw) >= start)
+    return low <= ratio <= high
 
 
 def compression(raw: bytes, squeeze, chunk_bytes: int = CHUNK_BYTES) -> tuple[float, float]:
-    """Ratio of the whole text, and the share of its chunks outside the chunk band.
+    """Ratio of the whole text, and the share of its chunks outside their band.
 
     The last chunk ends with the text and may overlap the one before it, so every
     byte is in a chunk of full size. A text of at most one chunk has no chunks.
@@ -78,12 +103,12 @@ def compression(raw: bytes, squeeze, chunk_bytes: int = CHUNK_BYTES) -> tuple[fl
     if len(raw) <= chunk_bytes:
         return ratio, 0.0
     starts = [*range(0, len(raw) - chunk_bytes, chunk_bytes), len(raw) - chunk_bytes]
-    low, high = CHUNK_BAND
-    bad = sum(not low <= chunk_bytes / len(squeeze(raw[s : s + chunk_bytes])) <= high for s in starts)
+    chunks = [raw[s : s + chunk_bytes] for s in starts]
+    bad = sum(not in_band(chunk, chunk_bytes / len(squeeze(chunk))) for chunk in chunks)
     return ratio, bad / len(starts)
 
 
-def measure(text: str | None, squeeze, bands: Sequence[tuple[int, float, float]] = BANDS) -> tuple:
+def measure(text: str | None, squeeze) -> tuple:
     """All measures of one text, in the order of ``RESULT``; null counts as empty."""
     text = text or ""
     raw = text.encode("utf-8", "replace")
@@ -93,10 +118,11 @@ def measure(text: str | None, squeeze, bands: Sequence[tuple[int, float, float]]
     repeats = repeated_words(words)
     failed = len(words) < MIN_WORDS or repeats > MAX_REPEATED_SHARE * len(words)
     ratio, bad_chunks = compression(raw, squeeze)
-    low, high = _limits(len(raw), bands)
-    kept = not failed and low <= ratio <= high and bad_chunks <= CHUNK_TOLERANCE
+    symbols, characters = sum(text.count(c) for c in SYMBOLS), len(text) - spaces
+    prose = symbols <= MAX_SYMBOL_SHARE * characters
+    kept = not failed and prose and in_band(raw, ratio) and bad_chunks <= CHUNK_TOLERANCE
     return (
-        len(words), len(text) - spaces, sum(text.count(c) for c in SYMBOLS), len(lines) - len(set(lines)),
+        len(words), characters, symbols, len(lines) - len(set(lines)),
         repeats, failed, kept, ratio, bad_chunks,
     )
 

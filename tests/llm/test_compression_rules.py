@@ -2,7 +2,34 @@ import random
 import re
 from collections import Counter
 
-from churnlake.llm.compression_rules import compression, document_quality, keep_good, repeated_words
+import zstandard
+
+from churnlake.llm.compression_rules import LEVEL, compression, document_quality, keep_good, measure, repeated_words
+
+# From the Universal Declaration of Human Rights and the Apache License 2.0.
+HINDI = """
+सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतंत्रता और समानता प्राप्त है। उन्हें बुद्धि और अंतरात्मा की
+देन प्राप्त है और परस्पर उन्हें भाईचारे के भाव से बर्ताव करना चाहिए। प्रत्येक व्यक्ति को जीवन, स्वाधीनता और वैयक्तिक
+सुरक्षा का अधिकार है। कोई भी गुलामी या दासता की हालत में न रखा जाएगा, गुलामी प्रथा और गुलामों का व्यापार अपने सभी
+रूपों में निषिद्ध होगा। किसी को भी शारीरिक यातना न दी जाएगी और न किसी के भी प्रति निर्दय, अमानुषिक या अपमानजनक व्यवहार
+होगा। हर किसी को हर जगह कानून की निगाह में व्यक्ति के रूप में स्वीकृति पाने का अधिकार है। कानून की निगाह में सभी समान
+हैं और सभी बिना भेदभाव के समान कानूनी सुरक्षा के अधिकारी हैं। किसी को भी मनमाने ढंग से गिरफ्तार, नजरबंद या देश से
+निकाला न जाएगा।
+"""
+LICENCE = """
+4. Redistribution. You may reproduce and distribute copies of the Work or Derivative Works thereof in any medium, with
+or without modifications, and in Source or Object form, provided that You meet the following conditions: (a) You must
+give any other recipients of the Work or Derivative Works a copy of this License; and (b) You must cause any modified
+files to carry prominent notices stating that You changed the files; and (c) You must retain, in the Source form of
+any Derivative Works that You distribute, all copyright, patent, trademark, and attribution notices from the Source
+form of the Work, excluding those notices that do not pertain to any part of the Derivative Works; and (d) If the Work
+includes a "NOTICE" text file as part of its distribution, then any Derivative Works that You distribute must include
+a readable copy of the attribution notices contained within such NOTICE file, excluding those notices that do not
+pertain to any part of the Derivative Works, in at least one of the following places: within a NOTICE text file
+distributed as part of the Derivative Works; within the Source form or documentation, if provided along with the
+Derivative Works; or, within a display generated by the Derivative Works, if and wherever such third-party notices
+normally appear. The contents of the NOTICE file are for informational purposes only and do not modify the License.
+"""
 
 
 def brute(text):
@@ -52,3 +79,10 @@ def test_chunks_cover_the_end_of_the_text():
     compression(bytes(range(250)) * 40, squeeze, 4096)
     assert [len(s) for s in seen] == [10_000, 4096, 4096, 4096]
     assert seen[-1] == (bytes(range(250)) * 40)[-4096:]
+
+
+def test_real_prose_that_compresses_well_stays_and_symbols_go():
+    squeeze = zstandard.ZstdCompressor(level=LEVEL).compress
+    kept = lambda text: measure(text, squeeze)[6]
+    assert kept(HINDI) and kept(LICENCE)
+    assert not kept(LICENCE.replace(" ", "$$$ "))
