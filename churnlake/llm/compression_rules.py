@@ -7,12 +7,14 @@ is held against the band of its length, and so is each fixed chunk of a longer
 text, which finds a bad stretch that the whole hides. Scripts whose letters take
 several bytes compress differently and have bands of their own.
 
-Text strewn with symbols compresses about like prose, so it is known by the
-symbols themselves.
+Text strewn with symbols compresses about like prose, and so do short texts of
+random hexadecimal or base64 words. The first is known by the symbols themselves,
+the second by words that mix digits, small and capital letters.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,26 +26,29 @@ from pyspark.sql import functions as F
 from churnlake.sources.tables import read_table
 
 #: (from so many UTF-8 bytes, least ratio, greatest ratio), by whether letters mostly take one byte.
-#: The greatest ratios lie about a tenth above licences, manuals and program messages in 30 languages.
+#: The least lie just below licences, manuals and program messages in 30 languages, the greatest about a tenth above.
 BANDS = {
     True: (
-        (0, 0.0, 2.60),
-        (512, 1.15, 2.75),
-        (1024, 1.25, 2.90),
-        (2048, 1.35, 3.10),
-        (4096, 1.40, 3.30),
-        (8192, 1.45, 3.50),
-        (16384, 1.50, 3.60),
+        (0, 1.15, 2.60),
+        (512, 1.20, 2.75),
+        (1024, 1.42, 2.90),
+        (2048, 1.60, 3.10),
+        (4096, 1.75, 3.30),
+        (8192, 1.85, 3.50),
+        (16384, 2.00, 3.60),
+        (32768, 2.15, 3.60),
+        (131072, 2.40, 3.60),
     ),
     False: (
-        (0, 0.0, 2.60),
-        (512, 1.15, 3.10),
-        (1024, 1.25, 3.70),
-        (2048, 1.35, 4.05),
-        (4096, 1.40, 4.30),
-        (8192, 1.45, 4.60),
-        (16384, 1.50, 5.00),
-        (32768, 1.50, 5.40),
+        (0, 1.15, 2.60),
+        (512, 1.18, 3.10),
+        (1024, 1.22, 3.70),
+        (2048, 1.38, 4.05),
+        (4096, 1.50, 4.30),
+        (8192, 1.65, 4.60),
+        (16384, 1.78, 5.00),
+        (32768, 1.95, 5.40),
+        (131072, 2.30, 5.40),
     ),
 }
 #: UTF-8 bytes per character from which letters count as taking several.
@@ -65,6 +70,12 @@ RESULT = (
 )
 
 
+#: Greatest share of words that look encoded; in prose it stays below 0.3.
+MAX_ENCODED_SHARE = 0.5
+_ENCODED = re.compile(
+    rb"(?<!\S)(?=[A-Za-z0-9+/=_-]*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]))[A-Za-z0-9+/=_-]+(?!\S)"
+)
+_NO_MARK = bytes(set(range(256)) - set(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
 
@@ -85,6 +96,13 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def is_encoded(raw: bytes, n_words: int) -> bool:
+    """Whether too many words mix digits with letters, or have a capital after a small letter."""
+    most = MAX_ENCODED_SHARE * n_words
+    # each such word has a digit or a capital, and most prose has too few of them to need the search
+    return len(raw.translate(None, _NO_MARK)) > most and sum(1 for _ in _ENCODED.finditer(raw)) > most
+
+
 def in_band(raw: bytes, ratio: float) -> bool:
     """Whether prose of the length and script of this UTF-8 text can have this ratio."""
     characters = len(raw.translate(None, _CONTINUATION))
@@ -119,7 +137,7 @@ def measure(text: str | None, squeeze) -> tuple:
     failed = len(words) < MIN_WORDS or repeats > MAX_REPEATED_SHARE * len(words)
     ratio, bad_chunks = compression(raw, squeeze)
     symbols, characters = sum(text.count(c) for c in SYMBOLS), len(text) - spaces
-    prose = symbols <= MAX_SYMBOL_SHARE * characters
+    prose = symbols <= MAX_SYMBOL_SHARE * characters and not is_encoded(raw, len(words))
     kept = not failed and prose and in_band(raw, ratio) and bad_chunks <= CHUNK_TOLERANCE
     return (
         len(words), characters, symbols, len(lines) - len(set(lines)),

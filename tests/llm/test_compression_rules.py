@@ -1,5 +1,6 @@
 import random
 import re
+import string
 from collections import Counter
 
 import zstandard
@@ -86,3 +87,13 @@ def test_real_prose_that_compresses_well_stays_and_symbols_go():
     kept = lambda text: measure(text, squeeze)[6]
     assert kept(HINDI) and kept(LICENCE)
     assert not kept(LICENCE.replace(" ", "$$$ "))
+
+
+def test_random_words_of_any_number_go():
+    squeeze = zstandard.ZstdCompressor(level=LEVEL).compress
+    draw = random.Random(3)
+    for symbols in ("0123456789abcdef", string.ascii_letters + string.digits + "+/"):
+        for size in (4, 8, 32):
+            for count in (50, 100, 200, 500, 1000, 2000):
+                text = " ".join("".join(draw.choices(symbols, k=size)) for _ in range(count))
+                assert not measure(text, squeeze)[6], (symbols, size, count)
