@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates, with Spark's own functions.
 
 E-mail addresses, phone numbers, IP addresses, card and account numbers and names
-after a title give way to invented ones of the same kind and format. A surrogate is
+after a title, with all other mentions of these in the same document, give way to
+invented ones of the same kind and format. A surrogate is
 drawn from a keyed hash of what it replaces, so one person keeps one surrogate in all
 documents, and without the key nobody can work backwards.
 
@@ -27,6 +28,17 @@ TITLES = {
     "male": "Mr|Herr|Monsieur|Señor|Sr|Signor|г-н|Господин|Κύριος",
     "person": "Dr|Prof",
 }
+_ANY_TITLE = "|".join(TITLES.values())
+#: What may stand between a title and a name, and between two parts of a name.
+_AFTER_TITLE, _SPACE = r"(?:\.?[\s\x{a0}]|\.)", r"[ \x{a0}]"
+#: One word of a name, small words that belong to a name, and a word or initial with those before it.
+WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+"
+_SMALL = rf"(?:(?:van|von|vom|zu|zur|der|den|dem|de|del|della|di|da|do|dos|das|du|la|las|los|le|ten|ter|bin|ibn|al|el|y|af|av){_SPACE})"
+_PART = rf"{_SMALL}{{0,3}}+(?!(?:{_ANY_TITLE})(?!\p{{L}}))(?:\p{{Lu}}\.|{WORD})"
+NAME = (
+    rf"(?=\p{{Lu}}|{_SMALL})(?<=[\s\x{{a0}}.])(?<=(?<!\p{{L}})(?:{_ANY_TITLE}){_AFTER_TITLE})"
+    rf"{_PART}(?:(?:{_SPACE}|-|(?<=\.)){_PART}){{0,7}}+"
+)
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: What counts as personal data; the first that matches at a place decides.
 ENTITY = "|".join(
@@ -37,7 +49,7 @@ ENTITY = "|".join(
         rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
         r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
         r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
-        rf"(?=\p{{Lu}})(?<= )(?<=(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+        NAME,
     )
 )
 #: Sixteen syllables per script for invented names, one for each digit of the hash, and endings by gender.
@@ -105,19 +117,28 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     return _let(F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt), 256), drawn)
 
 
-def _parts(found: Column, before: Column) -> Column:
-    """What an occurrence consists of, as an array of (kind, value) in canonical form."""
+def _parts(found: Column, before: Column, names: Column | None) -> Column:
+    """What an occurrence consists of, as an array of (kind, value) in canonical form.
+
+    A name without a title takes the kind that it has among the document's ``names``.
+    """
     part = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
     gender = F.lit("person")
     for name in ("male", "female"):
-        gender = F.when(before.rlike(rf"(?<!\p{{L}})(?:{TITLES[name]})\.? $"), F.lit(name)).otherwise(gender)
-    names = F.split(F.lower(found), " ")
+        gender = F.when(before.rlike(rf"(?<!\p{{L}})(?:{TITLES[name]}){_AFTER_TITLE}$"), F.lit(name)).otherwise(gender)
+    pieces = F.split(found, rf"(?<=\.){_SPACE}?|{_SPACE}", -1)
+    words = lambda piece, i: F.transform(
+        F.regexp_extract_all(piece, F.lit(WORD), F.lit(0)), lambda w: part(F.when(i == F.size(pieces) - 1, "surname").otherwise(gender), F.lower(w))
+    )
+    titled = F.flatten(F.transform(pieces, words))
+    if names is not None:
+        known = F.filter(names, lambda n: n["value"] == F.lower(found))
+        titled = F.when(before.rlike(rf"(?<!\p{{L}})(?:{_ANY_TITLE}){_AFTER_TITLE}$"), titled).otherwise(F.array(F.coalesce(F.get(known, F.lit(0)), part(F.lit("surname"), F.lower(found)))))
     return (
         F.when(found.contains("@"), F.array(part(F.lit("email"), F.lower(found))))
         .when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$"), F.array(part(F.lit("ip"), found)))
         .when(found.rlike(r"^[0-9+(]"), F.array(part(F.lit("number"), F.regexp_replace(found, "[^0-9]", ""))))
-        .when(F.size(names) == 2, F.array(part(gender, names[0]), part(F.lit("surname"), names[1])))
-        .otherwise(F.array(part(F.lit("surname"), names[0])))
+        .otherwise(titled)
     )
 
 
@@ -128,20 +149,37 @@ def _in_format(found: Column, parts: Column, made: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), "[^0-9]", ""))
         return F.when(char.between("0", "9"), F.substring(made[0], place, F.lit(1))).otherwise(char)
 
+    def word(name: Column, old: Column) -> Column:
+        return F.when(F.length(old) == 1, F.substring(F.initcap(name), 1, 1)).otherwise(F.initcap(name))
+
+    words = F.zip_with(made, F.regexp_extract_all(found, F.lit(WORD), F.lit(0)), word)
     kind = parts[0]["kind"]
     return (
         F.when(kind == "number", F.array_join(F.transform(F.split(found, ""), digit), ""))
         .when(kind.isin("email", "ip"), made[0])
-        .otherwise(F.initcap(F.array_join(made, " ")))
+        .otherwise(F.array_join(F.zip_with(F.split(found, WORD, -1), words, lambda b, w: F.concat(b, F.coalesce(w, F.lit("")))), ""))
     )
 
 
+def _each(text: Column, pattern: Column, names: Column | None = None) -> Column:
+    """Array of (before, found, parts): each match of the pattern and the text up to it."""
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    hit = lambda b, f: F.struct(b.alias("before"), f.alias("found"), _parts(f, b, names).alias("parts"))
+    return F.when(F.rlike(text, pattern), F.zip_with(F.slice(between, 1, F.size(found)), found, hit))
+
+
 def _occurrences(docs: DataFrame, text_col: str, hits: str) -> DataFrame:
-    """The rows with an array of (before, found, parts): each entity and the text up to it."""
-    text = F.col(text_col)
-    between, found = F.split(text, ENTITY, -1), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    each = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, f: F.struct(b.alias("before"), f.alias("found"), _parts(f, b).alias("parts")))
-    return docs.withColumn(hits, F.when(text.rlike(ENTITY), each))
+    """The rows with an array of (before, found, parts) for all entities.
+
+    Names found after a title are entities wherever else the text has them with a capital.
+    """
+    text, names = F.col(text_col), unused(docs, "names")
+    titled = F.array_distinct(F.flatten(F.transform(_each(text, F.lit(NAME)), lambda hit: hit["parts"])))
+    rows = docs.withColumn(names, F.filter(titled, lambda part: F.length(part["value"]) > 1))
+    known = F.array_join(F.transform(names, lambda part: part["value"]), "|")
+    mention = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{M}])(?=\p{Lu})(?iu:"), known, F.lit(r")(?![\p{L}\p{M}])"))
+    found = F.when(F.size(names) > 0, _each(text, mention, F.col(names))).otherwise(_each(text, F.lit(ENTITY)))
+    return rows.withColumn(hits, found).drop(names)
 
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame | None:
@@ -165,7 +203,7 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
 
     E-mail addresses differing in case, and numbers differing in punctuation, are one
     entity; given names and surnames are replaced each for itself, so a person keeps
-    the surname with and without the given name. Null texts stay null, texts without
+    the surname with and without the given name, and with or without a title. Null texts stay null, texts without
     personal data stay as they are, and equal texts stay equal.
     """
     hits, again, end = unused(docs, "hits"), unused(docs, "redrawn"), unused(docs, "rest")

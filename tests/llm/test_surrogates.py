@@ -39,6 +39,23 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert replaced(spark) == got != replaced(spark, key="other")
 
 
+def test_whole_names_go_with_and_without_title(spark):
+    """The people are made up for this test."""
+    rows = [
+        (1, "Mr. J. Smith, Mr O'Brien and Mr John F. Kennedy. O'Brien's car."),
+        (2, "Dr. Anna Maria Lopez and Mrs Anna Smith-Jones. Later Anna Lopez met SMITH, not the smith."),
+        (3, "Anna Smith was here, as Prof. Dr. Anna Smith said to Frau von der Leyen. Anna left."),
+        (4, "Anna Smith has no title here."),
+    ]
+    got = replaced(spark, rows)
+    for text in got[:3]:
+        assert not re.search("Smith|SMITH|Brien|John|Kennedy|Anna|Maria|Lopez|Jones|Leyen", text), text
+    assert re.fullmatch(r"Mr\. [A-Z]\. \w+, Mr (\w+) and Mr \w+ [A-Z]\. \w+\. \1's car\.", got[0])
+    assert re.fullmatch(r"Dr\. (\w+) \w+ (\w+) and Mrs \w+ (\w+)-\w+\. Later \w+ \2 met \3, not the smith\.", got[1])
+    assert re.fullmatch(r"(\w+) (\w+) was here, as Prof\. Dr\. \1 \2 said to Frau von der \w+\. \1 left\.", got[2])
+    assert got[3] == rows[3][1]
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     """With ten possible first draws for sixty addresses, most have to draw again."""
     real = surrogates.surrogate
