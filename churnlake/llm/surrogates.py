@@ -41,7 +41,7 @@ NAME = (
 )
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: What counts as personal data; the first that matches at a place decides.
-ENTITY = "|".join(
+PLAIN_ENTITY = "|".join(
     (
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
         r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
@@ -49,9 +49,9 @@ ENTITY = "|".join(
         rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
         r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
         r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
-        NAME,
     )
 )
+ENTITY = f"{PLAIN_ENTITY}|{NAME}"
 #: Sixteen syllables per script for invented names, one for each digit of the hash, and endings by gender.
 SYLLABLES = {
     "Cyrillic": "ба ве га до жу зи ка ле ми но па ру са то фе ха",
@@ -175,10 +175,12 @@ def _occurrences(docs: DataFrame, text_col: str, hits: str) -> DataFrame:
     """
     text, names = F.col(text_col), unused(docs, "names")
     titled = F.array_distinct(F.flatten(F.transform(_each(text, F.lit(NAME)), lambda hit: hit["parts"])))
-    rows = docs.withColumn(names, F.filter(titled, lambda part: F.length(part["value"]) > 1))
-    known = F.array_join(F.transform(names, lambda part: part["value"]), "|")
+    # the search for names is slow, and most texts have no title
+    rows = docs.withColumn(names, F.when(text.rlike(rf"(?:{_ANY_TITLE}){_AFTER_TITLE}"), titled))
+    full = F.filter(names, lambda part: F.length(part["value"]) > 1)
+    known = F.when(F.size(full) > 0, F.array_join(F.transform(full, lambda part: part["value"]), "|")).otherwise("(?!)")
     mention = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{M}])(?=\p{Lu})(?iu:"), known, F.lit(r")(?![\p{L}\p{M}])"))
-    found = F.when(F.size(names) > 0, _each(text, mention, F.col(names))).otherwise(_each(text, F.lit(ENTITY)))
+    found = F.when(F.size(names) > 0, _each(text, mention, F.col(names))).otherwise(_each(text, F.lit(PLAIN_ENTITY)))
     return rows.withColumn(hits, found).drop(names)
 
 
