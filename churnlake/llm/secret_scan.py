@@ -28,12 +28,17 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "entropy"]
 
-WINDOW = 24
+#: Short enough for a 128-bit key in base64, which has 22 characters.
+WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes from the narrowest on: symbols, and bits per character from which a window is a secret.
+#: Nine in ten random keys of 22 characters reach the limit of their class.
 CLASSES: Mapping[str, tuple[str, float]] = {
-    "hex": ("0123456789ABCDEFabcdef", 3.1),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 4.0),
+    "hex": ("0123456789ABCDEFabcdef", 3.05),
+    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567=", 3.45),
+    "lower": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.5),
+    "upper": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.5),
+    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.85),
 }
 #: Strings that look random but are public or made up.
 ALLOWED = (
