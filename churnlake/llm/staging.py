@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlake.session import new_work_dir
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and Spark knows
     the table's size when it plans joins.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.llm.staging import shared_folder, staged
-from churnlake.llm.vocabulary import encoder
+from churnlake.llm.vocabulary import encoder, groups
 from churnlake.sources.tables import read_table
 
 MAGIC = b"TOKPFOR1"
@@ -172,12 +172,13 @@ def write_token_files(
         store.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}.tokens"
-        end = np.array([end_id], np.uint32)
         out = store.open_output_stream(f"{root}/{name}", compression=None)
         writer = BlockWriter(out)
         for batch in batches:
-            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                writer.add(doc_id, np.append(words.ids(text.as_py() or ""), end))
+            doc_ids = iter(batch.column("id").to_pylist())
+            for texts in groups(batch.column("text").to_pylist()):
+                for ids in words.encode(texts).ended(end_id).split():
+                    writer.add(next(doc_ids), ids)
         writer.close()
         out.close()
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "documents": [len(writer.documents)], "tokens": [writer.tokens]})

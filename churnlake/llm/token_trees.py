@@ -9,19 +9,34 @@ to the root.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.vocabulary import WordEncoder, encoder, pieces
+from churnlake.llm.vocabulary import TextEncoder, encoder, groups, pieces, spread
 
 #: Pieces in a leaf.
 LEAF = 32
 
 
+def leaves_of(texts: Sequence[str], words: TextEncoder) -> list[np.ndarray]:
+    """(characters, tokens) of each leaf of every text, all texts encoded together."""
+    firsts, rest, others = words.cut(texts)
+    starts = np.cumsum(others + 1) - others - 1
+    table = np.empty((len(firsts) + len(rest), 2), dtype=np.int64)
+    later = np.ones(len(table), dtype=bool)
+    later[starts] = False
+    table[starts] = np.stack([pc.utf8_length(firsts).to_numpy(), words.counts(firsts)], axis=1)
+    table[later] = np.stack([pc.utf8_length(rest).to_numpy() + 1, words.counts(rest, " ")], axis=1)
+    per_text = others // LEAF + 1
+    cuts = np.repeat(starts, per_text) + LEAF * spread(np.zeros(len(starts), np.int64), per_text)
+    return np.split(np.add.reduceat(table, cuts, axis=0), np.cumsum(per_text)[:-1]) if len(texts) else []
+
+
 class TokenTree:
     """Lengths and token counts of a text's leaves, and their sums over a binary tree.
 
@@ -29,19 +44,18 @@ class TokenTree:
     are the last half. Each row is (characters, tokens).
     """
 
-    def __init__(self, text: str, words: WordEncoder):
+    def __init__(self, text: str, words: TextEncoder, leaves: np.ndarray | None = None):
         self.text, self.words, self.encoded = text, words, 0
-        self._build(self._leaves(text))
+        self._build(leaves_of([text], words)[0] if leaves is None else leaves)
 
     def _leaves(self, text: str) -> list[tuple[int, int]]:
-        """(characters, tokens) of each leaf of a text that starts and ends at cuts."""
+        """(characters, tokens) of each leaf of a short text that starts and ends at cuts."""
         self.encoded += len(text)
-        first, *rest = pieces(text)
-        counts = [len(self.words.tokenizer.encode(first, add_special_tokens=False).ids), *(len(ids) // 4 for ids in self.words.encoded(rest))]
-        sizes = [len(first), *(len(p) + 1 for p in rest)]
-        return [(sum(sizes[i : i + LEAF]), sum(counts[i : i + LEAF])) for i in range(0, len(sizes), LEAF)]
+        cut = pieces(text)
+        parts = [(" " if i else "") + " ".join(cut[i : i + LEAF]) for i in range(0, len(cut), LEAF)]
+        return [(len(p), len(e.ids)) for p, e in zip(parts, self.words.tokenizer.encode_batch_fast(parts, add_special_tokens=False))]
 
-    def _build(self, leaves: list[tuple[int, int]]) -> None:
+    def _build(self, leaves: Sequence) -> None:
         self.size = 1 << max(0, len(leaves) - 1).bit_length()
         self.leaves = len(leaves)
         self.sums = np.zeros((2 * self.size, 2), dtype=np.int64)
@@ -120,12 +134,12 @@ def recount(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary.value)
         names = COUNTS.replace(" long", "").split(", ")
-        tree, current, before, first, done = None, None, 0, 0, 0
+        tree, current, before, done = None, None, 0, 0
         rows: list[tuple] = []
 
         def finish() -> None:
             if tree:
-                rows.append((current, before, tree.tokens, done, len(tree.text), tree.encoded - first))
+                rows.append((current, before, tree.tokens, done, len(tree.text), tree.encoded))
 
         def batch_of_rows() -> pa.RecordBatch:
             columns = list(zip(*rows)) or [[]] * len(names)
@@ -133,11 +147,13 @@ def recount(
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
         for batch in batches:
+            texts = batch.column("new").filter(batch.column("is_text")).to_pylist()
+            leaves = (found for group in groups(texts) for found in leaves_of(group, words))
             for doc_id, start, end, new, is_text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "end", "new", "is_text"))):
                 if is_text:
                     finish()
-                    tree, current, done = TokenTree(new, words), doc_id, 0
-                    before, first = tree.tokens, tree.encoded
+                    tree, current, done = TokenTree(new, words, next(leaves)), doc_id, 0
+                    before = tree.tokens
                 elif tree and doc_id == current:
                     done += 1
                     tree.replace(start, end, new)

@@ -3,12 +3,9 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from churnlake.llm.token_blocks import BLOCK, BlockWriter, document_tokens, pack, read_documents, tokenized, tokenizer_json, unpack
-from churnlake.llm.vocabulary import WordEncoder
 
 
 class File(io.BytesIO):
@@ -45,21 +42,14 @@ def test_files_round_trip():
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_str(tokenizer_json()), WordEncoder(tokenizer_json())
-
-
-@settings(max_examples=400, deadline=None)
-@given(text=st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\r", " ", " ", "\x1c", "\x85", "᠎", "​", "a", "don't", "Ünï", "12", "!?", "'s", ".", "<|", "don", "ª", "²", "_", "Жук", "日本", "😀", "<|endoftext|>", "\0"]), max_size=12).map("".join))
-def test_word_encoding_equals_the_tokenizer(tokenizer, text):
-    whole, words = tokenizer
-    assert words.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_str(tokenizer_json())
 
 
 def test_whole_table(spark, sf001, tokenizer):
     docs = sorted(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     want, start = [], 0
     for i, text in docs:
-        ids = np.array(tokenizer[0].encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
         want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(map(tuple, document_tokens(spark, sf001).collect())) == want

@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 
 from churnlake.llm.token_blocks import tokenizer_json
 from churnlake.llm.token_trees import TokenTree, recount
-from churnlake.llm.vocabulary import WordEncoder
+from churnlake.llm.vocabulary import TextEncoder
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +16,7 @@ def whole():
 
 def test_counts_follow_random_edits(whole):
     draw = random.Random(6)
-    words = WordEncoder(tokenizer_json())
+    words = TextEncoder(tokenizer_json())
     bits = ["the", " ", "  ", "\n", " word", "'s", "ing", " Ünï", "12", " a b c", "", "!? ", " x" * 50]
     for _ in range(30):
         tree = TokenTree("".join(draw.choices(bits, k=draw.choice([0, 3, 900]))), words)
@@ -31,7 +31,7 @@ def test_counts_follow_random_edits(whole):
 
 
 def test_an_edit_encodes_only_its_surroundings():
-    tree = TokenTree("some words of a long text " * 20_000, WordEncoder(tokenizer_json()))
+    tree = TokenTree("some words of a long text " * 20_000, TextEncoder(tokenizer_json()))
     before = tree.encoded
     tree.replace(260_000, 260_005, "other")
     assert tree.encoded - before < 1000
