@@ -117,7 +117,8 @@ def packed_sequences(
     totals = rows.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    placed = rows.join(offsets, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "doc_tokens", "ids")
+    # One row for each partition.
+    placed = rows.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "doc_tokens", "ids")
     cut = staged(shares(placed, length), "sequence-shares", "zstd")
     # A sequence has at most as many shares as tokens.
     parts = cut.where("NOT whole").groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "n_tokens", "ids", "pieces"))).alias("s"))

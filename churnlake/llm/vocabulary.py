@@ -25,7 +25,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tokenizers.models import BPE
 
 #: Characters of text that are encoded together; only speed and memory depend on it.
-GROUP_SIZE = 16 << 20
+GROUP_SIZE = 8 << 20
 #: A space after which the next character is white space, or nothing.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r" (?=\S)")
