@@ -18,9 +18,10 @@ Loading is per file and exactly once:
 
 Rows loaded before the warehouse existed stay where they are: the published
 raw table is a view over that folder and the warehouse's own loads, so no
-run copies the existing raw history. Quarantine and registry live in
-folders beginning with ``_`` inside the loads folder, which Spark's readers
-skip.
+run copies the existing raw history. Only ``rewrite_raw``, for jobs that must
+change stored rows, replaces both by a folder of its own. Quarantine,
+registry and the list of withdrawn files live in folders beginning with
+``_`` inside the loads folder, which Spark's readers skip.
 """
 
 from __future__ import annotations
@@ -30,16 +31,16 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlake.operators.quality import GateFailed
-from churnlake.plans.publish import ensure_database, qualified, quote_ident
+from churnlake.plans.publish import ensure_database, qualified, quote_ident, quote_literal, stage
 from churnlake.schema import BRONZE_SCHEMA, RAW_COLUMNS
 from churnlake.session import new_work_dir
 from churnlake.sources import extract
-from churnlake.sources.files import filesystem, remove_own
+from churnlake.sources.files import filesystem, note_own, remove_own
 from churnlake.sources.tables import extract_lines, landing_files, subscriber_rows, table_path
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,8 @@ RAW_TABLE = "subscriber_rows"
 REGISTRY_SCHEMA = "file_id bigint, load_id string, accepted bigint, rejected bigint, loaded_at timestamp_ntz"
 # Load folders are named load_id=<id>, so reading the loads root yields that partition column.
 LOADS_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
+WITHDRAWN_SCHEMA = "file_id bigint, withdrawn_at timestamp_ntz"
+REWRITES_SCHEMA = "path string, replaced array<string>, rewritten_at timestamp_ntz"
 QUARANTINE_SCHEMA = "file_id bigint, line_no int, line string, reason string, load_id string, quarantined_at timestamp_ntz"
 
 
@@ -71,7 +74,7 @@ def now_ntz() -> F.Column:
     return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:  # the folder does not exist yet
@@ -90,21 +93,66 @@ def raw_table(spark: SparkSession, warehouse: str, base: DataFrame | None = None
 
     Rows loaded before this warehouse existed are never copied; new loads
     are appended to the warehouse's own folder, read by path so a fresh
-    session sees them too.
+    session sees them too. Rows of withdrawn files are left out.
     """
     committed = load_registry(spark, warehouse).select("load_id").distinct()
-    loads = _read_or_empty(spark, raw_root(warehouse), LOADS_SCHEMA)
-    loads = loads.join(committed, "load_id", "left_semi").select(*BRONZE_SCHEMA.fieldNames())
-    return loads if base is None else as_bronze(base).unionByName(loads)
+    loads = read_or_empty(spark, raw_root(warehouse), LOADS_SCHEMA)
+    loads = loads.join(committed, "load_id", "left_semi")
+    if rewrite := last_rewrite(spark, warehouse):
+        base = spark.read.schema(BRONZE_SCHEMA).parquet(rewrite["path"])
+        loads = loads.join(_replaced_loads(spark, warehouse, rewrite["path"]), "load_id", "left_anti")
+    loads = loads.select(*BRONZE_SCHEMA.fieldNames())
+    rows = loads if base is None else (base if rewrite else as_bronze(base)).unionByName(loads)
+    return rows.join(withdrawn_files(spark, warehouse), "file_id", "left_anti").select(*BRONZE_SCHEMA.fieldNames())
+
+
+def withdrawn_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """file_ids whose rows no longer count and that must not be loaded again."""
+    return read_or_empty(spark, f"{raw_root(warehouse)}/_withdrawn", WITHDRAWN_SCHEMA).select("file_id").distinct()
+
+
+def withdraw(spark: SparkSession, warehouse: str, file_ids: DataFrame) -> None:
+    """Take the rows of these files out of the raw table and bar the files from loading."""
+    file_ids.select("file_id").withColumn("withdrawn_at", now_ntz()).write.mode("append").parquet(f"{raw_root(warehouse)}/_withdrawn")
+
+
+def last_rewrite(spark: SparkSession, warehouse: str) -> Row | None:
+    """The latest folder that replaces earlier rows and loads, or None."""
+    rewrites = read_or_empty(spark, f"{raw_root(warehouse)}/_rewrites", REWRITES_SCHEMA)
+    return rewrites.select("path", "rewritten_at").orderBy(F.desc("rewritten_at")).first()
+
+
+def _replaced_loads(spark: SparkSession, warehouse: str, path: str) -> DataFrame:
+    rewrites = read_or_empty(spark, f"{raw_root(warehouse)}/_rewrites", REWRITES_SCHEMA)
+    return rewrites.where(F.col("path") == path).select(F.explode("replaced").alias("load_id"))
+
+
+def rewrite_raw(spark: SparkSession, warehouse: str, rows: DataFrame) -> str:
+    """Let these rows stand for all raw rows published so far; returns their folder.
+
+    The record written last makes them count, with the loads they replace. All
+    files seen so far are entered in the registry, so none is loaded again,
+    even one left without rows. No load may run meanwhile.
+    """
+    root = raw_root(warehouse)
+    registry = load_registry(spark, warehouse)
+    seen = spark.table(f"{BRONZE_DB}.{RAW_TABLE}").groupBy("file_id").agg(F.count(F.lit(1)).alias("accepted")).join(registry, "file_id", "left_anti")
+    seen.select("file_id", F.lit("earlier").alias("load_id"), "accepted", F.lit(0).cast("long").alias("rejected"), now_ntz().alias("loaded_at")).write.mode("append").parquet(f"{root}/_loads")
+    path = stage(rows.select(*BRONZE_SCHEMA.fieldNames()), f"{root}/_rewritten", BRONZE_SCHEMA)
+    loads = [name.removeprefix("load_id=") for name in _names(spark, root) if name.startswith("load_id=")]
+    record = spark.createDataFrame([(path, loads)], "path string, replaced array<string>").withColumn("rewritten_at", now_ntz())
+    record.coalesce(1).write.mode("append").parquet(f"{root}/_rewrites")
+    publish_raw(spark, warehouse)
+    return path
 
 
 def load_registry(spark: SparkSession, warehouse: str) -> DataFrame:
-    return _read_or_empty(spark, f"{raw_root(warehouse)}/_loads", REGISTRY_SCHEMA)
+    return read_or_empty(spark, f"{raw_root(warehouse)}/_loads", REGISTRY_SCHEMA)
 
 
 def quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rejected lines with their reason, each (file_id, line_no) once."""
-    q = _read_or_empty(spark, f"{raw_root(warehouse)}/_quarantine", QUARANTINE_SCHEMA)
+    q = read_or_empty(spark, f"{raw_root(warehouse)}/_quarantine", QUARANTINE_SCHEMA)
     return q.select("file_id", "line_no", "line", "reason").dropDuplicates(["file_id", "line_no"])
 
 
@@ -113,9 +161,9 @@ def load_path(warehouse: str, load_id: str) -> str:
 
 
 def files_to_load(spark: SparkSession, warehouse: str, lines: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """file_ids with lines that are neither in the raw table nor in the registry."""
+    """file_ids with lines that are neither in the raw table nor in the registry, and not withdrawn."""
     stored = raw_table(spark, warehouse, base).select("file_id")
-    done = stored.unionByName(load_registry(spark, warehouse).select("file_id"))
+    done = stored.unionByName(load_registry(spark, warehouse).select("file_id")).unionByName(withdrawn_files(spark, warehouse))
     return lines.select("file_id").distinct().join(done, "file_id", "left_anti")
 
 
@@ -179,7 +227,7 @@ def ingest_extracts(
         .select(*BRONZE_SCHEMA.fieldNames())
         .to(BRONZE_SCHEMA)
     )
-    new_rows.write.mode("overwrite").parquet(load_path(warehouse, load_id))
+    new_rows.write.mode("overwrite").parquet(note_own(load_path(warehouse, load_id)))
     (
         counts.withColumn("load_id", F.lit(load_id))
         .withColumn("loaded_at", stamp)
@@ -201,18 +249,28 @@ def publish_raw(spark: SparkSession, warehouse: str, base_path: str | None = Non
     """
     ensure_database(spark, BRONZE_DB, f"{warehouse}/{BRONZE_DB}")
     loads = raw_root(warehouse)
-    if not any(not name.startswith(("_", ".")) for name in _names(spark, loads)):
+    if "load_id=none" not in _names(spark, loads):
         # A placeholder load that no registry entry names gives the folder a schema.
         spark.createDataFrame([], BRONZE_SCHEMA).write.mode("overwrite").parquet(load_path(warehouse, "none"))
-    if "_loads" not in _names(spark, loads):
-        spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("append").parquet(f"{loads}/_loads")
-    committed = f"SELECT load_id FROM parquet.{quote_ident(loads + '/_loads')}"
+    for name, schema in (("_loads", REGISTRY_SCHEMA), ("_withdrawn", WITHDRAWN_SCHEMA)):
+        if name not in _names(spark, loads):
+            spark.createDataFrame([], schema).write.mode("append").parquet(f"{loads}/{name}")
+    rewrite = last_rewrite(spark, warehouse)
+    stored = lambda name: f"parquet.{quote_ident(f'{loads}/{name}')}"
     columns = ", ".join(quote_ident(c) for c in BRONZE_SCHEMA.fieldNames())
-    parts = [f"SELECT {columns} FROM parquet.{quote_ident(loads)} WHERE load_id IN ({committed})"]
-    if base_path:
+    own = f"SELECT {columns} FROM parquet.{quote_ident(loads)} WHERE load_id IN (SELECT load_id FROM {stored('_loads')})"
+    if rewrite:
+        own += f" AND load_id NOT IN (SELECT explode(replaced) FROM {stored('_rewrites')} WHERE path = {quote_literal(rewrite['path'])})"
+        parts = [f"SELECT {columns} FROM parquet.{quote_ident(rewrite['path'])}", own]
+    elif base_path:
         cols = ", ".join(quote_ident(c) for c in RAW_COLUMNS)
-        parts.insert(0, f"SELECT {cols}, CAST(NULL AS STRING) AS region_code FROM parquet.{quote_ident(base_path)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(BRONZE_DB, RAW_TABLE)} AS " + " UNION ALL ".join(parts))
+        parts = [f"SELECT {cols}, CAST(NULL AS STRING) AS region_code FROM parquet.{quote_ident(base_path)}", own]
+    else:
+        parts = [own]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(BRONZE_DB, RAW_TABLE)} AS SELECT {columns} FROM ({' UNION ALL '.join(parts)}) a "
+        f"LEFT ANTI JOIN {stored('_withdrawn')} w ON a.file_id = w.file_id"
+    )
 
 
 def _names(spark: SparkSession, folder: str) -> list[str]:

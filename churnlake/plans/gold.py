@@ -120,15 +120,23 @@ def _gate(name: str, table: str, df: DataFrame, tested: list[str], only_empty: b
 
 
 def build_and_publish_gold(spark: SparkSession, silver: DataFrame, warehouse: str, policy: str = "fail") -> list[Gate]:
-    """Stage, gate and publish the five gold tables from silver rows.
+    """Stage, gate and publish the five gold tables from silver rows; see ``publish_star``."""
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}")
+    return publish_star(spark, dimensions(silver, policy), star.fact_projection(silver), warehouse, policy)
+
 
+def publish_star(
+    spark: SparkSession, dims: dict[str, DataFrame], fact: DataFrame, warehouse: str, policy: str, kept: DataFrame | None = None
+) -> list[Gate]:
+    """Stage, gate and publish four dimensions and the fact.
+
+    ``kept`` holds fact rows that are known to be valid and only pass through.
     Gates run in order (the dimensions, then the fact before and after key
     validation under ``fail``) and stop at the first failure, in which case
     no gold table is replaced and the versions staged by this call are
     removed. Returns the gates evaluated.
     """
-    if policy not in POLICIES:
-        raise ValueError(f"policy must be one of {POLICIES}")
     ensure_database(spark, GOLD_DB, f"{warehouse}/{GOLD_DB}")
     root = f"{warehouse}/{GOLD_DB}"
     strict = policy == "fail"
@@ -139,7 +147,7 @@ def build_and_publish_gold(spark: SparkSession, silver: DataFrame, warehouse: st
             remove_own(spark, path)
         return gates
 
-    for name, df in dimensions(silver, policy).items():
+    for name, df in dims.items():
         path = stage(df, f"{root}/{name}", GOLD_SCHEMAS[name])
         staged[name] = path
         tested = ["customerID"] if (strict and name == "dim_customer") else []
@@ -147,20 +155,20 @@ def build_and_publish_gold(spark: SparkSession, silver: DataFrame, warehouse: st
         if not gates[-1].passed:
             return abandon()
 
-    fact = star.fact_projection(silver)
+    with_kept = lambda rows: rows if kept is None else rows.unionByName(kept)
     if strict:
-        gates.append(_gate("fact_prejoin", FACT_TABLE, fact, list(star.FACT_KEYS.values()), False))
+        gates.append(_gate("fact_prejoin", FACT_TABLE, with_kept(fact), list(star.FACT_KEYS.values()), False))
         if not gates[-1].passed:
             return abandon()
     if policy != "keep":
-        dims = {
+        references = {
             "customer": None,
             "contract": spark.read.parquet(staged["dim_contract"]),
             "services": spark.read.parquet(staged["dim_services"]),
             "payment": spark.read.parquet(staged["dim_payment"]),
         }
-        fact = star.fact_validated(fact, dims)
-    fact_path = stage(fact, f"{root}/{FACT_TABLE}", GOLD_SCHEMAS[FACT_TABLE])
+        fact = star.fact_validated(fact, references)
+    fact_path = stage(with_kept(fact), f"{root}/{FACT_TABLE}", GOLD_SCHEMAS[FACT_TABLE])
     staged[FACT_TABLE] = fact_path
     tested = list(star.FACT_KEYS.values()) if strict else []
     gates.append(_gate("fact", FACT_TABLE, spark.read.parquet(fact_path), tested, not strict))

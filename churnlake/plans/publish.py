@@ -17,6 +17,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnlake.sources.files import note_own
+
+
+#: Properties of a published table that say how and where its rows are stored.
+FORMAT, LOCATION = "data.format", "data.location"
+
 
 def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -39,7 +45,7 @@ def stage(df: DataFrame, table_root: str, declared: T.StructType | None = None,
     """Write rows to a fresh version folder of a table and return its path."""
     path = f"{table_root.rstrip('/')}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     out = df.to(declared) if declared is not None else df
-    out.write.mode("errorifexists").format(fmt).save(path)
+    out.write.mode("errorifexists").format(fmt).save(note_own(path))
     return path
 
 
@@ -54,29 +60,23 @@ def register(
 ) -> None:
     """Point the catalog entry ``db.table`` at a staged folder.
 
-    An entry that keeps its columns, format and properties only moves to the
-    new folder, in one catalog operation. Otherwise a new entry is completed
-    under a name of its own before it takes the old one's place, so no stale
-    schema survives a republish, and one that fails leaves the old table.
+    The entry is a view over the folder, and the catalog replaces a view in a
+    single operation, whatever changes: place, columns, format or properties.
+    So readers by name find the old version or the new one, never neither, and
+    a replacement that fails leaves the old one.
     """
     name = qualified(db, table)
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
-    properties = dict(properties or {})
-    if table_exists(spark, db, table) and (
-        spark.table(name).schema == schema
-        and table_format(spark, db, table) == fmt.lower()
-        and table_properties(spark, db, table) == properties
-    ):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_literal(path)}")
-    else:
-        complete = f"{table}_{uuid.uuid4().hex[:8]}"
-        spark.catalog.createTable(f"{db}.{complete}", path=path, source=fmt, schema=schema)
-        if properties:
-            props = ", ".join(f"{quote_literal(k)}={quote_literal(v)}" for k, v in properties.items())
-            spark.sql(f"ALTER TABLE {qualified(db, complete)} SET TBLPROPERTIES ({props})")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {qualified(db, complete)} RENAME TO {name}")
+    columns = [quote_ident(f.name) for f in schema.fields]
+    comments = [f.metadata.get("comment") for f in schema.fields]
+    listed = ", ".join(f"{c} COMMENT {quote_literal(text)}" if text else c for c, text in zip(columns, comments))
+    kept = {**(properties or {}), FORMAT: fmt.lower(), LOCATION: path}
+    props = ", ".join(f"{quote_literal(k)}={quote_literal(v)}" for k, v in kept.items())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} ({listed}) TBLPROPERTIES ({props}) AS "
+        f"SELECT {', '.join(columns)} FROM {quote_ident(fmt)}.{quote_ident(path)}"
+    )
     spark.catalog.refreshTable(f"{db}.{table}")
 
 
@@ -114,8 +114,12 @@ def table_properties(spark: SparkSession, db: str, table: str) -> dict[str, str]
 
 def table_format(spark: SparkSession, db: str, table: str) -> str:
     """The file format of a published table, in lower case."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, table)}")
-    return described.where("col_name = 'Provider'").first()["data_type"].lower()
+    return table_properties(spark, db, table)[FORMAT]
+
+
+def table_location(spark: SparkSession, db: str, table: str) -> str:
+    """The version folder a published table shows."""
+    return table_properties(spark, db, table)[LOCATION]
 
 
 def table_exists(spark: SparkSession, db: str, table: str) -> bool:

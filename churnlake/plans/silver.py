@@ -119,16 +119,26 @@ def merge_into_silver(spark: SparkSession, new_raw: DataFrame, warehouse: str) -
     contested = current.join(ids, "customerID", "left_semi").unionByName(fresh)
     untouched = current.join(ids, "customerID", "left_anti")
     merged = untouched.unionByName(latest_per(contested, ["customerID"], carried))
-    path = stage(merged, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", current.schema, fmt)
+    path, rows = stage_silver(spark, merged, warehouse, "merge")
     remove_own(spark, arrived)
-    rows, nulls, passed = table_gate(spark.read.schema(current.schema).format(fmt).load(path), REQUIRED_COLUMNS)
-    if not passed:
-        remove_own(spark, path)
-        raise GateFailed(f"silver gate failed after merge: rows={rows}, nulls={nulls}", [("silver", SILVER_TABLE, rows, nulls, False)])
     register(spark, SILVER_DB, SILVER_TABLE, path, current.schema, fmt=fmt)
     return SilverResult(-1, rows, path)
 
 
+def stage_silver(spark: SparkSession, rows: DataFrame, warehouse: str, purpose: str) -> tuple[str, int]:
+    """Write and gate a new version of the published silver table, in its schema and format; returns folder and rows.
+
+    Nothing is published yet. A version that fails is removed and ``GateFailed`` raised.
+    """
+    schema, fmt = spark.table(f"{SILVER_DB}.{SILVER_TABLE}").schema, table_format(spark, SILVER_DB, SILVER_TABLE)
+    path = stage(rows, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", schema, fmt)
+    n, nulls, passed = table_gate(spark.read.schema(schema).format(fmt).load(path), REQUIRED_COLUMNS)
+    if not passed:
+        remove_own(spark, path)
+        raise GateFailed(f"silver gate failed after {purpose}: rows={n}, nulls={nulls}", [("silver", SILVER_TABLE, n, nulls, False)])
+    return path, n
+
+
 def median_load_time(raw: DataFrame) -> F.Column:
     """The approximate median loaded_at of raw rows, as a literal timestamp."""
     micros = raw.agg(F.percentile_approx(epoch_micros("loaded_at"), 0.5, 10000).alias("m")).first()["m"]

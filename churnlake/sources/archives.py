@@ -14,7 +14,6 @@ from __future__ import annotations
 import io
 import logging
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,8 +37,6 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 _CHUNK = 50_000
-#: What opening or reading a damaged, encrypted or unusual archive raises.
-_UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, RuntimeError)
 
 
 def _batch(archive: str, member: int | None, name: str | None, first: int | None, lines: list, error: str | None = None) -> pa.RecordBatch:
@@ -65,7 +62,7 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 yield _batch(path, index, info.filename, first, lines)
                                 first, lines = first + _CHUNK, []
                         yield _batch(path, index, info.filename, first, lines)
-            except _UNREADABLE as exc:
+            except Exception as exc:  # each codec and each kind of damage raises its own
                 yield _batch(path, None, None, None, [None], f"{type(exc).__name__}: {exc}")
 
 

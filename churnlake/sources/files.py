@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+#: Names of the folders that this process has written; each is unique.
+_OWN: set[str] = set()
+
+
 def filesystem(spark: SparkSession, path: str):
     """(FileSystem, Path) for a path, as the session's Hadoop configuration resolves it."""
     jvm = spark.sparkContext._jvm
@@ -32,3 +36,26 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = filesystem(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def note_own(path: str) -> str:
+    """Remember a uniquely named folder as written by this process; returns the path."""
+    _OWN.add(path.rstrip("/").rsplit("/", 1)[-1])
+    return path
+
+
+def remove_superseded(spark: SparkSession, root: str, current: str) -> list[str]:
+    """Delete the folders below ``root`` that this process wrote, but for the current one.
+
+    Folders written earlier are left alone and returned, for whoever looks after them.
+    """
+    left = []
+    for path in subfolders(spark, root) if path_exists(spark, root) else []:
+        name = path.rsplit("/", 1)[-1]
+        if name == current.rstrip("/").rsplit("/", 1)[-1]:
+            continue
+        if name in _OWN:
+            remove_own(spark, path)
+        else:
+            left.append(path)
+    return left
