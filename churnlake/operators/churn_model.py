@@ -10,6 +10,8 @@ partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,6 +25,7 @@ from churnlake.schema import CATEGORY_COLUMNS
 
 NUMERIC_FEATURES = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
 FLAG_FEATURES = ["IsSenior"]
+HISTORY_FEATURES = ["earlier_snapshots", "days_since_previous", "charge_change", "contract_changes"]
 
 
 def held_out(customer_id: Column, folds: int = 5) -> Column:
@@ -30,16 +33,16 @@ def held_out(customer_id: Column, folds: int = 5) -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(folds)) == 0
 
 
-def features(silver: DataFrame) -> DataFrame:
+def features(silver: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Silver rows with model-ready feature columns and the 0/1 label (null if unlabelled)."""
-    numeric = {f"_n_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_FEATURES}
-    missing = {f"_m_{c}": F.col(c).isNull().cast("double") for c in NUMERIC_FEATURES}
+    numeric = {f"_n_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numbers}
+    missing = {f"_m_{c}": F.col(c).isNull().cast("double") for c in numbers}
     flags = {f"_b_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FLAG_FEATURES}
     cats = {f"_c_{c}": F.coalesce(F.col(c), F.lit("<null>")) for c in CATEGORY_COLUMNS}
     return silver.withColumns({**numeric, **missing, **flags, **cats, "label": churn_label("Churn").cast("double")})
 
 
-def pipeline() -> Pipeline:
+def pipeline(numbers: Sequence[str] = NUMERIC_FEATURES) -> Pipeline:
     indexed = [f"_i_{c}" for c in CATEGORY_COLUMNS]
     encoded = [f"_e_{c}" for c in CATEGORY_COLUMNS]
     stages = [
@@ -47,8 +50,8 @@ def pipeline() -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(
             inputCols=encoded
-            + [f"_n_{c}" for c in NUMERIC_FEATURES]
-            + [f"_m_{c}" for c in NUMERIC_FEATURES]
+            + [f"_n_{c}" for c in numbers]
+            + [f"_m_{c}" for c in numbers]
             + [f"_b_{c}" for c in FLAG_FEATURES],
             outputCol="features",
         ),

@@ -97,15 +97,15 @@ def plan_versions(snapshots: DataFrame, tracked: Sequence[str] = PLAN_COLUMNS) -
     )
 
 
-def churn_features(snapshots: DataFrame) -> DataFrame:
+def churn_features(snapshots: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """What was known of every subscriber at every snapshot, with the churn label.
 
     Each row looks only at the subscriber's earlier snapshots, so later
-    loads never change it. Counts run per (subscriber, day) bucket and carry
+    loads never change it. ``carried`` names further columns to append. Counts run per (subscriber, day) bucket and carry
     over from the buckets before.
     """
     columns = ["tenure", "Contract", "MonthlyCharges", "Churn"]
-    rows = with_previous(snapshots.select(KEY, ORDER, *columns), [ORDER, "Contract", "MonthlyCharges"])
+    rows = with_previous(snapshots.select(KEY, ORDER, *columns, *carried), [ORDER, "Contract", "MonthlyCharges"])
     rows = rows.withColumn("_moved", (F.col("_prev").isNotNull() & differs(["Contract"])).cast("long"))
     across = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_n"), F.sum("_moved").alias("_m")).select(
@@ -125,6 +125,7 @@ def churn_features(snapshots: DataFrame) -> DataFrame:
         (F.col("MonthlyCharges") - F.col("_prev.MonthlyCharges")).alias("charge_change"),
         (F.col("_moves_before") + F.col("_moves")).alias("contract_changes"),
         churn_label("Churn").alias("label"),
+        *carried,
     )
 
 

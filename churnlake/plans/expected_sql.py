@@ -581,3 +581,35 @@ JOIN files ON files.file_id = v.file_id AND files.column_name = v.column_name
 LEFT JOIN in_file f ON f.file_id = v.file_id AND f.column_name = v.column_name AND f.value IS NOT DISTINCT FROM v.value
 LEFT JOIN in_baseline b ON b.column_name = v.column_name AND b.value IS NOT DISTINCT FROM v.value
 GROUP BY 1, 2"""
+
+# Silver without the file that was received last of those with raw rows.
+FILE_WITHDRAWAL = "WITH " + SILVER_CTE.replace("FROM subscriber_rows)", """FROM subscriber_rows WHERE file_id <> (
+  SELECT file_id FROM landing_files WHERE file_id IN (SELECT file_id FROM subscriber_rows)
+  ORDER BY received_at DESC NULLS LAST, file_id DESC LIMIT 1))""", 1) + "\nSELECT * FROM silver"
+
+_STATE = ", ".join(c for c in RAW_COLUMNS + ["IsSenior"] if c not in ("file_id", "snapshot_at", "loaded_at"))
+_EARLY = "(SELECT * FROM subscriber_rows WHERE loaded_at <= (SELECT max(loaded_at) - INTERVAL 30 DAY FROM subscriber_rows))"
+# The valid fact, and whether a subscriber's state differs from that of the rows loaded until 30 days before the last.
+GOLD_INCREMENTAL_REFRESH = f"""
+WITH now AS ({SILVER_CLEAN}),
+before AS ({SILVER_CLEAN.replace("FROM subscriber_rows)", f"FROM {_EARLY} e)", 1)}),
+changed AS (SELECT customerID FROM (SELECT {_STATE} FROM now EXCEPT SELECT {_STATE} FROM before))
+SELECT {_FACT}, customerID IN (SELECT customerID FROM changed) AS refreshed FROM now
+WHERE Contract IS NOT NULL AND InternetService IS NOT NULL AND PaymentMethod IS NOT NULL"""
+
+
+def _layer_counts(source: str, column: str) -> str:
+    silver = SILVER_CLEAN.replace("FROM subscriber_rows)", f"FROM {source})", 1)
+    key = lambda table, name: f"SELECT 'gold.{table}', count(DISTINCT {name}) FROM s"
+    return f"""
+WITH s AS ({silver})
+SELECT 'bronze.subscriber_rows' AS table_name, count(*) AS {column} FROM {source}
+UNION ALL SELECT 'silver.subscribers', count(*) FROM s
+UNION ALL {key("dim_customer", "customerID")} UNION ALL {key("dim_contract", "Contract")}
+UNION ALL {key("dim_services", "InternetService")} UNION ALL {key("dim_payment", "PaymentMethod")}
+UNION ALL SELECT 'gold.fact_churn', count(*) FROM s WHERE Contract IS NOT NULL AND InternetService IS NOT NULL AND PaymentMethod IS NOT NULL"""
+
+
+_OTHERS = "(SELECT * FROM subscriber_rows WHERE coalesce(lower(trim(customerID, ' ' || chr(9))) <> '0000-qtest', true)) o"
+# Rows of every layer with and without the house test account.
+SUBSCRIBER_ERASURE = f"SELECT * FROM ({_layer_counts('subscriber_rows', 'rows_before')}) JOIN ({_layer_counts(_OTHERS, 'rows_after')}) USING (table_name)"

@@ -12,11 +12,15 @@ import hashlib
 from pyspark.ml import PipelineModel
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnlake.operators import churn_model
-from churnlake.plans.publish import ensure_database, publish
+from churnlake.operators import churn_model, history, ranking
+from churnlake.operators.cleaning import SILVER_COLUMNS
+from churnlake.plans.publish import ensure_database, publish, stage
 from churnlake.plans.silver import silver_frame
+from churnlake.schema import LINEAGE_COLUMNS
 from churnlake.session import checkpoint_root, new_work_dir
+from churnlake.sources.tables import subscriber_rows
 
 SCORES_TABLE = "churn_scores"
 
@@ -57,3 +61,41 @@ def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_work_dir(spark, "scores")
     ensure_database(spark, "gold", f"{warehouse}/gold")
     return publish(spark, scores, "gold", SCORES_TABLE, f"{warehouse}/gold/{SCORES_TABLE}")
+
+
+#: Days before the latest labelled snapshot that the model must predict.
+BACKTEST_DAYS = 90
+BACKTEST_GROUPS = 10
+
+
+def backtest(spark: SparkSession, raw: DataFrame, work_dir: str, days: int = BACKTEST_DAYS, groups: int = BACKTEST_GROUPS) -> DataFrame:
+    """Learn from snapshots up to ``days`` before the latest, score the later ones, and group these by score.
+
+    A row's features are its cleaned columns and what earlier snapshots told, never
+    ids, lineage or the label. Without an earlier snapshot every score is equal.
+    """
+    known = [c for c in SILVER_COLUMNS if c not in ("customerID", "Churn", "tenure", "Contract", "MonthlyCharges", *LINEAGE_COLUMNS)]
+    rows = history.churn_features(history.per_snapshot(raw), known).where("label IS NOT NULL").withColumnRenamed("label", "Churn")
+    numbers = [*churn_model.NUMERIC_FEATURES, *churn_model.HISTORY_FEATURES]
+    # Written once; fitting then passes over narrow rows.
+    labelled = spark.read.parquet(stage(rows, f"{work_dir}/features"))
+    latest = labelled.agg(F.max("snapshot_at").cast("string")).first()[0]
+    cutoff = F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
+    ready = churn_model.features(labelled.withColumn("Churn", F.when(F.col("Churn") == 1, "yes").otherwise("no")), numbers)
+    past, future = ready.where(F.col("snapshot_at") <= cutoff).persist(StorageLevel.MEMORY_AND_DISK), ready.where(F.col("snapshot_at") > cutoff)
+    try:
+        if past.isEmpty():
+            scored = future.withColumn("score", F.lit(0.5))
+        else:
+            scored = churn_model.pipeline(numbers).fit(past).transform(future)
+            scored = scored.withColumn("score", churn_model.probability(scored))
+        narrow = scored.select("customerID", "snapshot_at", "score", F.col("label").cast("int").alias("label"))
+        ranged = stage(ranking.in_ranges(narrow, "score", F.xxhash64("customerID", "snapshot_at")), f"{work_dir}/scores")
+    finally:
+        past.unpersist()
+    return ranking.lift_by_group(ranking.with_group(spark.read.parquet(ranged), groups))
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How churn of the last 90 days concentrates in the highest scores of a model that knew only what came before."""
+    return backtest(spark, subscriber_rows(spark, data_dir), new_work_dir(spark, "backtest"))

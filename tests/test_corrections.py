@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from churnlake.operators.cleaning import silver_rows
 from churnlake.operators.quality import GateFailed
 from churnlake.plans import bronze, gold, silver
+from churnlake.plans import expected_sql as X
 from churnlake.plans.erasure import LAYERS, RAW, erase_subscribers, subscriber_erasure
 from churnlake.plans.gold_refresh import build_gold, gold_incremental_refresh, last_refresh, refresh_gold
 from churnlake.plans.withdrawal import file_withdrawal, withdraw_files
-from churnlake.sources.tables import landing_files, subscriber_rows, table_path
-from helpers import normalise
+from churnlake.sources.tables import subscriber_rows, table_path
+from helpers import assert_same, normalise
 
 GOLD = [*gold.DIM_KEYS, gold.FACT_TABLE]
 
@@ -73,15 +74,6 @@ def test_withdrawing_everything_changes_nothing(spark, layers):
     assert rows(spark.table("silver.subscribers")) == before and spark.table(RAW).count() == raw.count()
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_last_received_file_is_withdrawn(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    raw = subscriber_rows(spark, data_dir)
-    loaded = {r.file_id for r in raw.select("file_id").distinct().collect()}
-    last = max((r.received_at or dt.datetime.min, r.file_id) for r in landing_files(spark, data_dir).collect() if r.file_id in loaded)[1]
-    assert rows(file_withdrawal(spark, data_dir)) == rows(silver_rows(raw.where(F.col("file_id") != last)))
-
-
 @pytest.mark.parametrize("days", [3, 30, 200, 4000])
 def test_refreshed_gold_equals_a_full_build(spark, sf0001, scratch, days):
     raw = subscriber_rows(spark, sf0001)
@@ -137,9 +129,10 @@ def test_erasure_leaves_no_copy(spark, layers):
     assert erase_subscribers(spark, warehouse, people) == [] and {t: spark.table(t).count() for t in LAYERS} == counts
 
 
-def test_erasure_report(spark, sf0001):
-    report = {r.table_name: (r.rows_before, r.rows_after) for r in subscriber_erasure(spark, sf0001).collect()}
-    raw = subscriber_rows(spark, sf0001)
-    test_rows = raw.where("lower(btrim(customerID, ' \t')) = '0000-qtest'").count()
-    assert set(report) == set(LAYERS) and report[RAW] == (raw.count(), raw.count() - test_rows) and test_rows
-    assert report["silver.subscribers"][0] - report["silver.subscribers"][1] == 1
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (file_withdrawal, X.FILE_WITHDRAWAL), (gold_incremental_refresh, X.GOLD_INCREMENTAL_REFRESH), (subscriber_erasure, X.SUBSCRIBER_ERASURE),
+])
+def test_jobs_match_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, data_dir), data_dir, sql)
