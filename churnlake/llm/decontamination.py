@@ -7,6 +7,10 @@ place in the document less the place in the passage. So shared q-grams are count
 in bands of diagonals that overlap by k; a band that reaches the bound is a region
 worth aligning, and no copy can be missed. The alignment then decides.
 
+A document may quote only part of a long passage. Such a passage is therefore also
+searched in overlapping windows, each with edits of its own, so that any quote of
+``QUOTE`` words holds a whole window.
+
 Benchmarks are taken in blocks of bounded size. Each block's q-gram index goes to
 every task, and every document is searched as a whole.
 """
@@ -30,6 +34,9 @@ EDIT_SHARE = 0.08
 BLOCK_CHARS = 4_000_000
 #: A longer text is searched in overlapping segments of this length, to bound memory.
 SEGMENT_CHARS = 1_000_000
+#: Words of a quote that is found in any longer passage, and of the windows that see to it.
+QUOTE = 50
+WINDOW = 30
 HITS = "array<struct<item_id:long,first_word:int,edits:int>>"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -92,12 +99,22 @@ def band_distance(passage: np.ndarray, text: np.ndarray, first: int, last: int,
     return int(cost[best]), int(begin[best])
 
 
+def windows(passage: str) -> list[str]:
+    """Parts of a passage of which every quote of ``QUOTE`` words holds one; none if it is no longer than that."""
+    words = passage.split(" ")
+    last = len(words) - WINDOW
+    return [" ".join(words[i : i + WINDOW]) for i in [*range(0, last, QUOTE - WINDOW + 1), last]] if len(words) > QUOTE else []
+
+
 class PassageIndex:
     """The q-grams of a block of benchmark passages."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
-        kept = [(i, codes(t)) for i, t in ((i, plain(t)) for i, t in items) if i is not None and len(t) >= Q]
-        self.ids = [i for i, _ in kept]
+        whole = [(i, t) for i, t in ((i, plain(t)) for i, t in items) if i is not None and len(t) >= Q]
+        # Each whole passage is followed by its windows.
+        kept = [(n, codes(part)) for n, (_, t) in enumerate(whole) for part in (t, *windows(t)) if len(part) >= Q]
+        self.ids = [i for i, _ in whole]
+        self.owner = [n for n, _ in kept]
         self.passages = [p for _, p in kept]
         self.lengths = np.array([len(p) for p in self.passages], dtype=np.int64)
         self.budgets = np.array([edit_budget(n, edit_share) for n in self.lengths], dtype=np.int64)
@@ -123,7 +140,7 @@ class PassageIndex:
         counts = self.counts[slot]
         posting = np.arange(counts.sum()) + np.repeat(self.starts[slot] - (np.cumsum(counts) - counts), counts)
         item, diagonal = self.item[posting], np.repeat(at, counts) - self.place[posting]
-        likely = (np.bincount(item, minlength=len(self.ids)) >= self.least)[item]
+        likely = (np.bincount(item, minlength=len(self.passages)) >= self.least)[item]
         item, diagonal = item[likely], diagonal[likely]
         if not len(item):
             return []
@@ -138,22 +155,26 @@ class PassageIndex:
         return list(zip(item[enough].tolist(), (band * (self.budgets[item] + 1))[enough].tolist()))
 
     def search(self, text: str | None) -> list[tuple[int, int, int]]:
-        """(item id, words before the region, edits) for each passage found, at its best region."""
+        """(item id, words before the region, edits) for each passage found, at its best region.
+
+        A passage found as a whole counts as such, otherwise its best window does.
+        """
         text = plain(text)
-        best: dict[int, tuple[int, int]] = {}
+        best: dict[int, tuple[bool, int, int]] = {}
         if not self.ids or len(text) < Q:
             return []
         overlap = int((self.lengths + self.budgets).max())
         for begin in range(0, len(text), SEGMENT_CHARS):
             chars = codes(text[begin : begin + SEGMENT_CHARS + overlap])
-            for item, first in self.regions(grams(chars)):
-                budget = int(self.budgets[item])
-                if item in best and best[item][0] == 0:
+            for part, first in self.regions(grams(chars)):
+                budget, item = int(self.budgets[part]), self.owner[part]
+                in_part = part > 0 and self.owner[part - 1] == item
+                if item in best and best[item][:2] <= (in_part, 0):
                     continue
-                edits, start = band_distance(self.passages[item], chars, first, first + 2 * budget, budget)
-                if edits <= budget and (item not in best or edits < best[item][0]):
-                    best[item] = (edits, begin + start)
-        return [(self.ids[i], text.count(" ", 0, start), edits) for i, (edits, start) in sorted(best.items())]
+                edits, start = band_distance(self.passages[part], chars, first, first + 2 * budget, budget)
+                if edits <= budget and (item not in best or (in_part, edits) < best[item][:2]):
+                    best[item] = (in_part, edits, begin + start)
+        return [(self.ids[i], text.count(" ", 0, start), edits) for i, (_, edits, start) in sorted(best.items())]
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:

@@ -11,7 +11,7 @@ knows it as harmless or a pattern has reported it already.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,35 +84,44 @@ def peak_entropy(text: Column, symbols: str, window: int = WINDOW) -> Column:
     """Greatest Shannon entropy, in bits per character, of any window of the text.
 
     The state holds the count of every symbol and the sum of c * log2(c) over the
-    counts; a step changes two counts and the two terms that belong to them.
-    A text shorter than the window has entropy 0.
+    counts; a step changes two counts and the two terms that belong to them. Counts are
+    kept as the characters of a string, which is cheaper to change than an array.
+    A text shorter than the window has entropy 0; all its characters must be symbols.
     """
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
     term = lambda count: F.element_at(terms, count + 1)
-    chars = F.split(text, "")
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(symbols)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("seen"), F.lit(0.0).alias("peak")
-    )
-
-    def change(counts: Column, place: Column, by: int) -> Column:
-        return F.transform(counts, lambda count, i: F.when(i == place - 1, count + by).otherwise(count))
-
-    def step(state: Column, char: Column) -> Column:
-        seen = state["seen"] + 1
-        full = seen > window
-        gone = F.instr(F.lit(symbols), F.element_at(chars, F.when(full, seen - window).otherwise(1)))
-        kept = F.when(full, change(state["counts"], gone, -1)).otherwise(state["counts"])
-        before = F.element_at(state["counts"], gone)
-        rest = state["total"] - F.when(full, term(before) - term(before - 1)).otherwise(0.0)
-        added = F.instr(F.lit(symbols), char)
-        count = F.element_at(kept, added)
-        total = rest + term(count + 1) - term(count)
-        entropy = F.when(seen >= window, F.lit(math.log2(window)) - total / window).otherwise(0.0)
-        return F.struct(
-            change(kept, added, 1).alias("counts"), total.alias("total"), seen.alias("seen"), F.greatest(state["peak"], entropy).alias("peak")
+    count_at = lambda counts, place: F.ascii(F.substring(counts, place, F.lit(1))) - ord("0")
+    with_count = lambda counts, place, count: F.overlay(counts, F.char(count + ord("0")), place, F.lit(1))
+    start = F.struct(F.lit("0" * len(symbols)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("seen"), F.lit(0.0).alias("peak"))
+
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use`` of a value that is worked out once, however often it is named."""
+        return F.transform(F.array(value), use)[0]
+
+    def leave(state: Column, place: Column) -> Column:
+        """Counts and sum without the symbol at this place."""
+        before = count_at(state["counts"], place)
+        return F.struct(with_count(state["counts"], place, before - 1).alias("counts"), (state["total"] - term(before) + term(before - 1)).alias("total"))
+
+    def enter(kept: Column, place: Column) -> Column:
+        """Counts and sum with one more symbol of this place."""
+        count = count_at(kept["counts"], place)
+        return F.struct(with_count(kept["counts"], place, count + 1).alias("counts"), (kept["total"] + term(count + 1) - term(count)).alias("total"))
+
+    def step(chars: Column, state: Column, char: Column) -> Column:
+        seen, place = state["seen"] + 1, lambda c: F.instr(F.lit(symbols), c)
+        kept = F.when(seen > window, leave(state, place(F.element_at(chars, F.greatest(seen - window, F.lit(1)))))).otherwise(
+            F.struct(state["counts"].alias("counts"), state["total"].alias("total"))
         )
 
-    return F.when(F.length(text) >= window, F.aggregate(chars, start, step)["peak"]).otherwise(0.0)
+        def measure(new: Column) -> Column:
+            entropy = F.when(seen >= window, F.lit(math.log2(window)) - new["total"] / window).otherwise(0.0)
+            return F.struct(new["counts"].alias("counts"), new["total"].alias("total"), seen.alias("seen"), F.greatest(state["peak"], entropy).alias("peak"))
+
+        return bound(bound(kept, lambda k: enter(k, place(char))), measure)
+
+    peak = bound(F.split(text, ""), lambda chars: F.aggregate(chars, start, lambda state, char: step(chars, state, char))["peak"])
+    return F.when(F.length(text) >= window, peak).otherwise(0.0)
 
 
 def is_random(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:

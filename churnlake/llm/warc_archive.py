@@ -71,9 +71,9 @@ class Damaged(ValueError):
     """No valid record starts here."""
 
 
-def _parse(data: bytes) -> tuple[dict[str, str], bytes, int]:
-    """Header fields, block and total length of the record at the start of the data."""
-    end = data.find(b"\r\n\r\n", 0, HEADER_BYTES)
+def _parse(data: bytes, header_bytes: int) -> tuple[dict[str, str], bytes, int]:
+    """Header fields, block and total length of the record at the start of the data; its header lies within these bytes."""
+    end = data.find(b"\r\n\r\n", 0, header_bytes)
     if not data.startswith(VERSION) or end < 0:
         raise Damaged("no record header")
     lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -107,7 +107,7 @@ def _read_at(file, start: int, size: int) -> tuple[dict[str, str], bytes, int]:
             raise Damaged(f"bad member: {error}") from error
         if not unzip.eof:
             raise Damaged("member cut off")
-        fields, block, length = _parse(whole := b"".join(parts))
+        fields, block, length = _parse(whole := b"".join(parts), sum(map(len, parts)))
         if length != len(whole):
             raise Damaged("member longer than its record")
         return fields, block, at - len(unzip.unused_data)
@@ -117,7 +117,7 @@ def _read_at(file, start: int, size: int) -> tuple[dict[str, str], bytes, int]:
         need = min(size - start, HEADER_BYTES + int(stated[1]) + 4)
         if need > len(data):
             data += file.read_at(need - len(data), start + len(data))
-    fields, block, length = _parse(data)
+    fields, block, length = _parse(data, HEADER_BYTES)
     return fields, block, start + length
 
 

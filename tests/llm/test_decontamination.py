@@ -72,3 +72,14 @@ def test_whole_table_holds_every_verbatim_passage(spark, sf001):
     docs = [(d, plain(t)) for d, t in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     items = [(i, plain(t)) for i, t in spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").collect()]
     assert {(d, i) for d, t in docs for i, p in items if p in t} <= found
+
+
+def test_quotes_of_fifty_words_from_long_passages():
+    draw = random.Random(11)
+    passage = words(draw, 400)
+    index = PassageIndex([(1, words(draw, 60)), (2, passage), (3, words(draw, 45))])
+    parts = passage.split(" ")
+    for start in range(0, 351, 13):
+        quote = edited(draw, " ".join(parts[start : start + 50]), 4)
+        assert [i for i, _, _ in index.search(words(draw, 30) + " " + quote + " " + words(draw, 30))] == [2]
+    assert index.search(words(draw, 500)) == [] and index.search("x " + passage) == [(2, 1, 0)]

@@ -64,14 +64,14 @@ def test_plain_records_and_version_lines():
 
 def test_odd_rows(spark):
     pages = spark.createDataFrame(
-        [(4, "u\r\nX: y", "same", 1), (3, None, "same", 1), (3, None, "same", 1), (None, "v", "same", 1), (8, "w", None, 1), (9, "w", "", 1), (7, "w", "x" * 3_000_000, 1)],
+        [(4, "u\r\nX: y", "same", 1), (3, None, "same", 1), (3, None, "same", 1), (None, "v", "same", 1), (8, "w", None, 1), (9, "w", "", 1), (7, "w", "x" * 3_000_000, 1), (6, "data:," + "漢" * 100_000, "long url", 1)],
         "page_id long, url string, html string, first int",
     )
     folder = shared_folder(spark, "test-archives")
     rows = read_archives(write_archives(pages, folder), folder).collect()
     assert sorted((r.record_id[10:-1], r.record_type, r.refers_to, r.payload_bytes) for r in rows) == [
         ("", "revisit", "<urn:page:3>", 4), ("3", "response", None, 4), ("3", "response", None, 4), ("4", "revisit", "<urn:page:3>", 4),
-        ("7", "response", None, 3_000_000), ("8", "response", None, 0), ("9", "revisit", "<urn:page:8>", 0),
+        ("6", "response", None, 8), ("7", "response", None, 3_000_000), ("8", "response", None, 0), ("9", "revisit", "<urn:page:8>", 0),
     ]
     folder = shared_folder(spark, "test-archives")
     assert {r.record_type for r in read_archives(write_archives(pages, folder, least_bytes=10_000_000), folder).collect()} == {"response"}
