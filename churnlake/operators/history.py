@@ -97,6 +97,28 @@ def plan_versions(snapshots: DataFrame, tracked: Sequence[str] = PLAN_COLUMNS) -
     )
 
 
+def plan_when(rows: DataFrame, versions: DataFrame, at: str, tracked: Sequence[str] = PLAN_COLUMNS) -> DataFrame:
+    """Each row with the version of its subscriber's plan that was valid at its time ``at``.
+
+    A subscriber's versions follow each other without gaps, so the valid one is the last
+    that began by then. It began on the same day or is the last from the days before:
+    the few versions to choose from are gathered per (subscriber, day), and a row joins
+    one such list. So a subscriber with many rows and many versions costs no more per
+    row than any other. All rows stay; without a valid version, ``version``,
+    ``valid_from`` and the tracked columns are null.
+    """
+    known = F.struct("valid_from", "version", *tracked)
+    begun = versions.select(KEY, F.to_date("valid_from").alias(BUCKET), known.alias("_v")).groupBy(KEY, BUCKET).agg(F.collect_list("_v").alias("_begun"))
+    days = rows.select(KEY, F.to_date(at).alias(BUCKET)).where(F.col(KEY).isNotNull()).distinct()
+    across = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.last(F.array_max("_begun"), ignorenulls=True).over(across)
+    choices = days.join(begun, [KEY, BUCKET], "full_outer").withColumn("_earlier", earlier)
+    choices = choices.select(KEY, BUCKET, F.array_compact(F.concat(F.coalesce("_begun", F.array()), F.array("_earlier"))).alias("_choices"))
+    joined = rows.withColumn(BUCKET, F.to_date(at)).join(choices, [KEY, BUCKET], "left")
+    valid = F.array_max(F.filter("_choices", lambda v: v["valid_from"] <= F.col(at)))
+    return joined.withColumn("_v", valid).select(*rows.columns, "_v.version", "_v.valid_from", *[f"_v.{c}" for c in tracked])
+
+
 def churn_features(snapshots: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """What was known of every subscriber at every snapshot, with the churn label.
 

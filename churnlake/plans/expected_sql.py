@@ -613,3 +613,11 @@ UNION ALL SELECT 'gold.fact_churn', count(*) FROM s WHERE Contract IS NOT NULL A
 _OTHERS = "(SELECT * FROM subscriber_rows WHERE coalesce(lower(trim(customerID, ' ' || chr(9))) <> '0000-qtest', true)) o"
 # Rows of every layer with and without the house test account.
 SUBSCRIBER_ERASURE = f"SELECT * FROM ({_layer_counts('subscriber_rows', 'rows_before')}) JOIN ({_layer_counts(_OTHERS, 'rows_after')}) USING (table_name)"
+
+# Raw rows with the plan version valid at their load time.
+PLAN_AT_TIME = f"""
+WITH versions AS ({SUBSCRIBER_HISTORY})
+SELECT trim(r.customerID, ' ') AS customerID, r.file_id, r.snapshot_at, r.loaded_at, v.version, v.valid_from,
+       {", ".join("v." + c.strip() for c in _PLAN.split(","))}, v.valid_from > r.snapshot_at AS outdated
+FROM subscriber_rows r LEFT JOIN versions v
+  ON v.customerID = trim(r.customerID, ' ') AND v.valid_from <= r.loaded_at AND (v.valid_to > r.loaded_at OR v.valid_to IS NULL)"""

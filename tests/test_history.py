@@ -61,3 +61,11 @@ def test_published_history_updates_incrementally(spark, sf001, scratch):
     publish_history(spark, scratch, raw.where(is_old))
     updated = publish_history(spark, scratch, raw, raw.where(~is_old))
     assert_same(updated, sf001, X.SUBSCRIBER_HISTORY)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_plan_at_load_time_matches_sql(spark, request, folder):
+    from churnlake.plans.history import plan_at_time
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same(plan_at_time(spark, data_dir), data_dir, X.PLAN_AT_TIME)
