@@ -130,6 +130,11 @@ class ByteNetwork:
         return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
+def hash_limit(sample: int, count: int) -> int:
+    """The 63-bit hash up to which ``sample`` of ``count`` rows are expected."""
+    return min(sample * 2**63 // count, 2**63) - 1
+
+
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> ByteNetwork:
     """Train on about ``sample`` windows per language, drawn by a hash of the id from rows that have a language and a text."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -139,8 +144,8 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     network = ByteNetwork.untrained(languages)
     if not languages:
         return network
-    shares = F.create_map(*[F.lit(v) for lang in languages for v in (lang, int(min(1.0, sample / counts[lang]) * 1_000_000))])
-    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(shares, F.col("lang")))
+    shares = F.create_map(*[F.lit(v) for lang in languages for v in (lang, hash_limit(sample, counts[lang]))])
+    drawn = rows.where(F.shiftrightunsigned(F.xxhash64("id"), 1) <= F.element_at(shares, F.col("lang")))
     place = F.pmod(F.xxhash64("id", F.lit("place")), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1) + 1
     parts = drawn.select("lang", F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("part")).orderBy("lang", "part").toPandas()
     if parts.empty:

@@ -7,71 +7,80 @@ and must be done by slot ceil(i / w). Taking, slot by slot, the released block w
 the earliest deadline meets all deadlines, so no source is ever a whole block off its
 weight.
 
-Weights are counted in slots of a cycle, after which the windows repeat. So one cycle
-is scheduled on the driver, and Spark places all blocks by it, however many there are.
-A source that runs out before the largest has been used once starts again: every
-document appears at least once, and small sources as often as their weight asks for.
+Windows are computed from the exact weights in whole numbers, so nothing adds up over a
+long mix. The driver schedules blocks, not documents, and their number is bounded: where
+a corpus would need more slots, its blocks grow. A source that runs out before the
+largest has been used once starts again: every document appears at least once, and small
+sources as often as their weight asks for.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from fractions import Fraction
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.llm.staging import unused
+from churnlake.llm.staging import staged, unused
 from churnlake.sources.tables import read_table
 
-#: Characters in a block.
+#: Characters in a block, unless the mix would then take more than so many slots.
 BLOCK_CHARS = 200_000
-#: Slots in a cycle: weights are rounded to this share. Longer if there are more sources than a quarter of it.
-CYCLE = 1000
-#: Without given weights, a source weighs as its size to this power, which favours small sources.
+MAX_SLOTS = 2_000_000
+#: Without given weights, a source weighs as its size to this power, which favours small sources, and
+#: at least this share of all (or a quarter of an equal share, if that is less).
 TEMPER = 0.8
+LEAST_SHARE = 0.001
 #: Bits of a document's random place by which a source is cut for its running sizes.
 RANGE_BITS = 10
 
 
-def quotas(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots per source in a cycle: at least one each, the rest by largest remainder."""
-    names = sorted(weights, key=lambda s: (s is not None, s or ""))
-    cycle = max(cycle, 4 * len(names))
-    total = sum(weights.values())
-    ideal = {s: weights[s] / total * cycle for s in names}
-    slots = {s: max(1, int(ideal[s])) for s in names}
-    order = sorted(names, key=lambda s: slots[s] - ideal[s])
-    for k in range(cycle - sum(slots.values())):
-        slots[order[k % len(order)]] += 1
-    while sum(slots.values()) > cycle:
-        slots[max(names, key=lambda s: (slots[s] > 1, slots[s] - ideal[s]))] -= 1
-    return slots
-
-
-def schedule(slots: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of one cycle that each source gets, by earliest deadline among released blocks."""
-    cycle = sum(slots.values())
-    names = list(slots)
-    waiting = [(0, n) for n in range(len(names))]  # (release, source)
-    heapq.heapify(waiting)
+def schedule(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> np.ndarray:
+    """The number of the source that gets each slot, by earliest deadline among released blocks.
+
+    Sources are numbered in the order of ``weights``. The schedule ends when each has had its ``blocks``.
+    """
+    exact = [Fraction(w) for w in weights.values()]
+    periods = [(sum(exact) / w).as_integer_ratio() for w in exact]  # slots from one block to the next
+    left = [blocks[s] for s in weights]
+    given, unfinished = [0] * len(left), sum(n > 0 for n in left)
+    waiting = [(0, k) for k in range(len(left))]  # (release, source)
     ready: list[tuple[int, int]] = []  # (deadline, source)
-    given: dict[str | None, list[int]] = {s: [] for s in names}
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            n = heapq.heappop(waiting)[1]
-            done, own = len(given[names[n]]), slots[names[n]]
-            heapq.heappush(ready, (-(-(done + 1) * cycle // own), n))
-        n = heapq.heappop(ready)[1]
-        given[names[n]].append(slot)
-        done, own = len(given[names[n]]), slots[names[n]]
-        if done < own:
-            heapq.heappush(waiting, (done * cycle // own, n))
-    return given
+    slots: list[int] = []
+    while unfinished:
+        while waiting and waiting[0][0] <= len(slots):
+            k = heapq.heappop(waiting)[1]
+            over, under = periods[k]
+            heapq.heappush(ready, (-(-(given[k] + 1) * over // under), k))
+        k = heapq.heappop(ready)[1]
+        slots.append(k)
+        given[k] += 1
+        unfinished -= given[k] == left[k]
+        over, under = periods[k]
+        heapq.heappush(waiting, (given[k] * over // under, k))
+    return np.array(slots, dtype=np.int32)
+
+
+def _plan(spark: SparkSession, weights: Mapping[str | None, float], counts: Mapping[str | None, int], columns: list[str]) -> DataFrame:
+    """(source, block, slot, turn): when each block is used, one row per slot."""
+    given = schedule(weights, counts)
+    order = np.argsort(given, kind="stable")
+    own = given[order]
+    number = np.arange(len(own)) - np.searchsorted(own, own)
+    count = np.array([counts[s] for s in weights], dtype=np.int64)[own]
+    sources = pa.array(list(weights), pa.string()).take(pa.array(own))
+    parts = [sources, pa.array(number % count), pa.array(order.astype(np.int64)), pa.array(number // count)]
+    # Written, so that Spark knows its size and sends it to all executors only if it is small.
+    return staged(spark.createDataFrame(pa.table(parts, names=columns)), "mix-plan")
 
 
 def mix(
-    docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_chars: int = BLOCK_CHARS,
+    docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_chars: int = BLOCK_CHARS, max_slots: int = MAX_SLOTS,
     id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
 ) -> tuple[DataFrame, list[str]]:
     """All rows with columns that give their order in the mix, and the names of these columns.
@@ -79,40 +88,33 @@ def mix(
     The columns are the slot, the place within the source's order, and the round in
     which the source is used; underscores are put before their names where the rows
     have such columns. Sources without a weight, or with one of 0 or less, are left
-    out. A null source is a source; null and empty texts count as one character.
+    out; a weight too small for one block in ``max_slots`` is an error. A null source is a source; null and empty texts count as one character.
     """
     slot, place, turn, size = (unused(docs, n) for n in ("slot", "place", "turn", "size"))
-    part, own, at, blocks, uses = (unused(docs, f"mix_{n}") for n in ("part", "source", "slots", "blocks", "uses"))
+    part, own, at, before, block = (unused(docs, f"mix_{n}") for n in ("part", "source", "range", "before", "block"))
     rows = docs.withColumn(size, F.greatest(F.coalesce(F.length(text_col), F.lit(1)), F.lit(1)).cast("long"))
     totals = {r[0]: r[1] for r in rows.groupBy(source_col).agg(F.sum(size)).collect()}
     if weights is None:
         weights = {s: n**TEMPER for s, n in totals.items()}
-    used = {s: weights[s] for s in totals if weights.get(s, 0) > 0}
-    slots = quotas(used) if used else {}
-    given, cycle = schedule(slots), sum(slots.values())
-    counts = {s: -(-totals[s] // block_chars) for s in used}
-    last = max((((n - 1) // slots[s]) * cycle + given[s][(n - 1) % slots[s]] for s, n in counts.items()), default=-1)
-    taken = {s: (last + 1) // cycle * slots[s] + sum(t < (last + 1) % cycle for t in given[s]) for s in used}
-    plan = docs.sparkSession.createDataFrame(
-        [(s, given[s], counts[s], taken[s]) for s in used], f"`{own}` string, `{at}` array<int>, `{blocks}` long, `{uses}` long"
-    )
+        least = sum(weights.values()) * min(LEAST_SHARE, 0.25 / max(len(weights), 1))
+        weights = {s: max(w, least) for s, w in weights.items()}
+    used = {s: weights[s] for s in sorted(totals, key=lambda s: (s is not None, s or "")) if weights.get(s, 0) > 0}
+    whole = sum(map(Fraction, used.values()))
+    if rare := [s for s in used if Fraction(used[s]) * max_slots < whole]:
+        raise ValueError(f"sources that would get less than one block in {max_slots} slots: {rare}")
+    block_chars = max(block_chars, ceil(max((totals[s] * whole / Fraction(used[s]) for s in used), default=0) / max_slots))
+    plan = _plan(docs.sparkSession, used, {s: -(-totals[s] // block_chars) for s in used}, [own, block, slot, turn])
 
     draw = F.xxhash64(id_col, F.lit("mix"))
     rows = rows.withColumn(place, draw).withColumn(part, F.shiftrightunsigned(place, 64 - RANGE_BITS))
-    by_part = rows.groupBy(F.col(source_col).alias(own), F.col(part).alias(at)).agg(F.sum(size).alias(blocks))
-    before = F.sum(blocks).over(Window.partitionBy(own).orderBy(at).rowsBetween(Window.unboundedPreceding, -1))
-    starts = by_part.select(own, at, F.coalesce(before, F.lit(0)).alias(uses))
+    by_part = rows.groupBy(F.col(source_col).alias(own), F.col(part).alias(at)).agg(F.sum(size).alias(before))
+    earlier = F.sum(before).over(Window.partitionBy(own).orderBy(at).rowsBetween(Window.unboundedPreceding, -1))
+    starts = by_part.select(own, at, F.coalesce(earlier, F.lit(0)).alias(before))
     within = F.sum(size).over(Window.partitionBy(source_col, part).orderBy(place, id_col).rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn(place, F.coalesce(within, F.lit(0)))
     rows = rows.join(starts, rows[source_col].eqNullSafe(starts[own]) & (rows[part] == starts[at]))
-    rows = rows.withColumn(place, F.col(place) + F.col(uses)).drop(own, at, uses, part, size)
-
-    rows = rows.join(plan, rows[source_col].eqNullSafe(plan[own]))
-    block = F.floor(F.col(place) / block_chars)
-    rows = rows.withColumn(turn, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(uses) - 1 - block) / F.col(blocks)))))
-    number = block + F.col(turn) * F.col(blocks)
-    in_cycle = F.get(at, (number % F.size(at)).cast("int"))
-    rows = rows.withColumn(slot, F.floor(number / F.size(at)) * cycle + in_cycle)
+    rows = rows.withColumn(place, F.col(place) + F.col(before)).drop(own, at, before, part, size)
+    rows = rows.join(plan, rows[source_col].eqNullSafe(plan[own]) & (F.floor(rows[place] / block_chars) == plan[block]))
     return rows.select(*docs.columns, slot, place, turn), [slot, place, turn]
 
 

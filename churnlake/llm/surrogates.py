@@ -105,7 +105,9 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 
     def drawn(digest: Column) -> Column:
         octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.when(i == 0, _number(digest, i) % 223 + 1).otherwise(_number(digest, i)))
-        mailbox = F.rpad(F.substring_index(value, "@", 1), F.greatest(F.length(F.substring_index(value, "@", 1)), F.lit(8)), "a")
+        mailbox = F.substring_index(value, "@", 1)
+        # at least eight letters and digits that can change, so that there is always another to draw
+        mailbox = F.concat(mailbox, F.repeat(F.lit("a"), F.greatest(8 - F.length(F.regexp_replace(mailbox, "[^a-z0-9]", "")), F.lit(0))))
         host = F.substring_index(F.substring_index(value, "@", -1), ".", 1)
         return (
             F.when(kind == "email", F.concat(_like(mailbox, digest, 0), F.lit("@"), _like(host, F.reverse(digest), 0), F.lit(".example")))
@@ -206,9 +208,10 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     E-mail addresses differing in case, and numbers differing in punctuation, are one
     entity; given names and surnames are replaced each for itself, so a person keeps
     the surname with and without the given name, and with or without a title. Null texts stay null, texts without
-    personal data stay as they are, and equal texts stay equal.
+    personal data stay as they are, and equal texts stay equal. Rows may repeat an id or
+    have none.
     """
-    hits, again, end = unused(docs, "hits"), unused(docs, "redrawn"), unused(docs, "rest")
+    hits, again, end, own_id = (unused(docs, name) for name in ("hits", "redrawn", "rest", "entity_row"))
     found = _occurrences(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", "hits").where("hits IS NOT NULL")
     parts = found.select("id", F.explode(F.flatten(F.col("hits.parts"))).alias("part")).select("id", "part.*")
     redrawn = _redrawn(staged(parts.select("kind", "value").distinct(), "entities"), key)
@@ -219,7 +222,8 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     else:
         own = parts.join(redrawn, ["kind", "value"]).select("id", F.struct(F.concat_ws(":", "kind", "value"), "attempt").alias("entry"))
         own = staged(own.groupBy("id").agg(F.map_from_entries(F.collect_set("entry")).alias(again)), "redrawn")
-        rows = rows.join(own, rows[id_col].eqNullSafe(own["id"]), "left").drop("id") if id_col != "id" else rows.join(own, "id", "left")
+        own = own.withColumnRenamed("id", own_id)
+        rows = rows.join(own, rows[id_col].eqNullSafe(own[own_id]), "left").drop(own_id)
 
     def replaced(hit: Column) -> Column:
         attempt = lambda part: F.coalesce(F.element_at(F.col(again), name(part)), F.lit(0))

@@ -9,7 +9,8 @@ tasks.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlake.llm.compression_rules import keep_good
 from churnlake.llm.decontamination import drop_contaminated
@@ -40,11 +41,17 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return in_mixed_order(docs)
 
 
+def file_place(name: Column) -> Column:
+    """What sorts files as they were written, by the number in their names, however many digits it has."""
+    return F.concat(F.lpad(F.regexp_extract(name, r"^part-(\d+)", 1), 20, "0"), name)
+
+
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write token files in the order in which the documents are stored, or by id if they come from no file."""
     try:
         file, row = unused(docs, "file"), unused(docs, "row")
         stored = docs.selectExpr("*", f"_metadata.file_name AS {file}", f"_metadata.row_index AS {row}")
+        stored = stored.withColumn(file, file_place(F.col(file)))
         return tokenized(stored, order=(file, row))
     except AnalysisException:
         return tokenized(docs)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from churnlake.llm.decontamination import plain
 from churnlake.llm.simhash_dedup import fingerprint
@@ -30,3 +32,9 @@ def test_empty_documents(spark, sf001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf001)
     assert docs.count() == 0
+
+
+def test_files_keep_their_order_beyond_five_digits(spark):
+    numbered = spark.range(99_990, 100_011).selectExpr("id", "concat('part-', lpad(id, greatest(5, length(id)), '0'), '-x.snappy.parquet') AS name")
+    rows = numbered.orderBy(corpus_pipeline.file_place(F.col("name"))).collect()
+    assert [r.id for r in rows] == list(range(99_990, 100_011))

@@ -1,6 +1,6 @@
 import numpy as np
 
-from churnlake.llm.language_id import WINDOW, ByteNetwork, document_languages, learn, predicted, windows
+from churnlake.llm.language_id import WINDOW, ByteNetwork, document_languages, hash_limit, learn, predicted, windows
 
 
 def test_held_out_accuracy_on_whole_table(spark, sf001):
@@ -45,3 +45,9 @@ def test_odd_rows(spark):
     assert [tuple(p) for p in got[:3]] == [("und", 0.0)] * 3 and got[3].lang == "en"
     nothing = learn(docs.limit(0))
     assert asked.select(predicted("text", nothing, spark).alias("p")).where("p.lang <> 'und'").count() == 0
+
+
+def test_a_language_of_any_size_is_sampled():
+    for count in (1, 3000, 10**10, 10**13):
+        expected = (hash_limit(3000, count) + 1) / 2**63 * count
+        assert abs(expected - min(3000, count)) < 1e-3 * count**0.5 + 1e-3

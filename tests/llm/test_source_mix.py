@@ -1,23 +1,31 @@
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from churnlake.llm.source_mix import document_mix, in_mixed_order, mix, quotas, schedule
+from churnlake.llm.source_mix import document_mix, in_mixed_order, mix, schedule
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.2, "c": 0.0999, None: 0.0001}, {f"s{i}": 1 / (i + 1) for i in range(50)}])
+@pytest.mark.parametrize("weights", [
+    {"a": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.2, "c": 0.0996, None: 0.0004}, {f"s{i}": 1 / (i + 1) for i in range(50)},
+    {"a": 1e6, "b": 3.3e-1, "c": 2 / 3}, {"a": 0.9996, "b": 0.0004},
+])
 def test_no_source_is_ever_a_block_off_its_weight(weights):
-    slots = quotas(weights)
-    given = schedule(slots)
-    cycle = sum(slots.values())
-    assert sorted(t for own in given.values() for t in own) == list(range(cycle))
-    for source, own in given.items():
-        taken = set(own)
-        had = 0
-        for t in range(cycle):
-            had += t in taken
-            assert abs(had - Fraction(slots[source], cycle) * (t + 1)) < 1
+    given = schedule(weights, {s: 60_000 if s in ("a", "s0") else 1 for s in weights})
+    exact = [Fraction(w) for w in weights.values()]
+    assert len(given) >= 60_000
+    slots = np.arange(1, len(given) + 1)
+    for k, weight in enumerate(exact):
+        off = np.cumsum(given == k) - slots * float(weight / sum(exact))
+        assert abs(off).max() < 1 + 1e-6
+
+
+def test_blocks_grow_where_slots_would_be_too_many(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "x" * 10) for i in range(400)], "doc_id long, source string, text string")
+    mixed, _ = mix(docs, {"a": 1, "b": 1}, block_chars=1, max_slots=20)
+    slots = Counter(r.slot for r in mixed.collect())
+    assert sum(slots.values()) == 400 and set(slots) == set(range(20))
 
 
 def test_mix_meets_weights_and_uses_every_row(spark):

@@ -72,6 +72,23 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     assert len({m[0] for m in mails}) == 61 and "user3@few.example" not in {m[0] for m in mails}
 
 
+def test_addresses_of_signs_only_get_distinct_surrogates(spark):
+    """The addresses are made up; an extra column has the name id, and an id is repeated."""
+    rows = [(1, 5, "to --------@-.- now"), (1, 6, "to --------@-.-- now"), (None, 7, "to --------@-.- now"), (2, None, "to ._%+-@a.b now")]
+    out = with_surrogates(spark.createDataFrame(rows, "doc_id long, id long, text string"), "k").collect()
+    assert sorted(map(str, (r.id for r in out))) == ["5", "6", "7", "None"]
+    mail = {r.id: r.text.split()[1] for r in out}
+    assert mail[5] == mail[7] and len(set(mail.values())) == 3 and all(m.endswith(".example") for m in mail.values())
+
+
+def test_collisions_with_a_column_named_id(spark, monkeypatch):
+    real = surrogates.surrogate
+    monkeypatch.setattr(surrogates, "surrogate", lambda kind, value, attempt, key: F.when(attempt == 0, F.lit("same@few.example")).otherwise(real(kind, value, attempt, key)))
+    rows = [(i, f"x{i}", f"from person{i}@mail.test.org") for i in range(5)]
+    out = with_surrogates(spark.createDataFrame(rows, "doc_id long, id string, text string"), "k").collect()
+    assert {r.id for r in out} == {f"x{i}" for i in range(5)} and len({r.text for r in out}) == 5
+
+
 def test_whole_table(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     data = re.compile(r"[\w.]+@mail\d\.example\.com|\+1 \(\d{3}\) \d{3}-\d{4}|(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.])|(?<!\w)\d{16}(?!\w)")
