@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import month_start, trim_spaces
-from churnlake.operators import analytics, history, quality, star
+from churnlake.operators import analytics, disclosure, history, quality, revenue, star
 from churnlake.operators.cleaning import clean_rows, latest_per
+from churnlake.operators.dependencies import dependencies
 from churnlake.plans.publish import stage
 from churnlake.plans.silver import silver_frame
-from churnlake.schema import LINEAGE_COLUMNS
-from churnlake.session import new_work_dir
+from churnlake.schema import ADDON_COLUMNS, LINEAGE_COLUMNS, SUBSCRIBER_COLUMNS
+from churnlake.session import new_work_dir, staged
 from churnlake.sources.tables import landing_files, subscriber_rows
 
 
@@ -270,3 +271,30 @@ def contract_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_state_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current subscribers by days between their snapshot and the newest snapshot."""
     return analytics.state_age(silver_frame(spark, data_dir))
+
+
+def churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn for every combination of four attributes, with small groups hidden."""
+    attributes = ["Contract", "InternetService", "PaymentMethod", "IsSenior"]
+    return disclosure.hide_small(disclosure.churn_cells(silver_frame(spark, data_dir), attributes), attributes)
+
+
+def dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which silver columns determine others, and whether the pairs that gold's dimensions assume hold."""
+    columns = [c for c in SUBSCRIBER_COLUMNS if c not in ("customerID", "MonthlyCharges", "TotalCharges", "Churn")]
+    columns += ["Churn", "file_id", "snapshot_at", "IsSenior"]
+    assumed = [("Contract", "PaperlessBilling"), *[("InternetService", c) for c in ADDON_COLUMNS]]
+    return dependencies(staged(silver_frame(spark, data_dir).select(*columns), "silver"), columns, assumed)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How monthly revenue moved from each month to the next."""
+    cleaned = clean_rows(subscriber_rows(spark, data_dir)).where("snapshot_at IS NOT NULL")
+    monthly = latest_per(cleaned.withColumn("month", month_start("snapshot_at")), ["customerID", "month"])
+    return revenue.bridge(staged(monthly.select("customerID", "month", "MonthlyCharges", "Churn"), "monthly"))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers and revenue expected over the next twelve months per contract."""
+    silver = staged(silver_frame(spark, data_dir).select("Contract", "tenure", "MonthlyCharges", "Churn"), "silver")
+    return revenue.forecast(silver, analytics.survival_curve(silver))
