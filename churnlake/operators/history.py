@@ -1,19 +1,19 @@
 """Subscriber history across snapshots: versions of the plan and contract moves.
 
-Both need, for each subscriber's snapshot, the previous snapshot of the same
-subscriber. A window over all of a subscriber's rows would put a heavy id
-(a test account present in every file) into a single task, so ordering work
-is done in two levels: a window inside each (subscriber, snapshot day)
-bucket, and a small per-bucket table (one row per subscriber and day) that
-carries what crosses bucket borders. The per-bucket table of the heaviest
-id has one row per day of history, however many rows the id holds.
+Rows are first reduced to one per subscriber and snapshot. A heavy id (a test
+account present in every file) then has one row per snapshot, however many raw
+rows it holds, so one window over a subscriber's snapshots orders them all, and
+every step that follows uses the same order without moving rows again.
+
+Raw rows themselves aren't reduced. Where each of them needs its place in a
+subscriber's history, they are ordered within (subscriber, day) buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import churn_label, epoch_micros
@@ -25,6 +25,11 @@ ORDER = "snapshot_at"
 BUCKET = "_day"
 
 
+def in_time() -> WindowSpec:
+    """A subscriber's snapshots in order."""
+    return Window.partitionBy(KEY).orderBy(ORDER)
+
+
 def per_snapshot(raw: DataFrame) -> DataFrame:
     """Cleaned rows reduced to one survivor per subscriber and snapshot."""
     cleaned = clean_rows(raw).where(F.col(ORDER).isNotNull())
@@ -37,15 +42,7 @@ def with_previous(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rows must be unique per (customerID, snapshot_at). ``_prev`` is null for
     a subscriber's first snapshot.
     """
-    df = df.withColumn(BUCKET, F.to_date(ORDER))
-    payload = F.struct(*[F.col(c) for c in columns])
-    inside = Window.partitionBy(KEY, BUCKET).orderBy(ORDER)
-    df = df.withColumn("_prev_in", F.lag(payload).over(inside))
-    tails = df.groupBy(KEY, BUCKET).agg(F.max_by(payload, F.col(ORDER)).alias("_tail"))
-    across = Window.partitionBy(KEY).orderBy(BUCKET)
-    tails = tails.withColumn("_prev_tail", F.lag("_tail").over(across)).drop("_tail")
-    df = df.join(tails, [KEY, BUCKET], "left")
-    return df.withColumn("_prev", F.coalesce("_prev_in", "_prev_tail")).drop("_prev_in", "_prev_tail")
+    return df.withColumn("_prev", F.lag(F.struct(*columns)).over(in_time()))
 
 
 def differs(columns: Sequence[str]) -> Column:
@@ -70,82 +67,54 @@ def plan_versions(snapshots: DataFrame, tracked: Sequence[str] = PLAN_COLUMNS) -
     """One row per version of each subscriber's plan, with its validity period.
 
     A version starts at the first snapshot and at every snapshot whose
-    tracked values differ from the previous snapshot's. Version numbers and
-    end times are computed per (subscriber, day) bucket, with a running
-    count and the next start carried across buckets by the per-bucket table.
+    tracked values differ from the previous snapshot's.
     """
     rows = with_previous(snapshots.select(KEY, ORDER, *tracked), tracked)
     starts = rows.where(F.col("_prev").isNull() | differs(tracked)).drop("_prev")
-    per_bucket = starts.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_n"), F.min(ORDER).alias("_first"))
-    across = Window.partitionBy(KEY).orderBy(BUCKET)
-    per_bucket = per_bucket.select(
-        KEY, BUCKET,
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lead("_first").over(across).alias("_next_first"),
-    )
-    inside = Window.partitionBy(KEY, BUCKET).orderBy(ORDER)
-    starts = starts.withColumn("_rn", F.row_number().over(inside)).withColumn("_lead", F.lead(ORDER).over(inside))
-    out = starts.join(per_bucket, [KEY, BUCKET])
-    valid_to = F.coalesce("_lead", "_next_first")
-    return out.select(
-        KEY,
-        (F.col("_offset") + F.col("_rn")).cast("int").alias("version"),
-        F.col(ORDER).alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        *tracked,
-    )
+    valid_to = F.lead(ORDER).over(in_time())
+    numbered = starts.select(KEY, F.row_number().over(in_time()).alias("version"), F.col(ORDER).alias("valid_from"), valid_to.alias("valid_to"), *tracked)
+    return numbered.select(KEY, "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *tracked)
 
 
 def plan_when(rows: DataFrame, versions: DataFrame, at: str, tracked: Sequence[str] = PLAN_COLUMNS) -> DataFrame:
     """Each row with the version of its subscriber's plan that was valid at its time ``at``.
 
-    A subscriber's versions follow each other without gaps, so the valid one is the last
-    that began by then. It began on the same day or is the last from the days before:
-    the few versions to choose from are gathered per (subscriber, day), and a row joins
-    one such list. So a subscriber with many rows and many versions costs no more per
-    row than any other. All rows stay; without a valid version, ``version``,
+    A subscriber's versions follow each other without gaps and are numbered in time, so
+    the valid one has the highest number begun by then. Rows and beginnings are put in
+    order per (subscriber, day), each day opening with the number reached on the days
+    before. So every row meets a single number, and then its version, however many
+    versions the subscriber has. All rows stay; without a valid version, ``version``,
     ``valid_from`` and the tracked columns are null.
     """
-    known = F.struct("valid_from", "version", *tracked)
-    begun = versions.select(KEY, F.to_date("valid_from").alias(BUCKET), known.alias("_v")).groupBy(KEY, BUCKET).agg(F.collect_list("_v").alias("_begun"))
-    days = rows.select(KEY, F.to_date(at).alias(BUCKET)).where(F.col(KEY).isNotNull()).distinct()
-    across = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.last(F.array_max("_begun"), ignorenulls=True).over(across)
-    choices = days.join(begun, [KEY, BUCKET], "full_outer").withColumn("_earlier", earlier)
-    choices = choices.select(KEY, BUCKET, F.array_compact(F.concat(F.coalesce("_begun", F.array()), F.array("_earlier"))).alias("_choices"))
-    joined = rows.withColumn(BUCKET, F.to_date(at)).join(choices, [KEY, BUCKET], "left")
-    valid = F.array_max(F.filter("_choices", lambda v: v["valid_from"] <= F.col(at)))
-    return joined.withColumn("_v", valid).select(*rows.columns, "_v.version", "_v.valid_from", *[f"_v.{c}" for c in tracked])
+    begun = versions.select(KEY, F.to_date("valid_from").alias(BUCKET), F.col("valid_from").alias("_at"), F.col("version").alias("_n"))
+    asked = rows.select(KEY, F.to_date(at).alias(BUCKET), F.col(at).alias("_at"), F.struct(*rows.columns).alias("_row"))
+    days = begun.unionByName(asked.drop("_row"), allowMissingColumns=True).groupBy(KEY, BUCKET).agg(F.max("_n").alias("_n"))
+    before = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # Without a time, so it comes first in its day.
+    opening = days.select(KEY, BUCKET, F.max("_n").over(before).alias("_n")).where("_n IS NOT NULL")
+    timeline = asked.unionByName(begun, allowMissingColumns=True).unionByName(opening, allowMissingColumns=True)
+    reached = F.max("_n").over(Window.partitionBy(KEY, BUCKET).orderBy("_at"))
+    found = timeline.select("_row", reached.alias("version")).where("_row IS NOT NULL").select("_row.*", "version")
+    plans = versions.select(KEY, "version", "valid_from", *tracked)
+    return found.join(plans, [KEY, "version"], "left").select(*rows.columns, "version", "valid_from", *tracked)
 
 
 def churn_features(snapshots: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """What was known of every subscriber at every snapshot, with the churn label.
 
     Each row looks only at the subscriber's earlier snapshots, so later
-    loads never change it. ``carried`` names further columns to append. Counts run per (subscriber, day) bucket and carry
-    over from the buckets before.
+    loads never change it. ``carried`` names further columns to append.
     """
     columns = ["tenure", "Contract", "MonthlyCharges", "Churn"]
     rows = with_previous(snapshots.select(KEY, ORDER, *columns, *carried), [ORDER, "Contract", "MonthlyCharges"])
     rows = rows.withColumn("_moved", (F.col("_prev").isNotNull() & differs(["Contract"])).cast("long"))
-    across = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_n"), F.sum("_moved").alias("_m")).select(
-        KEY, BUCKET,
-        F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_snapshots_before"),
-        F.coalesce(F.sum("_m").over(across), F.lit(0)).alias("_moves_before"),
-    )
-    inside = Window.partitionBy(KEY, BUCKET).orderBy(ORDER)
-    rows = rows.withColumn("_rn", F.row_number().over(inside)).withColumn(
-        "_moves", F.sum("_moved").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    )
     micros_a_day = 86_400_000_000
-    return rows.join(before, [KEY, BUCKET]).select(
+    return rows.select(
         KEY, ORDER, "tenure", "Contract", "MonthlyCharges",
-        (F.col("_snapshots_before") + F.col("_rn") - 1).alias("earlier_snapshots"),
+        (F.row_number().over(in_time()) - 1).cast("long").alias("earlier_snapshots"),
         ((epoch_micros(ORDER) - epoch_micros(f"_prev.{ORDER}")) / micros_a_day).alias("days_since_previous"),
         (F.col("MonthlyCharges") - F.col("_prev.MonthlyCharges")).alias("charge_change"),
-        (F.col("_moves_before") + F.col("_moves")).alias("contract_changes"),
+        F.sum("_moved").over(in_time()).alias("contract_changes"),
         churn_label("Churn").alias("label"),
         *carried,
     )

@@ -244,9 +244,8 @@ def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per subscriber and snapshot, written once for the several looks that history takes at it."""
-    snapshots = history.per_snapshot(subscriber_rows(spark, data_dir))
-    return spark.read.parquet(stage(snapshots, new_work_dir(spark, "snapshots")))
+    """One row per subscriber and snapshot."""
+    return history.per_snapshot(subscriber_rows(spark, data_dir))
 
 
 def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:

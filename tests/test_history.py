@@ -69,3 +69,13 @@ def test_plan_at_load_time_matches_sql(spark, request, folder):
 
     data_dir = request.getfixturevalue(folder)
     assert_same(plan_at_time(spark, data_dir), data_dir, X.PLAN_AT_TIME)
+
+
+def test_plan_of_a_subscriber_with_many_versions_a_day(spark):
+    # Made-up subscriber whose contract changes every hour of three days, and rows half an hour after each change.
+    hours = spark.range(72).select(F.lit("0001-AAAAA").alias("customerID"), F.expr("timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, 0, int(id))").alias("snapshot_at"), F.col("id").cast("string").alias("Contract"))
+    rows = hours.select("customerID", F.expr("snapshot_at + INTERVAL 30 MINUTES").alias("at"), F.col("Contract").alias("want"))
+    found = history.plan_when(rows, history.plan_versions(hours, ["Contract"]), "at", ["Contract"])
+    assert found.count() == 72 == found.where("want = Contract AND version = want + 1").count()
+    # No row carries a list of the versions it could have.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
