@@ -7,6 +7,10 @@ in X, all rows but those of the most frequent value of Y.
 The counts of all value combinations of a set answer this for each of its columns as Y.
 Sets grow by one column at a time, and a set is only counted if a question about it is
 still open, as what determines Y makes every larger set do so.
+
+Most sets are far from determining anything, and a part of the rows shows it: leaving out
+rows never adds exceptions, so a part with too many of them settles the question for the
+whole table. Only sets that pass are counted over all rows.
 """
 
 from __future__ import annotations
@@ -18,6 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Parts of the rows, one in so many, that are asked before the whole table.
+PARTS = (32, 4)
+
+
 def exceptions(rows: DataFrame, columns: Sequence[str], sets: Iterable[tuple[int, ...]]) -> dict[tuple[tuple[int, ...], int], int]:
     """(positions of X, position of Y) -> exceptions, for each column Y of each set, X being the others.
 
@@ -39,6 +47,24 @@ def exceptions(rows: DataFrame, columns: Sequence[str], sets: Iterable[tuple[int
     return {(tuple(c for i, c in enumerate(sets[r["set"]]) if i != r["role"]), sets[r["set"]][r["role"]]): r["n"] for r in found}
 
 
+def sets_of(asked: Iterable[tuple[tuple[int, ...], int]]) -> list[tuple[int, ...]]:
+    """The sets whose value counts answer these questions (positions of X, position of Y)."""
+    return sorted({tuple(sorted((*x, y))) for x, y in asked})
+
+
+def possible(
+    rows: DataFrame, columns: Sequence[str], asked: set[tuple[tuple[int, ...], int]], most: float
+) -> set[tuple[tuple[int, ...], int]]:
+    """The questions that may have at most ``most`` exceptions over all rows; the others have more for certain."""
+    for one_in in PARTS:
+        part = rows.select(*columns).where(F.pmod(F.xxhash64(*columns), F.lit(one_in)) == 0)
+        # Few rows with much work each.
+        spread = part.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        fewest = exceptions(spread, columns, sets_of(asked))
+        asked = {question for question in asked if fewest.get(question, 0) <= most}
+    return asked
+
+
 def dependencies(
     rows: DataFrame, columns: Sequence[str], assumed: Sequence[tuple[str, str]] = (), largest: int = 2, tolerance: float = 0.01
 ) -> DataFrame:
@@ -46,8 +72,8 @@ def dependencies(
 
     X determines Y if the exceptions are at most ``tolerance`` of the rows. Names in
     ``determinant`` are comma-joined in the order of ``columns``; it is empty where Y is
-    constant. ``rows`` is read once per size of set, so give a stored table. An empty
-    table gives no rows.
+    constant. ``rows`` is read several times per size of set, so give a stored table. An
+    empty table gives no rows.
     """
     total, places = rows.count(), range(len(columns))
     always = {((columns.index(x),), columns.index(y)) for x, y in assumed}
@@ -56,7 +82,8 @@ def dependencies(
     for size in range(largest + 1 if total else 0):
         is_open = lambda x, y: not any(smaller <= set(x) for smaller in decided[y])
         asked = {(x, y) for x in combinations(places, size) for y in places if y not in x and (is_open(x, y) or (x, y) in always)}
-        found = exceptions(rows, columns, sorted({tuple(sorted((*x, y))) for x, y in asked}))
+        asked = possible(rows, columns, asked - always, tolerance * total) | (asked & always)
+        found = exceptions(rows, columns, sets_of(asked))
         new = [(x, y, found[x, y], is_open(x, y) and found[x, y] <= tolerance * total) for x, y in sorted(asked)]
         for x, y, n, smallest in new:
             if smallest:

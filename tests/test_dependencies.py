@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from churnlake.operators import dependencies as module
 from churnlake.operators.dependencies import dependencies
 from churnlake.plans.reports import dependency_audit
 from churnlake.plans.silver import silver_frame
@@ -47,3 +48,20 @@ def test_silver_columns(spark, sf0001):
     order = [c for c in rows.columns if c not in ("Churn", "file_id", "snapshot_at", "IsSenior")] + ["Churn", "file_id", "snapshot_at", "IsSenior"]
     want = brute(rows.collect(), order, [("Contract", "PaperlessBilling"), *[("InternetService", c) for c in ADDON_COLUMNS]])
     assert {(r[0], r[1]): (r[2], r[3]) for r in dependency_audit(spark, sf0001).collect()} == want
+
+
+def test_only_likely_sets_are_counted_over_all_rows(spark, monkeypatch):
+    # Made-up rows: c is a and b together, everything else is independent.
+    df = spark.range(6000).selectExpr("hash(id, 1) % 5 AS a", "hash(id, 2) % 5 AS b", "hash(id, 1) % 5 * 10 + hash(id, 2) % 5 AS c", *[f"hash(id, {i}) % 4 AS d{i}" for i in range(3, 7)]).cache()
+    counted, count = [], module.exceptions
+
+    def noted(rows, columns, sets):
+        sets = list(sets)
+        counted.append(rows.count() * len(sets))
+        return count(rows, columns, sets)
+
+    monkeypatch.setattr(module, "exceptions", noted)
+    got = {(r[0], r[1]) for r in dependencies(df, df.columns).collect()}
+    assert got == {("c", "a"), ("c", "b"), ("a,b", "c")}
+    # Counting every set over all rows takes 63 passes: 7 + 21 + 35.
+    assert sum(counted) < 20 * df.count()
