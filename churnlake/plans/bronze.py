@@ -97,13 +97,14 @@ def raw_table(spark: SparkSession, warehouse: str, base: DataFrame | None = None
     """
     committed = load_registry(spark, warehouse).select("load_id").distinct()
     loads = read_or_empty(spark, raw_root(warehouse), LOADS_SCHEMA)
-    loads = loads.join(committed, "load_id", "left_semi")
+    loads = loads.join(F.broadcast(committed), "load_id", "left_semi")
     if rewrite := last_rewrite(spark, warehouse):
         base = spark.read.schema(BRONZE_SCHEMA).parquet(rewrite["path"])
         loads = loads.join(_replaced_loads(spark, warehouse, rewrite["path"]), "load_id", "left_anti")
     loads = loads.select(*BRONZE_SCHEMA.fieldNames())
     rows = loads if base is None else (base if rewrite else as_bronze(base)).unionByName(loads)
-    return rows.join(withdrawn_files(spark, warehouse), "file_id", "left_anti").select(*BRONZE_SCHEMA.fieldNames())
+    # A list of files is small, but while it is empty Spark doesn't know and would sort the raw rows to join them.
+    return rows.join(F.broadcast(withdrawn_files(spark, warehouse)), "file_id", "left_anti").select(*BRONZE_SCHEMA.fieldNames())
 
 
 def withdrawn_files(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -162,7 +163,7 @@ def load_path(warehouse: str, load_id: str) -> str:
 
 def files_to_load(spark: SparkSession, warehouse: str, lines: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """file_ids with lines that are neither in the raw table nor in the registry, and not withdrawn."""
-    stored = raw_table(spark, warehouse, base).select("file_id")
+    stored = raw_table(spark, warehouse, base).select("file_id").distinct()
     done = stored.unionByName(load_registry(spark, warehouse).select("file_id")).unionByName(withdrawn_files(spark, warehouse))
     return lines.select("file_id").distinct().join(done, "file_id", "left_anti")
 

@@ -54,3 +54,11 @@ def test_dimension_keys_unique(spark, sf001):
                      (reports.dim_payment, "PaymentMethod"), (reports.dim_customer, "customerID")]:
         dup = job(spark, sf001).groupBy(key).count().where(F.col("count") > 1).count()
         assert dup == 0, key
+
+
+def test_raw_rows_are_not_sorted_to_leave_out_withdrawn_files(spark, sf001, scratch):
+    from churnlake.plans import bronze
+    from churnlake.sources.tables import subscriber_rows
+
+    rows = bronze.raw_table(spark, scratch, subscriber_rows(spark, sf001))
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
