@@ -40,9 +40,11 @@ def withdraw_files(spark: SparkSession, warehouse: str, file_ids: DataFrame, pol
     bereft = silver.join(gone, "file_id", "left_semi").select("customerID")
     staged = None
     if not bereft.isEmpty():
-        remaining = clean_rows(raw.join(gone, "file_id", "left_anti"), carried).join(bereft, "customerID", "left_semi")
+        # Chosen first, which leaves few rows of a heavy id to move. An inner join, as Spark would do a semi join before choosing.
+        remaining = latest_per(clean_rows(raw.join(gone, "file_id", "left_anti"), carried), ["customerID"], carried)
+        decided = remaining.join(bereft, "customerID").select(*silver.columns)
         kept = silver.join(gone, "file_id", "left_anti").select(*silver.columns)
-        staged, _ = stage_silver(spark, kept.unionByName(latest_per(remaining, ["customerID"], carried)), warehouse, "withdrawal")
+        staged, _ = stage_silver(spark, kept.unionByName(decided), warehouse, "withdrawal")
     bronze.withdraw(spark, warehouse, fresh)
     remove_own(spark, listed)
     if staged:

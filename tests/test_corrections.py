@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnlake.operators.cleaning import silver_rows
 from churnlake.operators.quality import GateFailed
-from churnlake.plans import bronze, gold, silver
+from churnlake.plans import bronze, gold, silver, withdrawal
 from churnlake.plans import expected_sql as X
 from churnlake.plans.erasure import LAYERS, RAW, erase_subscribers, subscriber_erasure
 from churnlake.plans.gold_refresh import build_gold, gold_incremental_refresh, last_refresh, refresh_gold
@@ -66,6 +67,19 @@ def test_withdrawals_equal_never_having_loaded(spark, sf0001, layers):
     assert [r.file_id for r in bronze.files_to_load(spark, warehouse, lines, raw).collect()] == [-7]
 
 
+def test_withdrawal_moves_few_rows_of_a_heavy_id(spark, layers, monkeypatch):
+    plans, stage_silver = [], withdrawal.stage_silver
+
+    def noted(spark, rows, *rest):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return stage_silver(spark, rows, *rest)
+
+    monkeypatch.setattr(withdrawal, "stage_silver", noted)
+    withdraw_files(spark, layers[0], spark.table("silver.subscribers").select("file_id").limit(1))
+    # A semi join by id below the choice of one row per id would bring all rows of an id together.
+    assert len(plans) == 1 and not re.search(r"Join LeftSemi, \(customerID", plans[0])
+
+
 def test_withdrawing_everything_changes_nothing(spark, layers):
     warehouse, raw = layers
     before = rows(spark.table("silver.subscribers"))
