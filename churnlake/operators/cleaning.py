@@ -18,6 +18,9 @@ from churnlake.schema import RAW_COLUMNS, REQUIRED_COLUMNS, TRIMMED_COLUMNS
 
 SILVER_COLUMNS = RAW_COLUMNS + ["IsSenior"]
 
+#: A key group with more rows is reduced before its rows are brought together.
+MANY_ROWS = 100_000
+
 
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip outer spaces from the named string columns, keeping the rest."""
@@ -68,12 +71,19 @@ def survivor_order(columns: Sequence[str]) -> list[Column]:
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first whole row of each key group under ``order``.
 
-    Planned as a ranked window filtered to rank 1, which Spark executes with
-    a partial group limit before the shuffle: a key holding a large share of
-    the rows sends at most one row per input partition across the network.
+    Rows go to their group and are sorted there, in parts that stay small however
+    large the files are. Only groups of more than ``MANY_ROWS`` rows, which narrow
+    counts find, are first cut to one row per input partition, so that none of them
+    meets in one task.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    first = lambda rows: rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*df.columns)
+    # Equal hashes of different groups only take the same way.
+    hashed = df.withColumn("_group", F.xxhash64(*keys))
+    large = F.broadcast(hashed.groupBy("_group").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > MANY_ROWS).select("_group"))
+    # Already dealt out by key, the rows of small groups need no sort before the shuffle.
+    small_groups = hashed.join(large, "_group", "left_anti").repartition(*keys)
+    return first(small_groups).unionByName(first(hashed.join(large, "_group", "left_semi")))
 
 
 def silver_rows(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

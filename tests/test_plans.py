@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from churnlake.operators import cleaning
+from churnlake.plans import expected_sql as X
 from churnlake.plans import landing, reports
 from churnlake.plans.silver import silver_frame
+from helpers import assert_same
 
 
 def plan_text(df) -> str:
@@ -19,6 +22,18 @@ def test_survivor_choice_limits_before_the_shuffle(spark, sf001):
     assert text.rfind("Partial") > text.find("Exchange hashpartitioning(customerID")
 
 
+def test_only_large_groups_are_sorted_before_the_shuffle(spark, sf001):
+    text = plan_text(silver_frame(spark, sf001))
+    dealt = text.find("REPARTITION_BY_COL")
+    assert dealt >= 0
+    assert "Sort" not in text[dealt:text.find("BroadcastExchange", dealt)]
+
+
+def test_large_and_small_groups_keep_the_same_survivor(spark, sf001, monkeypatch):
+    monkeypatch.setattr(cleaning, "MANY_ROWS", 2)
+    assert_same(silver_frame(spark, sf001), sf001, X.SILVER_CLEAN)
+
+
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(reports.churn_rate_by_contract(spark, sf001))
     assert "PushedFilters: [IsNotNull(tenure), IsNotNull(MonthlyCharges), GreaterThanOrEqual(tenure,0)]" in text
