@@ -8,7 +8,7 @@ survivor is the same on every run and in every partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,21 +96,22 @@ def latest_per(cleaned: DataFrame, keys: Sequence[str], carried: Sequence[str] =
     return keep_first(cleaned, keys, survivor_order([*SILVER_COLUMNS, *carried]))
 
 
-def survivor_key(columns: Sequence[str]) -> Column:
+def survivor_key(columns: Sequence[str], of: Callable[[str], Column] = F.col) -> Column:
     """A struct whose minimum over a key's rows is that key's survivor.
 
     It orders like ``survivor_order``: present snapshot before null, latest
     snapshot first (negated time), the same for the load time, then every
     column ascending with nulls last (a null flag before each value). Its
     ``k<i>.v`` fields carry the row, so ``min`` returns the whole survivor
-    and can be combined map-side and kept in streaming state.
+    and can be combined map-side and kept in streaming state. ``of`` finds a
+    column by name, for rows that are held in a struct.
     """
     return F.struct(
-        F.col("snapshot_at").isNull().alias("s0"),
-        (-epoch_micros("snapshot_at")).alias("s1"),
-        F.col("loaded_at").isNull().alias("l0"),
-        (-epoch_micros("loaded_at")).alias("l1"),
-        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}") for i, c in enumerate(columns)],
+        of("snapshot_at").isNull().alias("s0"),
+        (-epoch_micros(of("snapshot_at"))).alias("s1"),
+        of("loaded_at").isNull().alias("l0"),
+        (-epoch_micros(of("loaded_at"))).alias("l1"),
+        *[F.struct(of(c).isNull().alias("n"), of(c).alias("v")).alias(f"k{i}") for i, c in enumerate(columns)],
     )
 
 

@@ -52,6 +52,9 @@ DASHBOARD_SCHEMA = T.StructType(
     ]
 )
 
+#: What a version of silver tells about the subscribers that its batch changed.
+CHANGES_SCHEMA = "Contract string, Churn string, changed boolean, before struct<Contract: string, Churn: string>"
+
 
 def file_lines(files: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """The keys, line_no and line of whole files read by the binaryFile source.
@@ -140,31 +143,37 @@ def dashboard_view(counts: DataFrame) -> DataFrame:
     return counts.select("Contract", "subscribers", "labelled", "churned", rate.alias("churn_rate"))
 
 
+def merge_rows(current: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Silver after a batch's survivors arrived, each row with whether it changed and the dashboard columns it had.
+
+    Both sides have one row per subscriber, so one join compares them and silver's rows
+    move once.
+    """
+    side = lambda rows, name: rows.select("customerID", F.struct(*SILVER_COLUMNS).alias(name))
+    both = side(current, "_old").join(side(arrived, "_new"), "customerID", "full_outer")
+    old, new = F.col("_old"), F.col("_new")
+    better = survivor_key(SILVER_COLUMNS, new.getField) < survivor_key(SILVER_COLUMNS, old.getField)
+    changed = both.withColumn("changed", new.isNotNull() & (old.isNull() | better))
+    row = changed.withColumn("_row", F.when(F.col("changed"), new).otherwise(old))
+    return row.select("_row.*", "changed", F.when(old.isNotNull(), F.struct("_old.Contract", "_old.Churn")).alias("before"))
+
+
 def merge_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, silver_root: str, dashboard_root: str | None
 ) -> None:
     """Merge one batch of raw rows into silver (and the dashboard), as version ``batch_id``."""
-    prior = state.latest_before(spark, silver_root, batch_id)
-    current = state.read_version(spark, silver_root, prior, SILVER_SCHEMA)
-    cleaned = clean_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged = latest_per(current.unionByName(cleaned), ["customerID"])
-        state.write_version(merged, silver_root, batch_id)
-        if dashboard_root is None or state.is_committed(spark, dashboard_root, batch_id):
-            state.prune(spark, silver_root)
-            return
-        touched = cleaned.select("customerID").distinct()
-        new_silver = state.read_version(spark, silver_root, batch_id, SILVER_SCHEMA)
-        old_rows = current.join(touched, "customerID", "left_semi")
-        new_rows = new_silver.join(touched, "customerID", "left_semi")
+    if not state.is_committed(spark, silver_root, batch_id):
+        current = state.read_version(spark, silver_root, state.latest_before(spark, silver_root, batch_id), SILVER_SCHEMA)
+        state.write_version(merge_rows(current, latest_per(clean_rows(batch), ["customerID"])), silver_root, batch_id)
+    if dashboard_root is not None and not state.is_committed(spark, dashboard_root, batch_id):
+        changed = state.read_version(spark, silver_root, batch_id, CHANGES_SCHEMA).where("changed")
         prior_dash = state.read_version(
             spark, dashboard_root, state.latest_before(spark, dashboard_root, batch_id), DASHBOARD_SCHEMA
         )
-        state.write_version(apply_dashboard_delta(prior_dash, old_rows, new_rows), dashboard_root, batch_id)
-        state.prune(spark, silver_root)
+        old_rows = changed.where("before IS NOT NULL").select("before.*")
+        state.write_version(apply_dashboard_delta(prior_dash, old_rows, changed), dashboard_root, batch_id)
         state.prune(spark, dashboard_root)
-    finally:
-        cleaned.unpersist()
+    state.prune(spark, silver_root)
 
 
 def raw_stream(spark: SparkSession, raw_dir: str, files_per_batch: int = 1) -> DataFrame:

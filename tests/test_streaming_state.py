@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from churnlake.operators.cleaning import clean_rows
 from churnlake.plans import expected_sql as X
 from churnlake.plans.silver import SILVER_SCHEMA
 from churnlake.sources.tables import subscriber_rows
@@ -104,3 +105,17 @@ def test_state_store_silver_and_change_feed(spark, sf001, scratch):
 
     latest = feed.withColumn("_r", F.row_number().over(Window.partitionBy("customerID").orderBy(F.col("_b").desc())))
     assert_same(latest.where("_r = 1").drop("_r", "_b"), sf001, X.SILVER_CLEAN)
+
+
+def test_merge_tells_what_changed_and_from_where(spark, sf001):
+    rows = clean_rows(subscriber_rows(spark, sf001)).where("Contract = 'One year'").limit(1)
+    at = lambda id, day, contract: rows.withColumns(
+        {"customerID": F.lit(id), "snapshot_at": F.lit(f"2025-01-{day} 00:00:00").cast("timestamp_ntz"), "Contract": F.lit(contract)}
+    )
+    current = at("moves", "02", "One year").union(at("stays", "02", "One year")).union(at("absent", "02", "One year"))
+    arrived = at("moves", "03", "Two year").union(at("stays", "01", "Two year")).union(at("new", "01", "Two year"))
+    merged = jobs.merge_rows(current, arrived).select("customerID", "Contract", "changed", "before.Contract").collect()
+    assert sorted(map(tuple, merged), key=lambda r: r[0]) == [
+        ("absent", "One year", False, "One year"), ("moves", "Two year", True, "One year"),
+        ("new", "Two year", True, None), ("stays", "One year", False, "One year"),
+    ]
