@@ -1,6 +1,7 @@
 """Per-batch state of the streaming merge: replays change nothing, any split gives silver."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,12 @@ def test_merge_tells_what_changed_and_from_where(spark, sf001):
         ("absent", "One year", False, "One year"), ("moves", "Two year", True, "One year"),
         ("new", "Two year", True, None), ("stays", "One year", False, "One year"),
     ]
+
+
+def test_silver_state_is_kept_on_disk(spark, sf001, scratch):
+    raw_dir, ckpt = os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt")
+    subscriber_rows(spark, sf001).limit(50).write.parquet(raw_dir)
+    before = spark.conf.get(jobs.STATE_STORE)
+    jobs.start_silver_state(spark, raw_dir, ckpt, os.path.join(scratch, "changes")).awaitTermination()
+    assert list(Path(ckpt, "state").rglob("*.zip"))
+    assert spark.conf.get(jobs.STATE_STORE) == before
