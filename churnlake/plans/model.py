@@ -19,7 +19,7 @@ from churnlake.operators.cleaning import SILVER_COLUMNS
 from churnlake.plans.publish import ensure_database, publish, stage
 from churnlake.plans.silver import silver_frame
 from churnlake.schema import LINEAGE_COLUMNS
-from churnlake.session import checkpoint_root, new_work_dir
+from churnlake.session import checkpoint_root, new_work_dir, staged
 from churnlake.sources.tables import subscriber_rows
 
 SCORES_TABLE = "churn_scores"
@@ -30,34 +30,38 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/models/churn-{key}"
 
 
+def current_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver without lineage, written once; training and scoring then pass over these few narrow rows."""
+    return staged(silver_frame(spark, data_dir).drop(*LINEAGE_COLUMNS), "current")
+
+
 def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the churn model on current subscribers, save it, report held-out quality."""
-    labelled = churn_model.labelled_features(silver_frame(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model, train_rows, test = churn_model.train(labelled)
-        model.write().overwrite().save(model_path(spark, data_dir))
-        report = churn_model.quality_report(model, train_rows, test)
-        report.collect()
-    finally:
-        labelled.unpersist()
-    return report
+    return train_and_save(spark, data_dir, current_subscribers(spark, data_dir))
+
+
+def train_and_save(spark: SparkSession, data_dir: str, silver: DataFrame) -> DataFrame:
+    """Fit and save the model of a data folder; returns its held-out quality."""
+    model, train_rows, test = churn_model.train(churn_model.labelled_features(silver))
+    model.write().overwrite().save(model_path(spark, data_dir))
+    return churn_model.quality_report(model, train_rows, test)
 
 
-def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
+def load_or_train(spark: SparkSession, data_dir: str, silver: DataFrame) -> PipelineModel:
     path = model_path(spark, data_dir)
     try:
         return PipelineModel.load(path)
     except Exception as exc:  # no saved model yet for this data
         if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) and "InvalidInput" not in str(exc):
             raise
-        churn_model_train(spark, data_dir)
+        train_and_save(spark, data_dir, silver)
         return PipelineModel.load(path)
 
 
 def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability for every current subscriber, published as gold.churn_scores."""
-    model = load_or_train(spark, data_dir)
-    scores = churn_model.score(model, silver_frame(spark, data_dir))
+    silver = current_subscribers(spark, data_dir)
+    scores = churn_model.score(load_or_train(spark, data_dir, silver), silver)
     warehouse = new_work_dir(spark, "scores")
     ensure_database(spark, "gold", f"{warehouse}/gold")
     return publish(spark, scores, "gold", SCORES_TABLE, f"{warehouse}/gold/{SCORES_TABLE}")

@@ -83,3 +83,11 @@ def test_hot_ids_leave_null_out_but_count_its_rows(spark):
     ids = [None] * 200 + ["hot"] * 15 + ["warm"] * 5 + [f"id{i}" for i in range(780)]
     got = approx_hot_ids(spark.createDataFrame([(i,) for i in ids], "customerID string")).collect()
     assert [tuple(r) for r in got] == [("hot", 15)]
+
+
+def test_scoring_without_a_model_builds_silver_once(spark, sf0001, monkeypatch, scratch):
+    built, frame = [], model.silver_frame
+    monkeypatch.setattr(model, "silver_frame", lambda *of: built.append(of) or frame(*of))
+    monkeypatch.setattr(model, "model_path", lambda *_: f"{scratch}/model")
+    assert model.churn_scoring(spark, sf0001).count() == frame(spark, sf0001).count()
+    assert len(built) == 1
