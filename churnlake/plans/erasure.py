@@ -14,7 +14,7 @@ from churnlake.plans.gold import DIM_KEYS, FACT_TABLE, GOLD_DB
 from churnlake.plans.gold_refresh import SILVER, build_gold, refresh_gold
 from churnlake.plans.publish import register, table_format, table_location
 from churnlake.plans.silver import SILVER_DB, SILVER_TABLE, publish_silver, stage_silver
-from churnlake.session import new_work_dir
+from churnlake.session import new_work_dir, staged
 from churnlake.sources.files import remove_superseded
 from churnlake.sources.tables import subscriber_rows, table_path
 
@@ -50,20 +50,22 @@ def erase_subscribers(spark: SparkSession, warehouse: str, customer_ids: DataFra
     rows loaded before this warehouse existed. Lines that loading once rejected are not
     matched to subscribers.
     """
-    ids = customer_ids.select(same_person("customerID").alias("_id")).where("_id IS NOT NULL").distinct()
+    listed = customer_ids.select(same_person("customerID").alias("_id")).where("_id IS NOT NULL").distinct()
+    # Written first, so that Spark knows how few they are and leaves the layers' rows in place.
+    ids = staged(listed, "erased")
     raw, silver = spark.table(RAW), spark.table(SILVER)
     if raw.withColumn("_id", same_person("customerID")).join(ids, "_id", "left_semi").isEmpty():
         return []
-    staged, _ = stage_silver(spark, _without(silver, ids), warehouse, "erasure")
+    remaining, _ = stage_silver(spark, _without(silver, ids), warehouse, "erasure")
     sources = {path.rsplit("/", 1)[0] for path in raw.inputFiles()}
     rewritten = bronze.rewrite_raw(spark, warehouse, _without(raw, ids))
-    register(spark, SILVER_DB, SILVER_TABLE, staged, silver.schema, fmt=table_format(spark, SILVER_DB, SILVER_TABLE))
+    register(spark, SILVER_DB, SILVER_TABLE, remaining, silver.schema, fmt=table_format(spark, SILVER_DB, SILVER_TABLE))
     refresh_gold(spark, warehouse, policy)
 
     root = bronze.raw_root(warehouse)
     left = remove_superseded(spark, root, bronze.load_path(warehouse, "none")) + remove_superseded(spark, f"{root}/_rewritten", rewritten)
     left += [path for path in sources if root not in path]
-    left += remove_superseded(spark, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", staged)
+    left += remove_superseded(spark, f"{warehouse}/{SILVER_DB}/{SILVER_TABLE}", remaining)
     for table in (*DIM_KEYS, FACT_TABLE):
         left += remove_superseded(spark, f"{warehouse}/{GOLD_DB}/{table}", table_location(spark, GOLD_DB, table))
     left += remove_superseded(spark, f"{warehouse}/{GOLD_DB}/_changes", "")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators.cleaning import silver_rows
 from churnlake.operators.quality import GateFailed
-from churnlake.plans import bronze, gold, silver, withdrawal
+from churnlake.plans import bronze, erasure, gold, silver, withdrawal
 from churnlake.plans import expected_sql as X
 from churnlake.plans.erasure import LAYERS, RAW, erase_subscribers, subscriber_erasure
 from churnlake.plans.gold_refresh import build_gold, gold_incremental_refresh, last_refresh, refresh_gold
@@ -150,3 +150,16 @@ def test_erasure_leaves_no_copy(spark, layers):
 def test_jobs_match_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_layers_are_not_sorted_to_erase_a_few(spark, sf001, monkeypatch):
+    plans, without = [], erasure._without
+
+    def noted(rows, ids):
+        left = without(rows, ids)
+        plans.append(left._jdf.queryExecution().executedPlan().toString())
+        return left
+
+    monkeypatch.setattr(erasure, "_without", noted)
+    subscriber_erasure(spark, sf001)
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
