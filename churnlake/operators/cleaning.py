@@ -18,8 +18,10 @@ from churnlake.schema import RAW_COLUMNS, REQUIRED_COLUMNS, TRIMMED_COLUMNS
 
 SILVER_COLUMNS = RAW_COLUMNS + ["IsSenior"]
 
-#: A key group with more rows is reduced before its rows are brought together.
+#: More rows than these are reduced before they are brought together.
 MANY_ROWS = 100_000
+#: Key groups are counted in this many parts.
+WAYS = 1 << 16
 
 
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,22 +70,24 @@ def survivor_order(columns: Sequence[str]) -> list[Column]:
     ] + [F.col(c).asc_nulls_last() for c in columns]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], dealt_by: Sequence[str] = ()) -> DataFrame:
     """Keep the first whole row of each key group under ``order``.
 
     Rows go to their group and are sorted there, in parts that stay small however
-    large the files are. Only groups of more than ``MANY_ROWS`` rows, which narrow
-    counts find, are first cut to one row per input partition, so that none of them
-    meets in one task.
+    large the files are. ``dealt_by`` names those of the keys that decide where a row
+    goes (by default all), so that later windows over them move no row again. Only
+    where more than ``MANY_ROWS`` rows would go one way are they first cut to one row
+    per group and input partition, so that none of these crowds meets in one task.
     """
+    near = [*(dealt_by or keys)]
     w = Window.partitionBy(*keys).orderBy(*order)
     first = lambda rows: rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*df.columns)
-    # Equal hashes of different groups only take the same way.
-    hashed = df.withColumn("_group", F.xxhash64(*keys))
-    large = F.broadcast(hashed.groupBy("_group").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > MANY_ROWS).select("_group"))
-    # Already dealt out by key, the rows of small groups need no sort before the shuffle.
-    small_groups = hashed.join(large, "_group", "left_anti").repartition(*keys)
-    return first(small_groups).unionByName(first(hashed.join(large, "_group", "left_semi")))
+    # A few rows more that only share a crowd's way do no harm, and counting ways takes little memory.
+    on_way = df.withColumn("_way", F.pmod(F.xxhash64(*near), F.lit(WAYS)).cast("int"))
+    crowded = F.broadcast(on_way.groupBy("_way").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > MANY_ROWS).select("_way"))
+    small = on_way.join(crowded, "_way", "left_anti").select(*df.columns)
+    # Already dealt out, rows need no sort before the shuffle.
+    return first(small.unionByName(first(on_way.join(crowded, "_way", "left_semi"))).repartition(*near))
 
 
 def silver_rows(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -91,9 +95,9 @@ def silver_rows(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return latest_per(clean_rows(raw, carried), ["customerID"], carried)
 
 
-def latest_per(cleaned: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+def latest_per(cleaned: DataFrame, keys: Sequence[str], carried: Sequence[str] = (), dealt_by: Sequence[str] = ()) -> DataFrame:
     """One survivor per key group of already cleaned rows (silver order, then the carried columns)."""
-    return keep_first(cleaned, keys, survivor_order([*SILVER_COLUMNS, *carried]))
+    return keep_first(cleaned, keys, survivor_order([*SILVER_COLUMNS, *carried]), dealt_by)
 
 
 def survivor_key(columns: Sequence[str], of: Callable[[str], Column] = F.col) -> Column:

@@ -31,9 +31,9 @@ def in_time() -> WindowSpec:
 
 
 def per_snapshot(raw: DataFrame) -> DataFrame:
-    """Cleaned rows reduced to one survivor per subscriber and snapshot."""
+    """Cleaned rows reduced to one survivor per subscriber and snapshot, a subscriber's rows together."""
     cleaned = clean_rows(raw).where(F.col(ORDER).isNotNull())
-    return latest_per(cleaned, [KEY, ORDER])
+    return latest_per(cleaned, [KEY, ORDER], dealt_by=[KEY])
 
 
 def with_previous(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -130,5 +130,5 @@ def refresh_versions(history: DataFrame, all_raw: DataFrame, new_raw: DataFrame)
     touched = clean_rows(new_raw).select(KEY).distinct()
     kept = history.join(touched, KEY, "left_anti")
     affected = clean_rows(all_raw).where(F.col(ORDER).isNotNull()).join(touched, KEY, "left_semi")
-    rebuilt = plan_versions(latest_per(affected, [KEY, ORDER]))
+    rebuilt = plan_versions(latest_per(affected, [KEY, ORDER], dealt_by=[KEY]))
     return kept.unionByName(rebuilt)

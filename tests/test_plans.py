@@ -77,3 +77,9 @@ def test_raw_rows_are_not_sorted_to_leave_out_withdrawn_files(spark, sf001, scra
 
     rows = bronze.raw_table(spark, scratch, subscriber_rows(spark, sf001))
     assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [reports.subscriber_history, reports.churn_feature_history])
+def test_history_brings_a_subscribers_rows_together_once(spark, sf001, job):
+    lines = [line for line in plan_text(job(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
+    assert "REPARTITION_BY_COL" in lines[0]
