@@ -9,7 +9,7 @@ ways to insert a character.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import month_start
@@ -59,11 +59,14 @@ def match_people(rows: DataFrame) -> DataFrame:
     # a blank id is a person of its own; no plain id has a space
     known = staged(known.withColumn("id", F.when(F.col("id") == "", F.concat(F.lit(" "), "customerID")).otherwise(F.col("id"))), "people")
     people = known.where("NOT startswith(id, ' ')").select("id", "gender", "senior", "joined").distinct()
-    traits = F.xxhash64(F.to_json(F.struct("gender", "senior"))).alias("traits")
-    # of two months one apart, the later is the earlier's next; no month is one for itself
-    months = F.when(F.col("joined").isNull(), F.array(F.lit(-(2**31)))).otherwise(F.array("joined", F.col("joined") + 1)).alias("months")
-    entries = people.select("id", traits, months, F.explode(_lookups("id")).alias("shared")).select("id", "traits", "shared", F.explode("months").alias("month"))
-    pairs = entries.join(entries.withColumnRenamed("id", "other"), ["shared", "traits", "month"]).where("id < other")
+    entries = people.select("id", "joined", F.to_json(F.struct("gender", "senior")).alias("traits"), F.explode(_lookups("id")).alias("shared"))
+    # Hardly any text is shared, so those that are get picked out by a number for each before ids are paired.
+    numbered = entries.select(F.xxhash64("shared", "traits").alias("entry"), "id", "joined", "traits")
+    several = F.count(F.lit(1)).over(Window.partitionBy("entry")) > 1
+    shared = staged(numbered.withColumn("several", several).where("several").drop("several"), "shared")
+    others = shared.select("entry", "traits", F.col("id").alias("other"), F.col("joined").alias("other_joined"))
+    near = F.col("joined").eqNullSafe(F.col("other_joined")) | (F.abs(F.col("joined") - F.col("other_joined")) <= 1)
+    pairs = shared.join(others, ["entry", "traits"]).where("id < other").where(near)
     close = pairs.select("id", "other").distinct().where(one_error_apart(F.col("id"), F.col("other")))
     roots = component_roots(close.select(F.col("id").alias("a"), F.col("other").alias("b")))
     grouped = known.join(roots.withColumnRenamed("node", "id"), "id", "left").select("customerID", F.coalesce("root", "id").alias("root"))

@@ -3,7 +3,9 @@
 import datetime as dt
 import random
 
+from churnlake.operators import matching
 from churnlake.operators.matching import match_people
+from churnlake.session import staged
 
 
 def one_error(a, b):
@@ -49,3 +51,18 @@ def test_matches_brute_force(spark):
     alike = [(i, "Male", 0, dt.datetime(2025, 1, 1), 3) for i in sorted(ids)]
     assert {r.customerID: (r.person_id, r.ids) for r in match_people(spark.createDataFrame(alike, df.schema)).collect()} == brute(alike)
     assert match_people(df.limit(0)).count() == 0
+
+
+def test_only_ids_with_a_neighbour_are_paired(spark, monkeypatch):
+    """The ids are made up: two are one error apart, the others are far from all."""
+    kept = {}
+
+    def keep(rows, purpose):
+        kept[purpose] = rows
+        return staged(rows, purpose)
+
+    monkeypatch.setattr(matching, "staged", keep)
+    ids = ["0001-ABCDE", "0001-ABCDF", "9452-QQRTZ", "7777-MNOPW"]
+    df = spark.createDataFrame([(i, "Male", 0, dt.datetime(2025, 1, 1), 3) for i in ids], "customerID string, gender string, SeniorCitizen int, snapshot_at timestamp_ntz, tenure int")
+    assert {r.customerID: r.ids for r in match_people(df).collect()} == dict(zip(ids, (2, 2, 1, 1)))
+    assert {r.id for r in kept["shared"].select("id").distinct().collect()} == {"0001-abcde", "0001-abcdf"}
