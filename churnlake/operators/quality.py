@@ -202,13 +202,26 @@ def bronze_hot_keys(raw: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """SHA-256 of a row's values, equal for rows that grouping by all columns would put together."""
+    parts = []
+    for name, kind in rows.dtypes:
+        # -0.0 equals 0.0, but is written differently.
+        value = F.when(F.col(name) == 0, F.lit(0.0)).otherwise(F.col(name)) if kind in ("double", "float") else F.col(name)
+        text = value.cast("string")
+        # With its length before it, no value can run into the next; null has none.
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+
+
 def repeated_row_audit(raw: DataFrame) -> DataFrame:
     """Per file: rows, distinct full rows and the rows that repeat another.
 
-    Grouping by every column counts copies map-side first, so a row copied
-    many times costs one partial counter per partition.
+    Rows are compared by the SHA-256 digest of all their values, so little of them is
+    kept and moved. Copies are counted map-side first, so a row copied many times costs
+    one partial counter per partition.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = raw.groupBy("file_id", row_digest(raw).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_file = copies.groupBy("file_id").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_file.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 

@@ -83,3 +83,8 @@ def test_raw_rows_are_not_sorted_to_leave_out_withdrawn_files(spark, sf001, scra
 def test_history_brings_a_subscribers_rows_together_once(spark, sf001, job):
     lines = [line for line in plan_text(job(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
     assert "REPARTITION_BY_COL" in lines[0]
+
+
+def test_repeated_rows_are_found_without_moving_whole_rows(spark, sf001):
+    text = plan_text(reports.repeated_row_audit(spark, sf001))
+    assert not any("PaymentMethod" in line for line in text.splitlines() if "HashAggregate(" in line)
