@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import epoch_micros, missing, parse_decimal, trim_spaces
 from churnlake.schema import RAW_COLUMNS, REQUIRED_COLUMNS, TRIMMED_COLUMNS
+from churnlake.session import staged
 
 SILVER_COLUMNS = RAW_COLUMNS + ["IsSenior"]
 
@@ -22,6 +23,8 @@ SILVER_COLUMNS = RAW_COLUMNS + ["IsSenior"]
 MANY_ROWS = 100_000
 #: Key groups are counted in this many parts.
 WAYS = 1 << 16
+#: A task sorts about as many rows as these, some 750 MB, or fewer.
+TASK_ROWS = 1_250_000
 
 
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,21 +76,30 @@ def survivor_order(columns: Sequence[str]) -> list[Column]:
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], dealt_by: Sequence[str] = ()) -> DataFrame:
     """Keep the first whole row of each key group under ``order``.
 
-    Rows go to their group and are sorted there, in parts that stay small however
-    large the files are. ``dealt_by`` names those of the keys that decide where a row
-    goes (by default all), so that later windows over them move no row again. Only
-    where more than ``MANY_ROWS`` rows would go one way are they first cut to one row
-    per group and input partition, so that none of these crowds meets in one task.
+    Rows are counted at once; later they go to their group and are sorted there, in so
+    many tasks that each stays small however many rows there are. ``dealt_by`` names
+    those of the keys that decide where a row goes (by default all), so that later
+    windows over them move no row again. Only where more than ``MANY_ROWS`` rows would
+    go one way are they first cut to one row per group and input partition, so that none
+    of these crowds meets in one task.
     """
     near = [*(dealt_by or keys)]
     w = Window.partitionBy(*keys).orderBy(*order)
     first = lambda rows: rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*df.columns)
     # A few rows more that only share a crowd's way do no harm, and counting ways takes little memory.
     on_way = df.withColumn("_way", F.pmod(F.xxhash64(*near), F.lit(WAYS)).cast("int"))
-    crowded = F.broadcast(on_way.groupBy("_way").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > MANY_ROWS).select("_way"))
+    counted = staged(on_way.groupBy("_way").agg(F.count(F.lit(1)).alias("_rows")), "ways")
+    crowded = F.broadcast(counted.where(F.col("_rows") > MANY_ROWS).select("_way"))
     small = on_way.join(crowded, "_way", "left_anti").select(*df.columns)
+    rows = small.unionByName(first(on_way.join(crowded, "_way", "left_semi")))
     # Already dealt out, rows need no sort before the shuffle.
-    return first(small.unionByName(first(on_way.join(crowded, "_way", "left_semi"))).repartition(*near))
+    return first(rows.repartition(*tasks_for(df.sparkSession, counted.agg(F.sum("_rows")).first()[0] or 0), *near))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> list[int]:
+    """The number of tasks that so many rows need, or nothing where the session's own number will do."""
+    needed = -(-rows // TASK_ROWS)
+    return [needed] if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
 
 
 def silver_rows(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

@@ -34,6 +34,14 @@ def test_large_and_small_groups_keep_the_same_survivor(spark, sf001, monkeypatch
     assert_same(silver_frame(spark, sf001), sf001, X.SILVER_CLEAN)
 
 
+def test_more_rows_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 50)
+    kept = cleaning.keep_first(spark.range(1000).selectExpr("id % 500 AS k", "id AS v"), ["k"], [F.desc("v")])
+    rows = kept.select("k", "v", F.spark_partition_id().alias("task")).collect()
+    assert {r.k: r.v for r in rows} == {k: k + 500 for k in range(500)} and len(rows) == 500
+    assert len({r.task for r in rows}) > 15
+
+
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(reports.churn_rate_by_contract(spark, sf001))
     assert "PushedFilters: [IsNotNull(tenure), IsNotNull(MonthlyCharges), GreaterThanOrEqual(tenure,0)]" in text
