@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import PipelineModel
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,17 +85,15 @@ def backtest(spark: SparkSession, raw: DataFrame, work_dir: str, days: int = BAC
     latest = labelled.agg(F.max("snapshot_at").cast("string")).first()[0]
     cutoff = F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
     ready = churn_model.features(labelled.withColumn("Churn", F.when(F.col("Churn") == 1, "yes").otherwise("no")), numbers)
-    past, future = ready.where(F.col("snapshot_at") <= cutoff).persist(StorageLevel.MEMORY_AND_DISK), ready.where(F.col("snapshot_at") > cutoff)
-    try:
-        if past.isEmpty():
-            scored = future.withColumn("score", F.lit(0.5))
-        else:
-            scored = churn_model.pipeline(numbers).fit(past).transform(future)
-            scored = scored.withColumn("score", churn_model.probability(scored))
-        narrow = scored.select("customerID", "snapshot_at", "score", F.col("label").cast("int").alias("label"))
-        ranged = stage(ranking.in_ranges(narrow, "score", F.xxhash64("customerID", "snapshot_at")), f"{work_dir}/scores")
-    finally:
-        past.unpersist()
+    # The features are read again for every pass; keeping these wide rows would take more than that saves.
+    past, future = ready.where(F.col("snapshot_at") <= cutoff), ready.where(F.col("snapshot_at") > cutoff)
+    if past.isEmpty():
+        scored = future.withColumn("score", F.lit(0.5))
+    else:
+        scored = churn_model.pipeline(numbers).fit(past).transform(future)
+        scored = scored.withColumn("score", churn_model.probability(scored))
+    narrow = scored.select("customerID", "snapshot_at", "score", F.col("label").cast("int").alias("label"))
+    ranged = stage(ranking.in_ranges(narrow, "score", F.xxhash64("customerID", "snapshot_at")), f"{work_dir}/scores")
     return ranking.lift_by_group(ranking.with_group(spark.read.parquet(ranged), groups))
 
 

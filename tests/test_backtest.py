@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from churnlake.operators import churn_model
 from churnlake.operators.ranking import in_ranges, lift_by_group, with_group
 from churnlake.plans.model import backtest, churn_backtest
 from churnlake.sources.tables import subscriber_rows
@@ -51,3 +52,18 @@ def test_no_past_and_no_rows(spark, sf0001, scratch):
     raw = subscriber_rows(spark, sf0001)
     assert sum(r.rows for r in backtest(spark, raw, f"{scratch}/a", 9999).collect()) > 0
     assert backtest(spark, raw.limit(0), f"{scratch}/b").count() == 0
+
+
+def test_wide_rows_are_not_kept_for_fitting(spark, sf0001, scratch, monkeypatch):
+    kept, pipeline = [], churn_model.pipeline
+
+    class Watched:
+        def __init__(self, numbers):
+            self.steps = pipeline(numbers)
+
+        def fit(self, rows):
+            kept.append(rows.storageLevel.useMemory or rows.storageLevel.useDisk)
+            return self.steps.fit(rows)
+
+    monkeypatch.setattr(churn_model, "pipeline", Watched)
+    assert backtest(spark, subscriber_rows(spark, sf0001), scratch).count() == 10 and kept == [False]
